@@ -1,0 +1,20 @@
+import pytest
+
+from fieldledger.plans import commission_jobs as J
+from tests.conftest import oracle_dirs
+from tests.oracle import assert_same
+
+CASES = [
+    (J.monthly_commission_statement, J.MONTHLY_COMMISSION_STATEMENT_SQL),
+    (J.commission_statement_as_coded, J.COMMISSION_STATEMENT_AS_CODED_SQL),
+    (J.commission_board, J.COMMISSION_BOARD_SQL),
+    (J.commission_leaderboard, J.COMMISSION_LEADERBOARD_SQL),
+    (J.commission_totals, J.COMMISSION_TOTALS_SQL),
+    (J.tier_schedule, J.TIER_SCHEDULE_SQL),
+]
+
+
+@pytest.mark.parametrize("base", oracle_dirs())
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, base, job, sql):
+    assert_same(job(spark, base), base, sql)
