@@ -183,3 +183,13 @@ SELECT position::INT AS position, id, label, min_amount, max_amount, bonus_pct,
            AS gap_to_next
 FROM o
 """
+
+# Reference SQL of each job above, by job name.
+REFERENCE_SQL = {
+    "monthly_commission_statement": MONTHLY_COMMISSION_STATEMENT_SQL,
+    "commission_statement_as_coded": COMMISSION_STATEMENT_AS_CODED_SQL,
+    "commission_board": COMMISSION_BOARD_SQL,
+    "commission_leaderboard": COMMISSION_LEADERBOARD_SQL,
+    "commission_totals": COMMISSION_TOTALS_SQL,
+    "tier_schedule": TIER_SCHEDULE_SQL,
+}
