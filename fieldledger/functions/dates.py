@@ -87,4 +87,4 @@ def week_label(d: Column) -> Column:
 
 def elapsed_hours(start: Column, end: Column) -> Column:
     """Complete hours from start to end, truncated toward zero."""
-    return F.timestampdiff("HOUR", start, end)
+    return F.timestamp_diff("HOUR", start, end)
