@@ -13,32 +13,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per id block when the last sort key is a unique id.
-ID_BLOCK = 1 << 20
+ID_BLOCK = 1 << 16
 
 
-def id_block(col: str | Column, descending: bool = False) -> Column:
+def id_block(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(ID_BLOCK))
 
 
-def with_position(df: DataFrame, order: list[Column], buckets: list[tuple[Column, bool]],
+def prefix(col: Column, n: int = 2) -> Column:
+    """The first n characters: a monotone coarsening of a string sort key."""
+    return F.substring(col, 1, n)
+
+
+def with_position(df: DataFrame, order: list[Column], buckets: list[tuple[Column, str]],
                   name: str = "position") -> DataFrame:
     """Add ``name`` = position of each row under ``order``.
 
-    ``buckets`` is a list of (expression, descending) whose lexicographic order
-    agrees with ``order``: rows in an earlier bucket sort before rows in a later one.
+    ``buckets`` is a list of (expression, direction), direction being one of
+    asc, desc, asc_nulls_last, desc_nulls_first. Their lexicographic order must
+    agree with ``order``: a row in an earlier bucket sorts before any row in a
+    later one.
     """
     bcols = [f"__b{i}" for i in range(len(buckets))]
     tagged = df.select("*", *[expr.alias(c) for c, (expr, _) in zip(bcols, buckets)])
-    bucket_order = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first()
-                    for c, (_, desc) in zip(bcols, buckets)]
-    # Null buckets sort where their sort key puts nulls; callers keep that consistent.
+    bucket_order = [getattr(F.col(c), how)() for c, (_, how) in zip(bcols, buckets)]
     counts = tagged.groupBy(*bcols).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        *bcols,
-        (F.sum("__n").over(Window.orderBy(*bucket_order)
-                           .rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
-    offsets = offsets.fillna(0, subset=["__off"])
+    earlier = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*bcols, F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+                            .alias("__off"))
     within = F.row_number().over(Window.partitionBy(*bcols).orderBy(*order))
     numbered = tagged.withColumn("__r", within)
     cond = None
