@@ -31,6 +31,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.fieldledger.workspace", tempfile.mkdtemp(prefix="fl-test-"))
+    # Outputs of this test run go to a private folder of its own.
+    session.conf.set("spark.fieldledger.workspace", tempfile.mkdtemp(prefix="fl-test-"))
     yield session
