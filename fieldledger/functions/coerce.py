@@ -10,17 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldledger.functions.text import trim_ws
+
 NUMERIC_PREFIX = r"^[ \t\n\r\x0b\x0c]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 
 
 def numeric_prefix(s: Column) -> Column:
     """The prefix as an exact decimal, 0 when there is none."""
     raw = F.regexp_extract(F.coalesce(s, F.lit("")), NUMERIC_PREFIX, 1)
-    return F.coalesce(_try_decimal(raw), F.lit(0).cast("DECIMAL(38,8)"))
+    return F.coalesce(_try_decimal(raw), F.lit(0).cast("DECIMAL(38,16)"))
 
 
 def _try_decimal(raw: Column) -> Column:
-    return F.when(raw == "", F.lit(None)).otherwise(raw.try_cast("DECIMAL(38,8)"))
+    return F.when(raw == "", F.lit(None)).otherwise(raw.try_cast("DECIMAL(38,16)"))
 
 
 def typed_money(s: Column) -> Column:
@@ -36,6 +38,6 @@ def typed_int(s: Column) -> Column:
 
 def typed_date(s: Column) -> Column:
     """A strictly valid yyyy-MM-dd date, else null."""
-    t = F.btrim(s)
+    t = trim_ws(s)
     valid = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(valid, F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(valid, F.try_to_date(t, "yyyy-MM-dd"))
