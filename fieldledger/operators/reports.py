@@ -321,12 +321,18 @@ def client_activity_summary(accounts: DataFrame, invoices: DataFrame, drops: Dat
                       F.coalesce("open_tickets", zero_count()).alias("open_tickets"))
 
 
-# Relative standard deviation of the distinct-count sketch; 0.4% keeps every
-# estimate well inside a 2% relative error bound.
-APPROX_RSD = 0.004
+# Sketch size of the distinct-count estimate: 2^16 buckets give a relative
+# standard error near 0.4%, so a 2% error bound is about five standard errors.
+# Small cardinalities are counted exactly by the sketch.
+SKETCH_LG_K = 16
 
 
-def active_clients_monthly_approx(invoices: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct buying clients per month (HyperLogLog++ sketch per month)."""
+def active_clients_monthly_approx(invoices: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct buying clients per month, from one HLL sketch per month.
+
+    The sketches are built per partition and merged, so no client list is
+    ever gathered in one place, and a hot client costs nothing extra.
+    """
     return live(invoices).groupBy(month_bucket(F.col("sale_date")).alias("bucket")).agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("active_clients"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", lg_k)).cast("double")
+        .alias("active_clients"))
