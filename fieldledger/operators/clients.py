@@ -136,3 +136,29 @@ def user_roster(staff: DataFrame) -> DataFrame:
                            [(rank, "asc"), (prefix(name), "asc")])
     return ranked.select("position", "id", "name", "email", "role", "status", "region",
                          "monthly_target")
+
+
+CONTACT_EXPORT_COLUMNS = ["No", "Client", "Type", "Contact person", "Role", "Phone", "Email",
+                          "Region", "City", "Address", "KYC status", "Credit limit",
+                          "Credit days", "Payment terms", "Licence no", "Tax PIN", "Rep",
+                          "Rep phone", "Created", "Client id"]
+
+
+def contacts_export(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The contacts list as its 20 export columns, numbered from 1 in list order.
+
+    Type and KYC status are capitalised and the credit limit has thousands
+    separators; blank fields export as empty strings.
+    """
+    from fieldledger.functions.text import enum_label
+    extra = accounts.select("id", "contact_role", "address", "payment_terms", "license_no",
+                            "tax_pin", "created_at")
+    j = contacts.join(extra, "id", "left")
+    cols = [F.col("position"), F.col("name"), enum_label(F.col("type")), F.col("contact_person"),
+            F.col("contact_role"), F.col("phone"), F.col("email"), F.col("region"), F.col("city"),
+            F.col("address"), enum_label(F.col("kyc_status")),
+            F.format_number(F.round(F.col("credit_limit"), 2), 2), F.col("credit_period_days"),
+            F.col("payment_terms"), F.col("license_no"), F.col("tax_pin"), F.col("rep_name"),
+            F.col("rep_phone"), F.date_format("created_at", "yyyy-MM-dd"), F.col("id")]
+    return j.select(*[F.coalesce(c.cast("string"), F.lit("")).alias(n)
+                      for c, n in zip(cols, CONTACT_EXPORT_COLUMNS)])

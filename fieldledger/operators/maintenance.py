@@ -96,3 +96,55 @@ def upsert_records(target: DataFrame, changes: DataFrame, key: str = "id",
             out.append(F.when(F.col("__all").isNotNull(), F.col(f"__all.{c}"))
                        .otherwise(F.col(c)).alias(c))
     return j.select(key, *out)
+
+
+def append_rows(target: DataFrame, rows: DataFrame, key: str = "id",
+                order: str | None = None, stamp=None) -> DataFrame:
+    """New rows appended with ids above every existing id, in ``order``.
+
+    Numbering is gap-free and computed per block of the ordering column, not
+    in one task; ``stamp`` (a timestamp) fills created_at and updated_at.
+    """
+    from pyspark.sql.types import NumericType
+
+    from fieldledger.operators.ordinals import id_block, prefix, with_position
+
+    order = order or rows.columns[0]
+    numeric = isinstance(rows.schema[order].dataType, NumericType)
+    bucket = id_block(order) if numeric else prefix(F.col(order))
+    ranked = with_position(rows, [F.col(order).asc()], [(bucket, "asc")], name="__n")
+    top = target.agg(F.coalesce(F.max(key), F.lit(0).cast("bigint")).alias("__top"))
+    fresh = ranked.crossJoin(top).withColumn(key, (F.col("__top") + F.col("__n")).cast("bigint"))
+    if stamp is not None:
+        fresh = fresh.withColumn("created_at", F.lit(stamp)).withColumn("updated_at", F.lit(stamp))
+    fresh = fresh.drop("__n", "__top")
+    return target.unionByName(fresh.select(*[c for c in target.columns if c in fresh.columns]),
+                              allowMissingColumns=True)
+
+
+def lookup_records(df: DataFrame, keys, key: str = "id", inline_limit: int = 1000) -> DataFrame:
+    """Rows of ``df`` for a set of keys: ``isin`` for a short list, a semi join for a frame."""
+    if isinstance(keys, DataFrame):
+        return df.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_semi")
+    keys = list(keys)
+    if len(keys) > inline_limit:
+        raise ValueError("pass a DataFrame of keys for long key lists")
+    return df.filter(F.col(key).isin(*keys))
+
+
+def pick_lists(staff: DataFrame, accounts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    """The id and name lists the entry forms offer, by name.
+
+    "Active" (status) and "live" (not archived) are separate tests.
+    """
+    def ids(df: DataFrame) -> DataFrame:
+        return df.select("id", "name").orderBy(F.lower("name"), "id")
+
+    reps = staff.filter(F.col("role") == "rep")
+    return {
+        "active_reps": ids(reps.filter(F.col("status") == "active")),
+        "live_reps": ids(reps.filter(F.col("deleted_at").isNull())),
+        "all_clients": ids(accounts),
+        "live_clients": ids(accounts.filter(F.col("deleted_at").isNull())),
+        "active_products": ids(products.filter(F.col("status") == "active")),
+    }

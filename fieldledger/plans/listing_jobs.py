@@ -87,6 +87,18 @@ def client_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(points.schema).json(f"{batch}/points")
 
 
+def contacts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The client contacts list exported as CSV with a header; returns the exported rows."""
+    t = Tables(spark, base_dir)
+    rows = CL.contacts_export(CL.client_contacts(t.accounts, t.staff), t.accounts)
+    batch = fresh_batch(spark, "contacts_csv")
+    (rows.write.option("header", "true").option("escape", '"').option("emptyValue", "")
+     .csv(f"{batch}/contacts"))
+    commit(spark, batch, {"job": "contacts_csv"})
+    return (spark.read.option("header", "true").option("escape", '"')
+            .schema(rows.schema).csv(f"{batch}/contacts"))
+
+
 def client_directors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered director names of every client."""
     return CL.client_directors(Tables(spark, base_dir).accounts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldledger.sources.schemas import TABLE_DDL
 
@@ -44,3 +45,21 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     if fmt == "csv":
         reader = reader.option("header", "true")
     return reader.load(path)
+
+
+def conform(df: DataFrame, table: str, defaults: dict[str, object] | None = None) -> DataFrame:
+    """An extract in the table's current layout: missing columns added with their
+    default (null unless given), columns cast to their declared types, extras dropped.
+
+    Applying it twice changes nothing. Older extracts without a column (for
+    example invoice lines without ``disc_pct``) read the same way as new ones.
+    """
+    schema = df.sparkSession.createDataFrame([], TABLE_DDL[table]).schema
+    defaults = defaults or {}
+    cols = []
+    for field in schema.fields:
+        if field.name in df.columns:
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(defaults.get(field.name)).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
