@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from fieldledger.functions.dates import month_bounds, parse_period
 from fieldledger.functions.money import money_sum, zero_total, percent_of, total
 from fieldledger.functions.text import fold_key
-from fieldledger.operators.scope import fits_broadcast, live
+from fieldledger.operators.scope import live, max_id
 
 NO_TIER = "No tier"
 PCT = "DECIMAL(5,2)"
-MAX_TIERS = 10_000
+# Largest tier table written into a plan as a literal.
+MAX_TIERS = 1_000
 
 STATEMENT_COLUMNS = ["rep_id", "period_year", "period_month", "sales_total", "base_total",
                      "invoice_count", "tier_label", "bonus_pct", "bonus_total", "total_commission"]
@@ -60,30 +61,34 @@ def rep_month_sales(invoices: DataFrame, lines: DataFrame, mode: str = "document
                  F.count(F.lit(1)).alias("invoice_count")))
 
 
-def tier_array(tiers: DataFrame) -> DataFrame:
-    """All tiers as one row holding an array of (min_amount, id, max_amount, label, bonus_pct)."""
-    return tiers.agg(F.collect_list(F.struct(
-        F.col("min_amount"), F.col("id"), F.col("max_amount"),
-        F.col("label"), F.col("bonus_pct"))).alias("__tiers"))
-
-
 def match_tier(df: DataFrame, amount: str, tiers: DataFrame) -> DataFrame:
-    """Add tier_label and bonus_pct for ``amount``: a range join against the tiers.
+    """Add tier_label and bonus_pct for ``amount``: a range lookup in the tiers.
 
     A tier matches when min_amount ≤ amount ≤ max_amount (null max is uncapped);
     of several the largest min_amount, then the larger id, wins; none gives 0%
-    and 'No tier'. The tier table is configuration with a checked size: it is
-    turned into a one-row array and broadcast, so each row picks its tier with
-    an array filter and no shuffle. Past the size limit the tiers are matched
-    with an ordinary join and a per-row maximum.
+    and 'No tier'. The tier table is configuration: after checking that it has
+    at most MAX_TIERS rows it is read once and written into the plan as a
+    literal array, so each row picks its tier with an array filter, with no
+    join and no shuffle. A larger table is matched with a range join instead.
     """
-    if fits_broadcast(tiers, MAX_TIERS):
+    bands = tiers.select("min_amount", "id", "max_amount", "label", "bonus_pct") \
+        .limit(MAX_TIERS + 1).collect()
+    if len(bands) <= MAX_TIERS:
+        literal = F.array(*[F.struct(
+            F.lit(b["min_amount"]).cast("DECIMAL(14,2)").alias("min_amount"),
+            F.lit(b["id"]).cast("bigint").alias("id"),
+            F.lit(b["max_amount"]).cast("DECIMAL(14,2)").alias("max_amount"),
+            F.lit(b["label"]).cast("string").alias("label"),
+            F.lit(b["bonus_pct"]).cast(PCT).alias("bonus_pct")) for b in bands])
         amt = F.col(amount)
-        fit = F.filter("__tiers", lambda t: (t["min_amount"] <= amt) &
-                       (t["max_amount"].isNull() | (amt <= t["max_amount"])))
-        best = F.array_max(fit)
-        out = (df.crossJoin(F.broadcast(tier_array(tiers)))
-               .withColumn("__best", best).drop("__tiers"))
+        if bands:
+            fit = F.filter(literal, lambda t: (t["min_amount"] <= amt) &
+                           (t["max_amount"].isNull() | (amt <= t["max_amount"])))
+            best = F.array_max(fit)
+        else:
+            best = F.lit(None).cast("struct<min_amount: decimal(14,2), id: bigint, "
+                                    "max_amount: decimal(14,2), label: string, bonus_pct: decimal(5,2)>")
+        out = df.withColumn("__best", best)
     else:
         out = _match_tier_join(df, amount, tiers)
     return (out.withColumn("tier_label", F.coalesce(F.col("__best.label"), F.lit(NO_TIER)))
@@ -228,9 +233,9 @@ def snapshot_commissions(ledger: DataFrame, board: DataFrame, period: str,
         "approved_at", "approved_by", "paid_at", "notes")
     existing = current.filter(is_period).select(F.col("rep_id").alias("e_rep"))
     fresh = b.join(existing, F.col("b_rep") == F.col("e_rep"), "left_anti")
-    top = current.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("__top"))
-    new_rows = fresh.crossJoin(top).select(
-        (F.col("__top") + F.row_number().over(Window.orderBy("b_rep"))).cast("bigint").alias("id"),
+    top = max_id(current)
+    new_rows = fresh.select(
+        (F.lit(top) + F.row_number().over(Window.orderBy("b_rep"))).cast("bigint").alias("id"),
         F.col("b_rep").alias("rep_id"),
         F.lit(year).cast("int").alias("period_year"),
         F.lit(month).cast("int").alias("period_month"),

@@ -113,11 +113,13 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str = "id",
     numeric = isinstance(rows.schema[order].dataType, NumericType)
     bucket = id_block(order) if numeric else prefix(F.col(order))
     ranked = with_position(rows, [F.col(order).asc()], [(bucket, "asc")], name="__n")
-    top = target.agg(F.coalesce(F.max(key), F.lit(0).cast("bigint")).alias("__top"))
-    fresh = ranked.crossJoin(top).withColumn(key, (F.col("__top") + F.col("__n")).cast("bigint"))
+    from fieldledger.operators.scope import max_id
+
+    top = max_id(target, key)
+    fresh = ranked.withColumn(key, (F.lit(top) + F.col("__n")).cast("bigint"))
     if stamp is not None:
         fresh = fresh.withColumn("created_at", F.lit(stamp)).withColumn("updated_at", F.lit(stamp))
-    fresh = fresh.drop("__n", "__top")
+    fresh = fresh.drop("__n")
     return target.unionByName(fresh.select(*[c for c in target.columns if c in fresh.columns]),
                               allowMissingColumns=True)
 

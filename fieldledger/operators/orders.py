@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from fieldledger.functions.coerce import numeric_prefix, typed_date, typed_int, typed_money
 from fieldledger.functions.money import (clamp, creation_status, fraction, percent_of, r2, total)
 from fieldledger.functions.text import is_blank
-from fieldledger.operators.invoicing import header_amounts, last_invoice_no, next_number_from
+from fieldledger.operators.invoicing import header_amounts, next_number_from
 from fieldledger.operators.ordinals import id_block, with_position
+from fieldledger.operators.scope import max_id
 
 RESULT_COLUMNS = ["request_id", "accepted", "client_id", "rep_id", "sale_date", "line_count",
                   "subtotal", "discount", "tax_amount", "total", "paid_amount", "payment_status"]
@@ -108,10 +109,11 @@ def new_invoices(posted: DataFrame, invoices: DataFrame, prefix: str) -> DataFra
     ranked = with_position(acc, [F.col("request_id").asc()],
                            [(id_block("request_id"), "asc")], name="ordinal")
     top = invoices.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("top_id"),
-                       F.max_by("invoice_no", "id").alias("last_no"))
-    return ranked.crossJoin(top).select(
-        (F.col("top_id") + F.col("ordinal")).alias("id"),
-        next_number_from(F.col("last_no"), F.col("ordinal"), prefix).alias("invoice_no"),
+                       F.max_by("invoice_no", "id").alias("last_no")).first()
+    return ranked.select(
+        (F.lit(top["top_id"]) + F.col("ordinal")).alias("id"),
+        next_number_from(F.lit(top["last_no"]).cast("string"), F.col("ordinal"), prefix)
+        .alias("invoice_no"),
         "client_id", "rep_id", "sale_date",
         F.col("subtotal").cast("DECIMAL(14,2)").alias("subtotal"),
         F.round(F.col("tax_pct"), 2).cast("DECIMAL(5,2)").alias("tax_pct"),
@@ -131,9 +133,9 @@ def new_lines(lines: DataFrame, headers: DataFrame, existing_lines: DataFrame) -
                    "request_id", "inner")
     ranked = with_position(j, [F.col("request_id").asc(), F.col("line_pos").asc()],
                            [(id_block("request_id"), "asc")], name="ordinal")
-    top = existing_lines.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("top_id"))
-    return ranked.crossJoin(top).select(
-        (F.col("top_id") + F.col("ordinal")).alias("id"), "sale_id", "product_id",
+    top = max_id(existing_lines)
+    return ranked.select(
+        (F.lit(top) + F.col("ordinal")).alias("id"), "sale_id", "product_id",
         F.col("qty").cast("int").alias("qty"), "unit_price",
         F.round(F.col("disc"), 2).cast("DECIMAL(5,2)").alias("disc_pct"),
         F.col("line_total").cast("DECIMAL(14,2)").alias("line_total"),

@@ -17,7 +17,7 @@ from fieldledger.functions.dates import (as_date, elapsed_hours, in_dates, in_da
                                          month_bucket, month_label, week_bucket, week_label)
 from fieldledger.functions.money import money_sum, rate_pct, total, zero_total
 from fieldledger.functions.text import fold_key
-from fieldledger.operators.scope import live
+from fieldledger.operators.scope import live, side_by_side
 
 UNASSIGNED = "Unassigned"
 FEEDBACK_STATUSES = ("open", "in_progress", "resolved", "closed")
@@ -239,7 +239,7 @@ def period_totals(invoices: DataFrame, claims: DataFrame, staff: DataFrame, star
         money_sum(F.col("total")).alias("invoiced"), money_sum(F.col("paid_amount")).alias("collected"))
     spent = period_claims(claims, start, end).join(reps, "rep_id", "left_semi").agg(
         money_sum(F.col("amount")).alias("expensed"))
-    return sales.crossJoin(spent)
+    return side_by_side(sales, spent)
 
 
 # -- dashboards ------------------------------------------------------------------
@@ -275,7 +275,7 @@ def dashboard_kpis(invoices: DataFrame, tickets: DataFrame, products: DataFrame,
     stock = products.agg(F.count_if(active & expiring_by(d)).alias("expiring"),
                          F.count_if(active & is_low()).alias("low_stock"))
     kyc = accounts.agg(F.count_if(F.col("kyc_status") == "pending").alias("pending_kyc"))
-    return sales.crossJoin(open_t).crossJoin(stock).crossJoin(kyc)
+    return side_by_side(sales, open_t, stock, kyc)
 
 
 def rep_period_scorecard(staff: DataFrame, invoices: DataFrame, drops: DataFrame,

@@ -68,5 +68,24 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def eq(a: Column, b: Column) -> Column:
-    return a == b
+def scalar(df: DataFrame, expr: Column):
+    """One aggregate value of ``df`` (one small action; Spark aggregates per partition)."""
+    return df.agg(expr.alias("__v")).first()["__v"]
+
+
+def max_id(df: DataFrame, key: str = "id") -> int:
+    """The highest key, 0 for an empty table."""
+    return scalar(df, F.coalesce(F.max(key), F.lit(0).cast("bigint")))
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Several one-row aggregates with distinct columns as a single row.
+
+    The rows are stacked (each filling only its own columns) and folded with
+    ``max``, which keeps every value; no join is involved.
+    """
+    stacked = one_row_frames[0]
+    for df in one_row_frames[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    cols = [c for df in one_row_frames for c in df.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
