@@ -105,35 +105,68 @@ def stock_moves(products: DataFrame, lines: DataFrame, invoices: DataFrame,
     return moves.join(known, "product_id", "left_semi")
 
 
+def _compose(rows: DataFrame, part: list[str], order: list[Column]) -> DataFrame:
+    """Running composition of stock moves within ``part``, in ``order``.
+
+    Each row is a move x -> max(x + b, c) (``c`` null means no lower bound) or,
+    when ``reset``, the constant c. Adds S (running sum of b), C (the running
+    bound) and R (a reset has happened), so that the stock after the row is
+    C when R, else max(x + S, C) for the stock x before the first row.
+    """
+    w = Window.partitionBy(*part).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = (rows.withColumn("S", F.sum("b").over(upto))
+            .withColumn("seg", F.sum(F.col("reset").cast("int")).over(upto)))
+    in_seg = Window.partitionBy(*part, "seg").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("C", F.col("S") + F.max(F.col("c") - F.col("S")).over(in_seg))
+            .withColumn("R", F.col("seg") > 0))
+
+
+def _apply(x: Column) -> Column:
+    bound = F.greatest(x + F.col("S"), F.col("C"))
+    return F.when(F.col("R"), F.col("C")).otherwise(bound)
+
+
 def stock_ledger(products: DataFrame, moves: DataFrame) -> DataFrame:
     """Stock after each move: sales floor at 0, restocks add, edits set.
 
-    Closed form of the floored running sum. An edit starts a new segment
-    whose start value is the edited quantity (the opening stock starts the
-    first). Within a segment p is the start value plus the running sum of
-    signed moves, and after the segment's first sale the stock is
-    p − min(0, running minimum of p over the moves since that sale); before
-    any sale nothing has been floored, so the stock is p itself.
+    Every move is a function of the stock before it, x -> max(x + b, c): a sale
+    is (−qty, 0), a restock (+qty, no floor) and an edit the constant qty.
+    These compose into the same form, so the ledger is a two-level scan: moves
+    are composed within chunks of one product and one minute, the chunk
+    summaries are composed in order per product, and each move is then
+    evaluated from the stock its chunk starts with. No window holds all of a
+    product's moves, so a product on a large share of all lines is spread
+    over many tasks.
     """
     order = [F.col("at"), F.col("kind_order"), F.col("ref_id")]
-    by_product = Window.partitionBy("product_id").orderBy(*order)
-    m = moves.withColumn("segment", F.sum(F.when(F.col("source") == EDIT, 1).otherwise(0))
-                         .over(by_product.rowsBetween(Window.unboundedPreceding, 0)))
+    m = moves.select(
+        "product_id", "source", "ref_id", "at", "kind_order",
+        F.date_trunc("minute", F.col("at")).alias("chunk"),
+        F.when(F.col("source") == SALE, -F.col("qty"))
+        .when(F.col("source") == RESTOCK, F.col("qty")).otherwise(F.lit(0)).cast("bigint").alias("b"),
+        F.when(F.col("source") == SALE, F.lit(0))
+        .when(F.col("source") == EDIT, F.col("qty")).cast("bigint").alias("c"),
+        (F.col("source") == EDIT).alias("reset"))
+    local = _compose(m, ["product_id", "chunk"], order)
+    last = F.max_by(F.struct("S", "C", "R"), F.struct(*order))
+    chunks = local.groupBy("product_id", "chunk").agg(last.alias("f")).select(
+        "product_id", "chunk", F.col("f.S").alias("b"),
+        F.when(F.col("f.R"), F.lit(0)).otherwise(F.col("f.S")).alias("b_open"),
+        F.col("f.C").alias("c"), F.col("f.R").alias("reset"))
     opening = products.select(F.col("id").alias("product_id"),
                               F.col("stock_qty").cast("bigint").alias("opening"))
-    m = m.join(opening, "product_id", "inner")
-    seg = Window.partitionBy("product_id", "segment").orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    start = F.when(F.col("segment") == 0, F.col("opening")).otherwise(
-        F.first(F.when(F.col("source") == EDIT, F.col("qty")), ignorenulls=True).over(seg))
-    delta = (F.when(F.col("source") == SALE, -F.col("qty"))
-             .when(F.col("source") == RESTOCK, F.col("qty")).otherwise(F.lit(0)))
-    m = m.withColumn("p", start + F.sum(delta).over(seg)) \
-        .withColumn("sold", F.sum(F.when(F.col("source") == SALE, 1).otherwise(0)).over(seg))
-    floor = F.min(F.when(F.col("sold") > 0, F.col("p"))).over(seg)
-    stock = F.when(F.col("sold") > 0, F.col("p") - F.least(F.lit(0), floor)).otherwise(F.col("p"))
-    return m.select("product_id", "source", "ref_id", "at", "kind_order",
-                    stock.cast("bigint").alias("stock_after"))
+    chunks = _compose(chunks.drop("b").withColumnRenamed("b_open", "b"), ["product_id"],
+                      [F.col("chunk")]).join(opening, "product_id", "inner")
+    after = _apply(F.col("opening"))
+    chunks = chunks.select(
+        "product_id", "chunk",
+        F.coalesce(F.lag(after).over(Window.partitionBy("product_id").orderBy("chunk")),
+                   F.col("opening")).alias("x"))
+    rows = local.join(chunks, ["product_id", "chunk"], "inner")
+    return rows.select("product_id", "source", "ref_id", "at", "kind_order",
+                       _apply(F.col("x")).cast("bigint").alias("stock_after"))
 
 
 def final_stock(products: DataFrame, ledger: DataFrame) -> DataFrame:
