@@ -47,38 +47,76 @@ REFERENCES = {
 KEYED_TABLES = ("staff", "products", "accounts", "invoices", "invoice_lines", "sample_drops",
                 "feedback_tickets", "expense_claims", "commission_ledger")
 
-def _report(df: DataFrame, table: str, rule: str, column: str, row_id: Column,
-            value: Column) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.lit(column).alias("column_name"), row_id.cast("bigint").alias("row_id"),
-                     value.cast("string").alias("value"))
+# Columns that must be unique, besides each table's id: (table, column, key).
+UNIQUE_COLUMNS = (
+    ("invoices", "invoice_no", lambda: F.col("invoice_no")),
+    ("products", "sku", lambda: F.col("sku")),
+    ("staff", "email", lambda: F.lower(F.col("email"))),
+    ("commission_ledger", "rep_id,period_year,period_month",
+     lambda: F.concat_ws(",", "rep_id", "period_year", "period_month")),
+)
 
 
-def _duplicates(df: DataFrame, table: str, column: str, key: Column) -> DataFrame:
-    dup = df.groupBy(key.alias("__v")).agg(F.count(F.lit(1)).alias("__n")).filter(
-        (F.col("__n") > 1) & F.col("__v").isNotNull())
-    return _report(dup, table, "duplicate", column, F.lit(0), F.col("__v"))
+def _stack(df: DataFrame, items: list[Column]) -> DataFrame:
+    """One row per non-null struct in ``items`` (an explode of a filtered array)."""
+    return df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v")) \
+        .select("v.*")
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    parts: list[DataFrame] = []
+    """All rule violations, with one aggregation, one anti join and one pass per table.
+
+    Key columns of every table are stacked into (table, column, value) rows and
+    counted together; reference columns are stacked into (table, column, row,
+    target, value) rows and anti-joined in one go with the stacked ids of the
+    referenced tables; value lists are checked row by row.
+    """
+    keys = []
     for t in KEYED_TABLES:
-        parts.append(_duplicates(tables[t], t, "id", F.col("id")))
-    parts.append(_duplicates(tables["invoices"], "invoices", "invoice_no", F.col("invoice_no")))
-    parts.append(_duplicates(tables["products"], "products", "sku", F.col("sku")))
-    parts.append(_duplicates(tables["staff"], "staff", "email", F.lower(F.col("email"))))
-    parts.append(_duplicates(tables["commission_ledger"], "commission_ledger",
-                             "rep_id,period_year,period_month",
-                             F.concat_ws(",", "rep_id", "period_year", "period_month")))
-    for (t, c), allowed in VALUE_LISTS.items():
-        bad = tables[t].filter(F.col(c).isNotNull() & ~F.col(c).isin(*allowed))
-        parts.append(_report(bad, t, "bad_value", c, F.col("id"), F.col(c)))
-    for (t, c), target in REFERENCES.items():
-        ids = tables[target].select(F.col("id").alias("__ref")).distinct()
-        missing = (tables[t].filter(F.col(c).isNotNull())
-                   .join(ids, F.col(c) == F.col("__ref"), "left_anti"))
-        parts.append(_report(missing, t, "missing_ref", c, F.col("id"), F.col(c)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        items = [F.struct(F.lit(t).alias("table_name"), F.lit("id").alias("column_name"),
+                          F.col("id").cast("string").alias("value"))]
+        items += [F.when(expr().isNotNull(), F.struct(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+            expr().cast("string").alias("value"))) for tt, c, expr in UNIQUE_COLUMNS if tt == t]
+        keys.append(_stack(tables[t], items))
+    stacked = keys[0]
+    for k in keys[1:]:
+        stacked = stacked.unionByName(k)
+    duplicates = (stacked.filter(F.col("value").isNotNull())
+                  .groupBy("table_name", "column_name", "value").count().filter("count > 1")
+                  .select("table_name", F.lit("duplicate").alias("rule"), "column_name",
+                          F.lit(0).cast("bigint").alias("row_id"), "value"))
+
+    bad = []
+    for t in sorted({t for t, _ in VALUE_LISTS}):
+        items = [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed), F.struct(
+            F.lit(t).alias("table_name"), F.lit("bad_value").alias("rule"),
+            F.lit(c).alias("column_name"), F.col("id").cast("bigint").alias("row_id"),
+            F.col(c).cast("string").alias("value"))) for (tt, c), allowed in VALUE_LISTS.items()
+            if tt == t]
+        bad.append(_stack(tables[t], items))
+
+    refs = []
+    for t in sorted({t for t, _ in REFERENCES}):
+        items = [F.when(F.col(c).isNotNull(), F.struct(
+            F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+            F.col("id").cast("bigint").alias("row_id"), F.lit(target).alias("target"),
+            F.col(c).cast("bigint").alias("ref"))) for (tt, c), target in REFERENCES.items()
+            if tt == t]
+        refs.append(_stack(tables[t], items))
+    targets = sorted(set(REFERENCES.values()))
+    ids = tables[targets[0]].select(F.lit(targets[0]).alias("target"), F.col("id").alias("ref"))
+    for target in targets[1:]:
+        ids = ids.unionByName(tables[target].select(F.lit(target).alias("target"),
+                                                    F.col("id").alias("ref")))
+    pointing = refs[0]
+    for r in refs[1:]:
+        pointing = pointing.unionByName(r)
+    missing = (pointing.join(ids.distinct(), ["target", "ref"], "left_anti")
+               .select("table_name", F.lit("missing_ref").alias("rule"), "column_name", "row_id",
+                       F.col("ref").cast("string").alias("value")))
+
+    out = duplicates.unionByName(missing)
+    for b in bad:
+        out = out.unionByName(b)
     return out.distinct()
