@@ -41,3 +41,12 @@ def typed_date(s: Column) -> Column:
     t = trim_ws(s)
     valid = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
     return F.when(valid, F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def blank_default(s: Column, default, zero_is_blank: bool = False) -> Column:
+    """``default`` for null or blank text (and for "0" when ``zero_is_blank``), else the text."""
+    t = trim_ws(s)
+    blank = t.isNull() | (t == "")
+    if zero_is_blank:
+        blank = blank | (t == "0")
+    return F.when(blank, F.lit(default)).otherwise(s)

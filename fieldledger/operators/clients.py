@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.text import base_name, blank_to_null, fold_key, split_lines, trim_ws
 from fieldledger.operators.ordinals import prefix, with_position
-from fieldledger.operators.scope import live
+from fieldledger.operators.scope import archive_scope, live, optional_filters
 
 ROLE_ORDER = ("admin", "rep", "accountant")
 
@@ -54,21 +54,27 @@ def kyc_profiles(accounts: DataFrame) -> DataFrame:
         "signed_at")
 
 
-def client_search(accounts: DataFrame, q: str,
-                  columns: tuple[str, ...] = ("name", "phone", "contact_person")) -> DataFrame:
-    """Live clients with ``q`` in any of ``columns``, ignoring case.
+def search_match(q: str | None, columns: tuple[str, ...]) -> Column | None:
+    """Case-insensitive substring match of the trimmed term in any column (None: no filter).
 
-    ``%`` and ``_`` in the term keep their wildcard meaning. A blank term
-    matches every live client.
+    ``%`` and ``_`` in the term keep their wildcard meaning; null fields never match.
     """
     term = (q or "").strip(" \t\n\r\x0b\x0c")
+    if not term:
+        return None
+    cond = None
+    for c in columns:
+        hit = F.coalesce(F.col(c).ilike(f"%{term}%"), F.lit(False))
+        cond = hit if cond is None else cond | hit
+    return cond
+
+
+def client_search(accounts: DataFrame, q: str,
+                  columns: tuple[str, ...] = ("name", "phone", "contact_person")) -> DataFrame:
+    """Live clients with ``q`` in any of ``columns``; a blank term matches every live client."""
     rows = live(accounts)
-    if term:
-        pattern = f"%{term}%"
-        cond = None
-        for c in columns:
-            hit = F.coalesce(F.col(c).ilike(pattern), F.lit(False))
-            cond = hit if cond is None else cond | hit
+    cond = search_match(q, columns)
+    if cond is not None:
         rows = rows.filter(cond)
     return rows.select("id", "name", "phone", "contact_person")
 
@@ -102,15 +108,31 @@ def _rep_lookup(staff: DataFrame, with_phone: bool = False) -> DataFrame:
     return staff.select(*cols)
 
 
-def client_directory(accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    rows = live(accounts).join(_rep_lookup(staff), "rep_id", "left")
+def _client_scope(accounts: DataFrame, show: str, q: str | None, search_cols: tuple[str, ...],
+                  **equals) -> DataFrame:
+    rows = optional_filters(archive_scope(accounts, show), **equals)
+    cond = search_match(q, search_cols)
+    return rows if cond is None else rows.filter(cond)
+
+
+def client_directory(accounts: DataFrame, staff: DataFrame, show: str = "live",
+                     rep_id: int | None = None, kyc_status: str | None = None,
+                     q: str | None = None) -> DataFrame:
+    """Clients by name with their rep; optional archive state, rep, KYC and search filters."""
+    rows = _client_scope(accounts, show, q, ("name", "phone", "contact_person"), rep_id=rep_id,
+                         kyc_status=kyc_status).join(_rep_lookup(staff), "rep_id", "left")
     key = fold_key(F.col("name"))
     ranked = with_position(rows, [key.asc(), F.col("id").asc()], [(prefix(key), "asc")])
     return ranked.select("position", "id", "name", "type", "region", "kyc_status", "rep_name")
 
 
-def client_contacts(accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    rows = live(accounts).join(_rep_lookup(staff, with_phone=True), "rep_id", "left")
+def client_contacts(accounts: DataFrame, staff: DataFrame, q: str | None = None,
+                    region: str | None = None, kyc_status: str | None = None,
+                    type: str | None = None, rep_id: int | None = None) -> DataFrame:
+    """Live clients' contact and credit details; the search also looks at email."""
+    rows = _client_scope(accounts, "live", q, ("name", "phone", "contact_person", "email"),
+                         region=region, kyc_status=kyc_status, type=type, rep_id=rep_id)
+    rows = rows.join(_rep_lookup(staff, with_phone=True), "rep_id", "left")
     region = fold_key(F.col("region"))
     name = fold_key(F.col("name"))
     ranked = with_position(rows, [region.asc_nulls_first(), name.asc(), F.col("id").asc()],
@@ -126,8 +148,8 @@ def role_rank(role: Column) -> Column:
     return F.when(pos > 0, pos).otherwise(F.lit(len(ROLE_ORDER) + 1))
 
 
-def user_roster(staff: DataFrame) -> DataFrame:
-    rows = live(staff).select("id", "name", "email", "role", "status",
+def user_roster(staff: DataFrame, show: str = "live") -> DataFrame:
+    rows = archive_scope(staff, show).select("id", "name", "email", "role", "status",
                               F.col("rep_profile.region").alias("region"),
                               F.col("rep_profile.monthly_target").alias("monthly_target"))
     name = fold_key(F.col("name"))

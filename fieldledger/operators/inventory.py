@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import as_date
 from fieldledger.operators.ordinals import prefix, with_position
-from fieldledger.operators.scope import live
+from fieldledger.operators.scope import archive_scope
 from fieldledger.operators.workflows import feed
 
 
@@ -46,8 +46,13 @@ def inventory_counts(products: DataFrame, as_of) -> DataFrame:
                                 F.count_if(within_days(as_of, 90)).alias("expiring"))
 
 
-def inventory_by_expiry(products: DataFrame, as_of) -> DataFrame:
+def inventory_by_expiry(products: DataFrame, as_of, only: str | None = None) -> DataFrame:
+    """Active products by expiry; ``only`` = 'low' or 'expiring' narrows the list."""
     rows = active(products)
+    if only == "low":
+        rows = rows.filter(low())
+    elif only == "expiring":
+        rows = rows.filter(within_days(as_of, 90))
     name = F.lower(F.col("name"))
     ranked = with_position(
         rows, [F.col("expiry_date").asc_nulls_last(), name.asc(), F.col("id").asc()],
@@ -58,8 +63,8 @@ def inventory_by_expiry(products: DataFrame, as_of) -> DataFrame:
                          within_days(as_of, 90).alias("within_90"))
 
 
-def product_catalogue(products: DataFrame, as_of) -> DataFrame:
-    rows = live(products)
+def product_catalogue(products: DataFrame, as_of, show: str = "live") -> DataFrame:
+    rows = archive_scope(products, show)
     inactive_first = F.when(F.col("status") == "inactive", F.lit(0)).otherwise(F.lit(1))
     name = F.lower(F.col("name"))
     ranked = with_position(rows, [inactive_first.asc(), name.asc(), F.col("id").asc()],

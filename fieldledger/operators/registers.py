@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.functions.dates import as_date
+from fieldledger.functions.dates import as_date, in_dates
 from fieldledger.functions.money import money_sum, total
 from fieldledger.operators.ordinals import id_block, with_position
-from fieldledger.operators.scope import live
+from fieldledger.operators.scope import archive_scope, live, optional_filters, rep_scope
 
 
 def _names(df: DataFrame, key: str, out: str, extra: dict[str, str] | None = None) -> DataFrame:
@@ -31,25 +31,36 @@ def _newest(date_col: str) -> tuple[list[Column], list[tuple[Column, str]]]:
     return order, buckets
 
 
-def sales_register_rows(invoices: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    """Live invoices with a known client and rep, named."""
-    return (live(invoices)
-            .join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
+def sales_register_rows(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
+                        show: str = "live", rep_id: int | None = None,
+                        payment_status: str | None = None, start=None, end=None) -> DataFrame:
+    """Invoices in the chosen archive state with a known client and rep, named.
+
+    Optional filters: rep, payment status and an inclusive sale-date window.
+    """
+    rows = optional_filters(archive_scope(invoices, show), rep_id=rep_id,
+                            payment_status=payment_status)
+    rows = rows.filter(in_dates(F.col("sale_date"), start, end))
+    return (rows.join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner"))
 
 
-def sales_register(invoices: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    rows = sales_register_rows(invoices, accounts, staff)
+def sales_register(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
+                   limit: int | None = None, **filters) -> DataFrame:
+    """The sales register, newest first; ``limit`` keeps the first rows (a page)."""
+    rows = sales_register_rows(invoices, accounts, staff, **filters)
     order, buckets = _newest("sale_date")
+    if limit is not None:
+        rows = rows.orderBy(*order).limit(limit)
     return with_position(rows, order, buckets).select(
         "position", "id", "invoice_no", "sale_date", "client_name", "rep_name", "total",
         "paid_amount", "payment_status")
 
 
 def sales_register_totals(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
-                          limit: int | None = 500) -> DataFrame:
+                          limit: int | None = 500, **filters) -> DataFrame:
     """Totals over the register's first ``limit`` rows (all rows when None)."""
-    rows = sales_register_rows(invoices, accounts, staff)
+    rows = sales_register_rows(invoices, accounts, staff, **filters)
     if limit is not None:
         rows = rows.orderBy(F.col("sale_date").desc(), F.col("id").desc()).limit(limit)
     return rows.agg(F.count(F.lit(1)).alias("invoices"), money_sum(F.col("total")).alias("total"),
@@ -57,16 +68,23 @@ def sales_register_totals(invoices: DataFrame, accounts: DataFrame, staff: DataF
         "invoices", "total", "paid", total(F.col("total") - F.col("paid")).alias("due"))
 
 
-def expense_register_rows(claims: DataFrame, staff: DataFrame, accounts: DataFrame) -> DataFrame:
-    return (live(claims)
+def expense_register_rows(claims: DataFrame, staff: DataFrame, accounts: DataFrame,
+                          show: str = "live", rep_id: int | None = None, status: str | None = None,
+                          category: str | None = None, start=None, end=None) -> DataFrame:
+    rows = optional_filters(archive_scope(claims, show), rep_id=rep_id, status=status,
+                            category=category).filter(in_dates(F.col("spent_on"), start, end))
+    return (rows
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner")
             .join(_names(accounts, "client_id", "client_name"), "client_id", "left")
             .join(_names(staff, "approved_by", "approver_name"), "approved_by", "left"))
 
 
-def expense_register(claims: DataFrame, staff: DataFrame, accounts: DataFrame) -> DataFrame:
-    rows = expense_register_rows(claims, staff, accounts)
+def expense_register(claims: DataFrame, staff: DataFrame, accounts: DataFrame,
+                     limit: int | None = None, **filters) -> DataFrame:
+    rows = expense_register_rows(claims, staff, accounts, **filters)
     order, buckets = _newest("spent_on")
+    if limit is not None:
+        rows = rows.orderBy(*order).limit(limit)
     return with_position(rows, order, buckets).select(
         "position", "id", "spent_on", "rep_name", "category", "amount", "status", "client_name",
         "approver_name")
@@ -82,8 +100,9 @@ def expense_register_totals(claims: DataFrame, staff: DataFrame, limit: int | No
         money_sum(F.when(F.col("status") == "paid", F.col("amount"))).alias("paid"))
 
 
-def drop_register(drops: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    rows = (live(drops)
+def drop_register(drops: DataFrame, accounts: DataFrame, staff: DataFrame, show: str = "live",
+                  rep_id: int | None = None, status: str | None = None) -> DataFrame:
+    rows = (optional_filters(archive_scope(drops, show), rep_id=rep_id, status=status)
             .join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner")
             .withColumn("next_pickup_date", F.when(F.col("status") == "picked_up", F.lit(None))
@@ -105,8 +124,10 @@ def drop_lines(drops: DataFrame, products: DataFrame) -> DataFrame:
         "drop_id", "item_id", "sku", "product_name", "qty_dropped", "qty_used", "qty_returned")
 
 
-def feedback_register(tickets: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    rows = (live(tickets)
+def feedback_register(tickets: DataFrame, accounts: DataFrame, staff: DataFrame,
+                      show: str = "live", rep_id: int | None = None, status: str | None = None,
+                      type: str | None = None) -> DataFrame:
+    rows = (optional_filters(archive_scope(tickets, show), rep_id=rep_id, status=status, type=type)
             .join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner"))
     order = [F.col("created_at").desc(), F.col("id").desc()]
@@ -131,16 +152,19 @@ def _top(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def recent_sales(invoices: DataFrame, accounts: DataFrame, staff: DataFrame, k: int = 6) -> DataFrame:
-    rows = (invoices.join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
+def recent_sales(invoices: DataFrame, accounts: DataFrame, staff: DataFrame, k: int = 6,
+                 role: str = "admin", user_id: int | None = None) -> DataFrame:
+    """The latest invoices; a rep sees only their own."""
+    rows = (rep_scope(invoices, role, user_id).join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner"))
     return _top(rows, [F.col("sale_date").desc(), F.col("id").desc()], k).select(
         "rank", "id", "invoice_no", "sale_date", "client_name", "rep_name", "total")
 
 
 def upcoming_drops(drops: DataFrame, accounts: DataFrame, staff: DataFrame, as_of: dt.date,
-                   k: int = 6) -> DataFrame:
-    rows = (drops.filter(F.col("status").isin("scheduled", "dropped")
+                   k: int = 6, role: str = "admin", user_id: int | None = None) -> DataFrame:
+    """The soonest scheduled or dropped visits; a rep sees only their own."""
+    rows = (rep_scope(drops, role, user_id).filter(F.col("status").isin("scheduled", "dropped")
                          & (F.col("scheduled_date") >= F.lit(as_date(as_of))))
             .join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner"))

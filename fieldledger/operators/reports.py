@@ -17,7 +17,7 @@ from fieldledger.functions.dates import (as_date, elapsed_hours, in_dates, in_da
                                          month_bucket, month_label, week_bucket, week_label)
 from fieldledger.functions.money import money_sum, rate_pct, total, zero_total
 from fieldledger.functions.text import fold_key
-from fieldledger.operators.scope import live, side_by_side
+from fieldledger.operators.scope import live, rep_scope, side_by_side
 
 UNASSIGNED = "Unassigned"
 FEEDBACK_STATUSES = ("open", "in_progress", "resolved", "closed")
@@ -244,8 +244,9 @@ def period_totals(invoices: DataFrame, claims: DataFrame, staff: DataFrame, star
 
 # -- dashboards ------------------------------------------------------------------
 
-def open_receivables(invoices: DataFrame) -> DataFrame:
-    return invoices.filter(F.col("payment_status") != "paid").agg(
+def open_receivables(invoices: DataFrame, role: str = "admin",
+                     user_id: int | None = None) -> DataFrame:
+    return rep_scope(invoices, role, user_id).filter(F.col("payment_status") != "paid").agg(
         F.count(F.lit(1)).alias("invoices"),
         money_sum(F.col("total") - F.col("paid_amount")).alias("outstanding"))
 
@@ -260,8 +261,13 @@ def is_low() -> Column:
 
 
 def dashboard_kpis(invoices: DataFrame, tickets: DataFrame, products: DataFrame,
-                   accounts: DataFrame, as_of) -> DataFrame:
+                   accounts: DataFrame, as_of, role: str = "admin",
+                   user_id: int | None = None) -> DataFrame:
+    """Dashboard figures; a rep's scope limits all but the product counts to their rows."""
     d = as_date(as_of)
+    invoices = rep_scope(invoices, role, user_id)
+    tickets = rep_scope(tickets, role, user_id)
+    accounts = rep_scope(accounts, role, user_id)
     start, stop = month_bounds(d.year, d.month)
     in_month = (F.col("sale_date") >= F.lit(start)) & (F.col("sale_date") < F.lit(stop))
     unpaid = F.col("payment_status") != "paid"
