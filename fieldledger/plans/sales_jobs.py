@@ -33,9 +33,17 @@ def post_sales(spark: SparkSession, base_dir: str, as_of: dt.date = POST_AS_OF)
     t = Tables(spark, base_dir)
     prefix = f"INV-{as_of.year}-"
     parsed = O.parse_requests(t.order_requests, as_of)
-    lines = O.priced_lines(parsed, t.products)
-    posted = O.post_orders(parsed, lines, t.accounts, t.staff)
+    lines = O.priced_lines(parsed, t.products).persist()
+    posted = O.post_orders(parsed, lines, t.accounts, t.staff).persist()
+    try:
+        return _post(spark, t, prefix, lines, posted, as_of)
+    finally:
+        posted.unpersist()
+        lines.unpersist()
 
+
+def _post(spark: SparkSession, t: Tables, prefix: str, lines: DataFrame, posted: DataFrame,
+          as_of: dt.date) -> DataFrame:
     folder = state_dir(spark, "post_sales", f"1:{t.base_dir}:{as_of}")
     batches = (read_progress(spark, folder) or {}).get("batches", [])
 

@@ -163,7 +163,14 @@ def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     every decision it receives.
     """
     t = Tables(spark, base_dir)
-    ev = t.change_events
+    ev = t.change_events.dropDuplicates(["seq"]).persist()
+    try:
+        return _audit(spark, t, ev)
+    finally:
+        ev.unpersist()
+
+
+def _audit(spark: SparkSession, t: Tables, ev: DataFrame) -> DataFrame:
     payments = W.applied_payments(t.invoices, ev)
     parts = [
         W.audit_rows(payments, "invoice", F.concat(F.lit("amount="), F.col("amount").cast("string"))),
