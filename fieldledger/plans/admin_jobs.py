@@ -25,3 +25,45 @@ def resolve_attachments(spark: SparkSession, base_dir: str,
     docs = A.stored_documents(t.accounts, t.expense_claims)
     files = A.file_listing(spark, upload_root) if upload_root else None
     return A.resolve_attachments(docs, t.staff, files)
+
+
+INGEST_ATTACHMENTS_SQL = """
+WITH up AS (
+    SELECT 'kyc' AS kind, a.id AS owner_id, d.id AS upload_id,
+           regexp_replace(regexp_extract(d.file_path, '[^/]*$'), '^[0-9]+_', '') AS file_name,
+           d.uploaded_at, d.doc_type
+    FROM accounts a, unnest(a.documents) AS u(d)
+    UNION ALL
+    SELECT 'receipts', id, id, regexp_replace(regexp_extract(receipt_path, '[^/]*$'), '^[0-9]+_', ''),
+           created_at, 'Receipt'
+    FROM expense_claims WHERE receipt_path IS NOT NULL),
+x AS (
+    SELECT *, lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) AS ext FROM up)
+SELECT kind, owner_id, upload_id, file_name, NULL::BIGINT AS size_bytes, false AS size_checked,
+       ext IN ('pdf', 'jpg', 'jpeg', 'png') AS accepted,
+       CASE WHEN ext NOT IN ('pdf', 'jpg', 'jpeg', 'png') THEN 'file type not allowed' END AS reason,
+       CASE WHEN ext IN ('pdf', 'jpg', 'jpeg', 'png') THEN
+           'uploads/' || kind || '/' || owner_id::VARCHAR || '/'
+           || floor(epoch(uploaded_at))::BIGINT::VARCHAR || '_'
+           || regexp_replace(file_name, '[^A-Za-z0-9._-]', '_', 'g') END AS stored_path,
+       CASE WHEN doc_type IS NULL OR trim(doc_type, ' ' || chr(9) || chr(10) || chr(13) || chr(11)
+                 || chr(12)) = '' THEN 'Document' ELSE doc_type END AS doc_type
+FROM x
+"""
+
+RESOLVE_ATTACHMENTS_SQL = """
+WITH docs AS (
+    SELECT 'kyc' AS kind, d.id AS doc_id, a.id AS owner_id, d.file_path, a.rep_id AS owner_rep_id
+    FROM accounts a, unnest(a.documents) AS u(d)
+    UNION ALL
+    SELECT 'receipts', id, id, receipt_path, rep_id FROM expense_claims WHERE receipt_path IS NOT NULL)
+SELECT docs.kind, docs.doc_id, docs.owner_id, docs.file_path, docs.owner_rep_id, s.name AS rep_name,
+       NULL::BOOLEAN AS exists
+FROM docs LEFT JOIN staff s ON s.id = docs.owner_rep_id
+"""
+
+# Reference SQL of each job above, by job name.
+REFERENCE_SQL = {
+    "ingest_attachments": INGEST_ATTACHMENTS_SQL,
+    "resolve_attachments": RESOLVE_ATTACHMENTS_SQL,
+}

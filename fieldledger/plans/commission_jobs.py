@@ -193,3 +193,30 @@ REFERENCE_SQL = {
     "commission_totals": COMMISSION_TOTALS_SQL,
     "tier_schedule": TIER_SCHEDULE_SQL,
 }
+
+SNAPSHOT_COMMISSIONS_SQL = _BOARD_BASE.replace(
+    "coalesce(led.ledger_id, 0)::BIGINT AS ledger_id", "led.ledger_id") + """,
+upd AS (
+    SELECT l.id, l.rep_id, l.period_year, l.period_month,
+           coalesce(b.sales_total, l.sales_total)::DECIMAL(24,2) AS sales_total,
+           coalesce(b.base_total, l.base_total)::DECIMAL(24,2) AS base_total,
+           coalesce(b.bonus_pct, l.bonus_pct)::DECIMAL(5,2) AS bonus_pct,
+           coalesce(b.bonus_total, l.bonus_total)::DECIMAL(24,2) AS bonus_total,
+           coalesce(b.total_commission, l.total_commission)::DECIMAL(24,2) AS total_commission,
+           l.status,
+           CASE WHEN b.rep_id IS NULL THEN l.generated_at ELSE TIMESTAMP '2026-01-01 00:00:00' END
+               AS generated_at,
+           l.approved_at, l.approved_by, l.paid_at, l.notes
+    FROM commission_ledger l
+    LEFT JOIN board b ON b.rep_id = l.rep_id AND l.period_year = 2025 AND l.period_month = 12),
+fresh AS (
+    SELECT (SELECT coalesce(max(id), 0) FROM commission_ledger)
+               + row_number() OVER (ORDER BY b.rep_id) AS id,
+           b.rep_id, 2025 AS period_year, 12 AS period_month, b.sales_total, b.base_total,
+           b.bonus_pct, b.bonus_total, b.total_commission, 'pending' AS status,
+           TIMESTAMP '2026-01-01 00:00:00' AS generated_at, NULL::TIMESTAMP AS approved_at,
+           NULL::BIGINT AS approved_by, NULL::TIMESTAMP AS paid_at, NULL::VARCHAR AS notes
+    FROM board b WHERE b.ledger_id IS NULL)
+SELECT * FROM upd UNION ALL SELECT * FROM fresh
+"""
+REFERENCE_SQL["snapshot_commissions"] = SNAPSHOT_COMMISSIONS_SQL

@@ -93,6 +93,7 @@ def contacts_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = CL.contacts_export(CL.client_contacts(t.accounts, t.staff), t.accounts)
     batch = fresh_batch(spark, "contacts_csv")
     (rows.write.option("header", "true").option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(f"{batch}/contacts"))
     commit(spark, batch, {"job": "contacts_csv"})
     return (spark.read.option("header", "true").option("escape", '"')
@@ -415,3 +416,28 @@ REFERENCE_SQL = {
     "product_catalogue": PRODUCT_CATALOGUE_SQL,
     "deplete_stock": DEPLETE_STOCK_SQL,
 }
+
+_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+
+
+def _blank_null(col: str) -> str:
+    return f"nullif(trim({col}, {_WS}), '')"
+
+
+KYC_PROFILES_SQL = f"""
+SELECT id AS client_id, {_blank_null("name")} AS name, {_blank_null("license_no")} AS license_no,
+       {_blank_null("tax_pin")} AS tax_pin,
+       coalesce(list_filter(list_transform(
+           regexp_split_to_array(trim(coalesce(directors, ''), {_WS}), '\\r\\n|\\n|\\r'),
+           lambda x: trim(x, {_WS})), lambda x: x <> ''), []) AS directors,
+       list_filter([trim(trade_ref_1, {_WS}), trim(trade_ref_2, {_WS}), trim(trade_ref_3, {_WS})],
+                   lambda x: x IS NOT NULL AND x <> '') AS trade_refs,
+       nullif(concat_ws(' / ', {_blank_null("accountant_name")}, {_blank_null("accountant_phone")}),
+              '') AS accountant,
+       {_blank_null("payment_terms")} AS payment_terms, credit_period_days,
+       {_blank_null("signed_name")} AS signatory, {_blank_null("signed_position")} AS signatory_position,
+       signed_at
+FROM accounts
+"""
+
+REFERENCE_SQL["kyc_profiles"] = KYC_PROFILES_SQL
