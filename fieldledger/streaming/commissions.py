@@ -1,136 +1,147 @@
 """Keeping the monthly commission statement current from streams of invoices and lines.
 
-Invoices and lines arrive in any order and may be re-delivered. Each
-micro-batch keeps only rows not seen before, then adds to the per-month
-aggregate exactly what those rows contribute:
-
-* a new live invoice contributes its subtotal, one invoice and the
-  commission of all its lines so far, once it has at least one line;
-* new lines of an invoice seen earlier contribute their commission, plus the
-  invoice's subtotal and count if they are its first lines.
-
-The aggregate is one row per (rep, year, month), so the tier match after each
-batch is small. Back-dated invoices simply land in their own month; there is
-no watermark and nothing is dropped for lateness.
+Invoices and lines arrive in any order and may be re-delivered. The stream is
+grouped by invoice id (a line's ``sale_id``), and Spark's state store keeps,
+per invoice, what has been seen: the invoice's rep, month, subtotal and
+archive state, the ids of its lines and their commission so far. Each
+micro-batch turns an invoice's new rows into the change of its contribution
+to its (rep, month): a live invoice counts its subtotal and one invoice once
+it has a line, and the commission of every line seen. Re-delivered rows
+change nothing. Amounts travel in whole cents, so the arithmetic stays exact.
+
+The changes are then added to a small per-month table in ``foreachBatch``;
+each micro-batch writes that table and the statement under its own epoch
+number, and a replayed epoch rewrites exactly the same rows. Back-dated
+invoices land in their own month; there is no watermark and nothing is
+dropped for lateness. Work per micro-batch grows with the rows that arrive,
+not with the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from fieldledger.functions.money import total
 from fieldledger.operators.commissions import STATEMENT_COLUMNS, apply_bonus, match_tier
 from fieldledger.streaming.state import EpochTables, read_feed
 
-INVOICE_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "rep_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "sale_date", "type": "date", "nullable": True, "metadata": {}},
-    {"name": "subtotal", "type": "decimal(14,2)", "nullable": True, "metadata": {}},
-    {"name": "deleted_at", "type": "timestamp_ntz", "nullable": True, "metadata": {}}]})
-LINE_STATE = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "sale_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "commission_amount", "type": "decimal(14,2)", "nullable": True, "metadata": {}}]})
-MONTHS = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "rep_id", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "period_year", "type": "integer", "nullable": True, "metadata": {}},
-    {"name": "period_month", "type": "integer", "nullable": True, "metadata": {}},
-    {"name": "sales_total", "type": "decimal(24,2)", "nullable": True, "metadata": {}},
-    {"name": "base_total", "type": "decimal(24,2)", "nullable": True, "metadata": {}},
-    {"name": "invoice_count", "type": "long", "nullable": True, "metadata": {}}]})
-
-
-def _month(df: DataFrame) -> list:
-    return ["rep_id", F.year("sale_date").alias("period_year"),
-            F.month("sale_date").alias("period_month")]
-
-
-class CommissionUpdater:
-    """The foreachBatch function: fold one micro-batch into the statement."""
+DELTAS = ("rep_id LONG, period_year INT, period_month INT, d_sales LONG, d_base LONG, "
+          "d_count LONG")
+STATE = ("has_invoice BOOLEAN, rep_id LONG, period_year INT, period_month INT, live BOOLEAN, "
+         "subtotal LONG, line_ids ARRAY<LONG>, commission LONG")
+
+
+def _schema(ddl: str) -> StructType:
+    fields = []
+    for part in ddl.split(", "):
+        name, kind = part.split(" ", 1)
+        fields.append({"name": name, "nullable": True, "metadata": {},
+                       "type": {"STRING": "string", "LONG": "long", "INT": "integer",
+                                "BOOLEAN": "boolean"}.get(kind, kind.lower())})
+    return StructType.fromJson({"type": "struct", "fields": fields})
+
+
+MONTHS = _schema("rep_id LONG, period_year INT, period_month INT, sales_total DECIMAL(24,2), "
+                 "base_total DECIMAL(24,2), invoice_count LONG")
+STATEMENT = _schema("rep_id LONG, period_year INT, period_month INT, sales_total DECIMAL(24,2), "
+                    "base_total DECIMAL(24,2), invoice_count LONG, tier_label STRING, "
+                    "bonus_pct DECIMAL(5,2), bonus_total DECIMAL(24,2), "
+                    "total_commission DECIMAL(24,2)")
+
+
+def invoice_contributions(key, batches: Iterator[pd.DataFrame], state: GroupState
+                          ) -> Iterator[pd.DataFrame]:
+    """The state function: one invoice's new rows -> the change of its contribution."""
+    if state.exists:
+        has_inv, rep, year, month, live, subtotal, line_ids, commission = state.get
+        line_ids = set(line_ids or [])
+    else:
+        has_inv, rep, year, month, live, subtotal, line_ids, commission = (
+            False, None, None, None, False, 0, set(), 0)
+    counted_before = has_inv and live and bool(line_ids)
+    before = (subtotal if counted_before else 0, commission if counted_before else 0,
+              1 if counted_before else 0)
+    for rows in batches:
+        for kind, line_id, r, y, m, lv, cents in zip(
+                rows["kind"], rows["line_id"], rows["rep_id"], rows["period_year"],
+                rows["period_month"], rows["live"], rows["cents"]):
+            if kind == "invoice" and not has_inv:
+                has_inv, rep, year, month = True, int(r), int(y), int(m)
+                live, subtotal = bool(lv), int(cents)
+            elif kind == "line" and int(line_id) not in line_ids:
+                line_ids.add(int(line_id))
+                commission += int(cents)
+    counted = has_inv and live and bool(line_ids)
+    after = (subtotal if counted else 0, commission if counted else 0, 1 if counted else 0)
+    state.update((has_inv, rep, year, month, live, subtotal, sorted(line_ids), commission))
+    delta = [a - b for a, b in zip(after, before)]
+    out = [(rep, year, month, *delta)] if has_inv and any(delta) else []
+    yield pd.DataFrame(out, columns=["rep_id", "period_year", "period_month", "d_sales",
+                                     "d_base", "d_count"])
+
+
+def _cents_to_money(col: str):
+    return total(F.col(col).cast("DECIMAL(24,0)") * F.lit(0.01).cast("DECIMAL(3,2)"))
+
+
+class MonthFolder:
+    """The foreachBatch function: add one micro-batch of changes to the months."""
 
     def __init__(self, root: str, tiers: DataFrame):
         self.root = root
         self.tiers = tiers
 
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        st = EpochTables(spark, self.root)
-        b_inv = (batch.filter(F.col("kind") == "invoice")
-                 .select(*INVOICE_STATE.fieldNames()).dropDuplicates(["id"]))
-        b_lin = (batch.filter(F.col("kind") == "line")
-                 .select(*LINE_STATE.fieldNames()).dropDuplicates(["id"]))
-        inv_state = st.before("invoices", epoch, INVOICE_STATE)
-        lin_state = st.before("lines", epoch, LINE_STATE)
-        new_inv = st.write("invoices", b_inv.join(inv_state.select("id"), "id", "left_anti"), epoch)
-        new_lin = st.write("lines", b_lin.join(lin_state.select("id"), "id", "left_anti"), epoch)
-
-        new_per = new_lin.groupBy("sale_id").agg(
-            F.count(F.lit(1)).alias("n_new"), total(F.sum("commission_amount")).alias("c_new"))
-        touched = new_per.select("sale_id").unionByName(new_inv.select(F.col("id").alias("sale_id")))
-        old_per = (lin_state.join(touched, "sale_id", "left_semi").groupBy("sale_id")
-                   .agg(F.count(F.lit(1)).alias("n_old"),
-                        total(F.sum("commission_amount")).alias("c_old")))
-        zero = F.lit(0)
-        fresh = (new_inv.filter(F.col("deleted_at").isNull())
-                 .join(old_per, F.col("id") == F.col("sale_id"), "left").drop("sale_id")
-                 .join(new_per, F.col("id") == F.col("sale_id"), "left")
-                 .filter(F.coalesce("n_old", zero) + F.coalesce("n_new", zero) > 0)
-                 .select(*_month(new_inv), F.col("subtotal").alias("d_sales"),
-                         (F.coalesce("c_old", zero) + F.coalesce("c_new", zero)).alias("d_base"),
-                         F.lit(1).cast("bigint").alias("d_n")))
-        first_lines = F.coalesce(F.col("n_old"), zero) == 0
-        known = (inv_state.filter(F.col("deleted_at").isNull())
-                 .join(new_per, F.col("id") == F.col("sale_id"), "inner").drop("sale_id")
-                 .join(old_per, F.col("id") == F.col("sale_id"), "left")
-                 .select(*_month(inv_state),
-                         F.when(first_lines, F.col("subtotal")).otherwise(zero).alias("d_sales"),
-                         F.col("c_new").alias("d_base"),
-                         F.when(first_lines, 1).otherwise(0).cast("bigint").alias("d_n")))
-        delta = fresh.unionByName(known).select(
-            "rep_id", "period_year", "period_month",
-            total(F.col("d_sales")).alias("sales_total"), total(F.col("d_base")).alias("base_total"),
-            F.col("d_n").alias("invoice_count"))
+    def __call__(self, deltas: DataFrame, epoch: int) -> None:
+        st = EpochTables(deltas.sparkSession, self.root)
+        change = deltas.select("rep_id", "period_year", "period_month",
+                               _cents_to_money("d_sales").alias("sales_total"),
+                               _cents_to_money("d_base").alias("base_total"),
+                               F.col("d_count").alias("invoice_count"))
         prev = st.latest("months", MONTHS, below=epoch)
-        parts = delta if prev is None else prev.unionByName(delta)
-        months = parts.groupBy("rep_id", "period_year", "period_month").agg(
-            total(F.sum("sales_total")).alias("sales_total"),
-            total(F.sum("base_total")).alias("base_total"),
-            F.sum("invoice_count").cast("bigint").alias("invoice_count"))
+        parts = change if prev is None else prev.unionByName(change)
+        months = (parts.groupBy("rep_id", "period_year", "period_month")
+                  .agg(total(F.sum("sales_total")).alias("sales_total"),
+                       total(F.sum("base_total")).alias("base_total"),
+                       F.sum("invoice_count").cast("bigint").alias("invoice_count"))
+                  .filter(F.col("invoice_count") > 0))
         months = st.write("months", months, epoch)
         statement = apply_bonus(match_tier(months, "sales_total", self.tiers))
         st.write("statement", statement.select(*STATEMENT_COLUMNS), epoch)
 
 
+def _cents(col: str):
+    return (F.col(col) * 100).cast("bigint")
+
+
 def run_commission_stream(spark: SparkSession, invoices_path: str, lines_path: str,
                           tiers: DataFrame, root: str, files_per_trigger: int | None = None):
     """Consume everything available in the feeds, then stop (restartable)."""
     inv = read_feed(spark, invoices_path, "invoices", files_per_trigger).select(
-        F.lit("invoice").alias("kind"), *INVOICE_STATE.fieldNames())
+        F.lit("invoice").alias("kind"), F.col("id").alias("sale_id"),
+        F.lit(None).cast("bigint").alias("line_id"), "rep_id",
+        F.year("sale_date").alias("period_year"), F.month("sale_date").alias("period_month"),
+        F.col("deleted_at").isNull().alias("live"), _cents("subtotal").alias("cents"))
     lines = read_feed(spark, lines_path, "invoice_lines", files_per_trigger).select(
-        F.lit("line").alias("kind"), *LINE_STATE.fieldNames())
-    feed = inv.unionByName(lines, allowMissingColumns=True)
-    query = (feed.writeStream.foreachBatch(CommissionUpdater(root, tiers))
+        F.lit("line").alias("kind"), "sale_id", F.col("id").alias("line_id"),
+        F.lit(None).cast("bigint").alias("rep_id"), F.lit(None).cast("int").alias("period_year"),
+        F.lit(None).cast("int").alias("period_month"), F.lit(None).cast("boolean").alias("live"),
+        _cents("commission_amount").alias("cents"))
+    deltas = inv.unionByName(lines).groupBy("sale_id").applyInPandasWithState(
+        invoice_contributions, DELTAS, STATE, "append", GroupStateTimeout.NoTimeout)
+    query = (deltas.writeStream.foreachBatch(MonthFolder(root, tiers))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_statement(spark: SparkSession, root: str) -> DataFrame:
-    st = EpochTables(spark, root)
-    schema = StructType([*MONTHS.fields])
-    latest = st.latest("statement", _statement_schema(schema))
+    latest = EpochTables(spark, root).latest("statement", STATEMENT)
     if latest is None:
-        return spark.createDataFrame([], _statement_schema(schema)).select(*STATEMENT_COLUMNS)
+        return spark.createDataFrame([], STATEMENT).select(*STATEMENT_COLUMNS)
     return latest.select(*STATEMENT_COLUMNS)
-
-
-def _statement_schema(months: StructType) -> StructType:
-    return StructType.fromJson({"type": "struct", "fields": [
-        *[f.jsonValue() for f in months.fields],
-        {"name": "tier_label", "type": "string", "nullable": True, "metadata": {}},
-        {"name": "bonus_pct", "type": "decimal(5,2)", "nullable": True, "metadata": {}},
-        {"name": "bonus_total", "type": "decimal(24,2)", "nullable": True, "metadata": {}},
-        {"name": "total_commission", "type": "decimal(24,2)", "nullable": True, "metadata": {}}]})
