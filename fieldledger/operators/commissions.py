@@ -1,8 +1,8 @@
 """Monthly commissions: line commissions plus a tier bonus on the month's sales.
 
 Two counting modes exist. ``documented`` counts each live invoice's subtotal
-once. ``as_coded`` reproduces the stored application's query, which includes
-archived invoices and sums the subtotal once per line.
+once. ``as_coded`` includes archived invoices and sums the subtotal once per
+line, for reconciling with ledgers that were computed that way.
 
 Lines are aggregated per invoice before the join, so the fact-to-fact join
 sees one row per invoice on each side and the month aggregation is a small

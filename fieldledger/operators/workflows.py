@@ -243,7 +243,7 @@ def sample_returns(products: DataFrame, picks: DataFrame) -> DataFrame:
 # -- expenses --------------------------------------------------------------------
 
 def expense_events(expenses: DataFrame, events: DataFrame) -> DataFrame:
-    """Reviewer events in order, each marked with whether it took effect.
+    """Review events (approve, reject, pay) in order, each marked with whether it took effect.
 
     approve and reject always apply. A pay applies only while the claim is
     approved: straight after an approve, or as the first event on a claim

@@ -28,7 +28,7 @@ def monthly_commission_statement(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def commission_statement_as_coded(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly commission the stored code's way: archived included, subtotal per line."""
+    """Monthly commission with archived invoices included and each subtotal counted per line."""
     t = Tables(spark, base_dir)
     return C.commission_statement(t.invoices, t.invoice_lines, t.commission_tiers, "as_coded")
 

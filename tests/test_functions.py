@@ -85,3 +85,28 @@ def test_upsert_protects_fields_from_non_admins(spark):
     got = {r["id"]: (r["name"], r["kyc_status"])
            for r in M.upsert_records(target, changes, "id", protected=("kyc_status",)).collect()}
     assert got == {1: ("Newest", "rejected"), 5: ("Fresh", None)}
+
+
+def test_report_defaults_and_blank_values(spark):
+    from fieldledger.functions.dates import default_report_start
+    assert default_report_start(dt.date(2026, 4, 30)) == dt.date(2026, 2, 1)
+    assert default_report_start(dt.date(2026, 1, 15)) == dt.date(2025, 11, 1)
+    assert one(spark, lambda c: coerce.blank_default(c, "pack"), "  ", "STRING") == "pack"
+    assert one(spark, lambda c: coerce.blank_default(c, "x", zero_is_blank=True), "0", "STRING") == "x"
+    assert one(spark, lambda c: coerce.blank_default(c, "x"), "0", "STRING") == "0"
+
+
+def test_pick_lists_and_checked_broadcast(spark):
+    from fieldledger.operators.scope import checked_broadcast, fits_broadcast
+    staff = spark.createDataFrame(
+        [(1, "Zed", "rep", "active", None), (2, "amy", "rep", "suspended", None),
+         (3, "Bo", "rep", "active", dt.datetime(2025, 1, 1)), (4, "Al", "admin", "active", None)],
+        "id LONG, name STRING, role STRING, status STRING, deleted_at TIMESTAMP_NTZ")
+    accounts = spark.createDataFrame([(7, "C", None)], "id LONG, name STRING, deleted_at TIMESTAMP_NTZ")
+    products = spark.createDataFrame([(9, "P", "inactive")], "id LONG, name STRING, status STRING")
+    lists = M.pick_lists(staff, accounts, products)
+    assert [r["id"] for r in lists["active_reps"].collect()] == [3, 1]
+    assert [r["id"] for r in lists["live_reps"].collect()] == [2, 1]
+    assert lists["active_products"].count() == 0
+    assert fits_broadcast(staff, 4) and not fits_broadcast(staff, 3)
+    assert checked_broadcast(staff, 3).count() == 4
