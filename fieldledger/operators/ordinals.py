@@ -51,3 +51,33 @@ def with_position(df: DataFrame, order: list[Column], buckets: list[tuple[Column
     out = (numbered.alias("n").join(offsets.alias("o"), cond, "inner")
            .select("n.*", (F.col("o.__off") + F.col("n.__r")).cast("bigint").alias(name)))
     return out.drop(*bcols, "__r")
+
+
+def with_previous(df: DataFrame, key: str, order: str, values: list[str],
+                  block: int = ID_BLOCK) -> DataFrame:
+    """Add ``prev_<v>`` (the value of the row before, within ``key`` in ``order``) and
+    ``is_first`` (no row before).
+
+    ``order`` is a unique integer column. Rows are split into blocks of ``order``;
+    the previous row is found within the block, and the first row of a block
+    takes the last row of the key's previous non-empty block, from a window over
+    the small table of block summaries. A key with a large share of all rows is
+    therefore spread over many window partitions instead of one.
+    """
+    b = F.floor(F.col(order) / F.lit(block)).alias("__blk")
+    tagged = df.withColumn("__blk", b)
+    within = Window.partitionBy(key, "__blk").orderBy(order)
+    for v in values:
+        tagged = tagged.withColumn(f"__in_{v}", F.lag(v).over(within))
+    tagged = tagged.withColumn("__pos", F.row_number().over(within))
+    last = tagged.groupBy(key, "__blk").agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), order).alias("__last"))
+    carried = last.select(key, "__blk", F.lag("__last").over(
+        Window.partitionBy(key).orderBy("__blk")).alias("__carry"))
+    out = tagged.join(carried, [key, "__blk"], "inner")
+    first_in_block = F.col("__pos") == 1
+    for v in values:
+        out = out.withColumn(f"prev_{v}", F.when(first_in_block, F.col(f"__carry.{v}"))
+                             .otherwise(F.col(f"__in_{v}")))
+    out = out.withColumn("is_first", first_in_block & F.col("__carry").isNull())
+    return out.drop("__blk", "__pos", "__carry", *[f"__in_{v}" for v in values])

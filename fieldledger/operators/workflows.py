@@ -15,11 +15,12 @@ The feed is at-least-once: a repeated ``seq`` is an exact copy and counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.money import payment_status, total
 from fieldledger.functions.text import is_blank, trim_ws
+from fieldledger.operators.ordinals import with_previous
 
 AUDIT_COLUMNS = ["seq", "actor_id", "action", "entity", "entity_id", "details", "ip", "created_at"]
 
@@ -252,11 +253,12 @@ def expense_events(expenses: DataFrame, events: DataFrame) -> DataFrame:
     ev = _targets(feed(events, "expense.approve", "expense.reject", "expense.pay"),
                   expenses, ["status"])
     ev = ev.filter(F.col("actor_role").isin("admin", "accountant"))
-    w = Window.partitionBy("entity_id").orderBy("seq")
-    prev = F.lag("action").over(w)
-    pay_ok = F.when(prev.isNull(), F.col("t_status") == "approved").otherwise(prev == "expense.approve")
-    return ev.withColumn("effective",
-                         F.when(F.col("action") == "expense.pay", pay_ok).otherwise(F.lit(True)))
+    ev = with_previous(ev, "entity_id", "seq", ["action"])
+    prev = F.col("prev_action")
+    pay_ok = F.when(F.col("is_first"), F.col("t_status") == "approved") \
+        .otherwise(prev == "expense.approve")
+    effective = F.when(F.col("action") == "expense.pay", pay_ok).otherwise(F.lit(True))
+    return ev.withColumn("effective", effective).drop("prev_action", "is_first")
 
 
 def expense_workflow(expenses: DataFrame, reviewed: DataFrame) -> DataFrame:
@@ -303,13 +305,13 @@ def feedback_events(tickets: DataFrame, events: DataFrame) -> DataFrame:
     ev = _targets(feed(events, "feedback.status"), tickets, ["rep_id", "status", "follow_up"])
     ev = ev.filter(F.col("status").isin(*FEEDBACK_STATUSES) & not_rep_or_owner(F.col("t_rep_id")))
     ev = ev.withColumn("new_follow_up", F.coalesce(trim_ws(F.col("note")), F.lit("")))
-    w = Window.partitionBy("entity_id").orderBy("seq")
-    first = F.row_number().over(w) == 1
-    prev_status = F.when(first, F.col("t_status")).otherwise(F.lag("status").over(w))
-    prev_follow = F.when(first, F.col("t_follow_up")).otherwise(F.lag("new_follow_up").over(w))
+    ev = with_previous(ev, "entity_id", "seq", ["status", "new_follow_up"])
+    first = F.col("is_first")
+    prev_status = F.when(first, F.col("t_status")).otherwise(F.col("prev_status"))
+    prev_follow = F.when(first, F.col("t_follow_up")).otherwise(F.col("prev_new_follow_up"))
     changed = ~(F.col("status").eqNullSafe(prev_status)
                 & F.col("new_follow_up").eqNullSafe(prev_follow))
-    return ev.withColumn("changed", changed)
+    return ev.withColumn("changed", changed).drop("prev_status", "prev_new_follow_up", "is_first")
 
 
 def feedback_workflow(tickets: DataFrame, applied: DataFrame) -> DataFrame:
@@ -385,9 +387,9 @@ def archive_restore(permitted: DataFrame) -> DataFrame:
     stored live; a row stored archived keeps its stored fields.
     """
     key = ["ent", "entity_id"]
-    last_restore = F.max(F.when(F.col("op") == "restore", F.col("seq"))).over(
-        Window.partitionBy(*key))
-    ev = permitted.withColumn("__lr", last_restore)
+    restores = permitted.groupBy(*key).agg(
+        F.max(F.when(F.col("op") == "restore", F.col("seq"))).alias("__lr"))
+    ev = permitted.join(restores, key, "inner")
     after = (F.col("op") == "archive") & (
         F.when(F.col("__lr").isNull(), F.col("t_deleted_at").isNull())
         .otherwise(F.col("seq") > F.col("__lr")))

@@ -280,3 +280,15 @@ def test_distinct_estimate_within_two_percent(spark):
     exact = {f"2025-0{m + 1}": len({i % 50_000 for i in range(300_000) if i % 3 == m}) for m in range(3)}
     for bucket, n in exact.items():
         assert abs(got[bucket] - n) <= 0.02 * n
+
+
+def test_previous_value_across_blocks(spark):
+    from fieldledger.operators.ordinals import with_previous
+    rows = [(k, s, f"v{s}") for k in (1, 2) for s in range(k, 60, 3)]
+    df = spark.createDataFrame(rows, "k LONG, s LONG, v STRING")
+    got = {(r["k"], r["s"]): (r["prev_v"], r["is_first"])
+           for r in with_previous(df, "k", "s", ["v"], block=7).collect()}
+    for k in (1, 2):
+        seqs = sorted(s for kk, s, _ in rows if kk == k)
+        for i, s in enumerate(seqs):
+            assert got[(k, s)] == ((f"v{seqs[i - 1]}", False) if i else (None, True))
