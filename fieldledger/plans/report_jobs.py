@@ -148,11 +148,14 @@ def active_clients_monthly_approx(spark: SparkSession, base_dir: str):
 def report_pack(spark: SparkSession, base_dir: str, start=PERIOD_START, end=PERIOD_END):
     """Write the printable period report's six datasets as one committed batch.
 
-    The live invoices of the period are persisted once and shared by the
-    four sales datasets instead of being scanned four times.
+    The live invoices of the period, reduced to the columns the four sales
+    datasets use, are persisted once and shared instead of being scanned four
+    times.
     """
     t = Tables(spark, base_dir)
-    sales = R.period_invoices(t.invoices, start, end).persist()
+    sales = R.period_invoices(t.invoices, start, end).select(
+        "id", "client_id", "rep_id", "sale_date", "subtotal", "total", "paid_amount",
+        "deleted_at").persist()
     try:
         datasets = {
             "sales_by_rep": R.sales_by_rep(sales, t.staff, start, end),
