@@ -220,3 +220,21 @@ fresh AS (
 SELECT * FROM upd UNION ALL SELECT * FROM fresh
 """
 REFERENCE_SQL["snapshot_commissions"] = SNAPSHOT_COMMISSIONS_SQL
+
+SET_COMMISSION_STATUS_SQL = """
+WITH ok AS (
+    SELECT ev.* FROM (SELECT DISTINCT ON (seq) * FROM change_events WHERE action IN ('commission.status')) ev
+    WHERE ev.actor_role = 'admin' AND ev.status IN ('pending', 'approved', 'paid')
+      AND ev.entity_id IN (SELECT id FROM commission_ledger)),
+f AS (
+    SELECT entity_id, arg_max(status, seq) AS st,
+           arg_max({'at': ts, 'by': actor_id}, seq) FILTER (WHERE status = 'approved') AS ap,
+           arg_max({'at': ts}, seq) FILTER (WHERE status = 'paid') AS pd
+    FROM ok GROUP BY 1)
+SELECT l.id, coalesce(f.st, l.status) AS status,
+       CASE WHEN f.ap IS NULL THEN l.approved_at ELSE f.ap.at END AS approved_at,
+       CASE WHEN f.ap IS NULL THEN l.approved_by ELSE f.ap.by END AS approved_by,
+       CASE WHEN f.pd IS NULL THEN l.paid_at ELSE f.pd.at END AS paid_at
+FROM commission_ledger l LEFT JOIN f ON f.entity_id = l.id
+"""
+REFERENCE_SQL["set_commission_status"] = SET_COMMISSION_STATUS_SQL
