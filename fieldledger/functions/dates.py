@@ -29,6 +29,12 @@ def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
     return start, nxt
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zoneless timestamp literal (a Python datetime literal would be read in the
+    session time zone)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_dates(col: Column, start=None, end=None) -> Column:
     """Inclusive date window on a date column; either end may be open."""
     cond = F.lit(True)
@@ -43,10 +49,10 @@ def in_days(ts_col: Column, start=None, end=None) -> Column:
     """A timestamp within whole days: from start 00:00 to before end + 1 day."""
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (ts_col >= F.lit(dt.datetime.combine(as_date(start), dt.time())))
+        cond = cond & (ts_col >= ntz(dt.datetime.combine(as_date(start), dt.time())))
     if end is not None:
         stop = dt.datetime.combine(as_date(end) + dt.timedelta(days=1), dt.time())
-        cond = cond & (ts_col < F.lit(stop))
+        cond = cond & (ts_col < ntz(stop))
     return cond
 
 

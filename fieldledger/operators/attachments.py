@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.functions.dates import ntz
 from fieldledger.functions.text import base_name, file_extension, is_blank, safe_file_name
 
 # Accepted file extensions (any case) and the largest accepted size, inclusive.
@@ -32,7 +33,7 @@ def accept_uploads(uploads: DataFrame, root: str = UPLOAD_ROOT) -> DataFrame:
     ext = file_extension(F.col("file_name"))
     reason = (F.when(~ext.isin(*ALLOWED_EXTENSIONS), F.lit("file type not allowed"))
               .when(F.col("size_bytes") > MAX_BYTES, F.lit("file larger than 5 MB")))
-    epoch = F.timestamp_diff("SECOND", F.lit(EPOCH), F.col("uploaded_at"))
+    epoch = F.timestamp_diff("SECOND", ntz(EPOCH), F.col("uploaded_at"))
     stored = F.concat_ws("/", F.lit(root), F.col("kind"), F.col("owner_id").cast("string"),
                          F.concat(epoch.cast("string"), F.lit("_"), safe_file_name(F.col("file_name"))))
     return uploads.select(

@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.functions.dates import month_bounds, parse_period
+from fieldledger.functions.dates import month_bounds, ntz, parse_period
 from fieldledger.functions.money import money_sum, zero_total, percent_of, total
 from fieldledger.functions.text import fold_key
 from fieldledger.operators.scope import live, max_id
@@ -228,7 +228,7 @@ def snapshot_commissions(ledger: DataFrame, board: DataFrame, period: str,
         *[F.when(F.col("b_rep").isNotNull(), F.col(f"b_{c}")).otherwise(F.col(c))
           .cast(PCT if c == "bonus_pct" else "DECIMAL(24,2)").alias(c) for c in amounts],
         "status",
-        F.when(F.col("b_rep").isNotNull(), F.lit(now)).otherwise(F.col("generated_at"))
+        F.when(F.col("b_rep").isNotNull(), ntz(now)).otherwise(F.col("generated_at"))
         .alias("generated_at"),
         "approved_at", "approved_by", "paid_at", "notes")
     existing = current.filter(is_period).select(F.col("rep_id").alias("e_rep"))
@@ -242,7 +242,7 @@ def snapshot_commissions(ledger: DataFrame, board: DataFrame, period: str,
         *[F.col(f"b_{c}").cast("DECIMAL(24,2)" if c != "bonus_pct" else PCT).alias(c)
           for c in amounts],
         F.lit("pending").alias("status"),
-        F.lit(now).alias("generated_at"),
+        ntz(now).alias("generated_at"),
         F.lit(None).cast("timestamp_ntz").alias("approved_at"),
         F.lit(None).cast("bigint").alias("approved_by"),
         F.lit(None).cast("timestamp_ntz").alias("paid_at"),

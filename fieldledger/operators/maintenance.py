@@ -118,7 +118,8 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str = "id",
     top = max_id(target, key)
     fresh = ranked.withColumn(key, (F.lit(top) + F.col("__n")).cast("bigint"))
     if stamp is not None:
-        fresh = fresh.withColumn("created_at", F.lit(stamp)).withColumn("updated_at", F.lit(stamp))
+        from fieldledger.functions.dates import ntz
+        fresh = fresh.withColumn("created_at", ntz(stamp)).withColumn("updated_at", ntz(stamp))
     fresh = fresh.drop("__n")
     return target.unionByName(fresh.select(*[c for c in target.columns if c in fresh.columns]),
                               allowMissingColumns=True)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fieldledger.functions.dates import ntz
 from fieldledger.streaming.state import read_feed
 
 LIMIT = 5
@@ -66,7 +67,7 @@ def attempts(events: DataFrame) -> DataFrame:
     return (events.filter((F.col("entity") == "session")
                           & F.col("action").isin("login.failure", "login.success"))
             .select(F.col("entity_id").alias("session_id"), "seq",
-                    F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("ts")).alias("ts_us"),
+                    F.timestamp_diff("MICROSECOND", ntz(EPOCH), F.col("ts")).alias("ts_us"),
                     (F.col("action") == "login.success").alias("success")))
 
 
@@ -83,7 +84,7 @@ def run_lockout_stream(spark: SparkSession, events_path: str, root: str,
 
 def current_locks(spark: SparkSession, root: str) -> DataFrame:
     locks = spark.read.schema(OUTPUT).parquet(f"{root}/locks")
-    epoch = F.lit(EPOCH)
+    epoch = ntz(EPOCH)
     return locks.select(
         "session_id",
         F.timestamp_add("MICROSECOND", F.col("locked_at_us"), epoch).alias("locked_at"),
