@@ -95,3 +95,36 @@ def test_stock_stream_over_batches(spark):
     events = split_feed(base, "change_events", 1, "seq")
     stock.run_stock_stream(spark, lines, inv, events, t.products, root)
     assert rows(stock.current_stock(spark, root, t.products)) == rows(final_stock(spark, base))
+
+
+def test_stock_stream_surfaces_moves_older_than_applied_state(spark):
+    import shutil
+
+    from fieldledger.streaming.state import EpochTables
+    from fieldledger.streaming.stock import MOVES
+
+    base = oracle_dirs()[0]
+    t = Tables(spark, base)
+    root = tempfile.mkdtemp(prefix="stream-")
+    events = split_feed(base, "change_events", 1, "seq")
+    inv, lines = tempfile.mkdtemp(prefix="feed-inv-"), tempfile.mkdtemp(prefix="feed-lines-")
+    stock.run_stock_stream(spark, lines, inv, events, t.products, root)
+    # The sales arrive only after every stock event has been applied.
+    shutil.copy(os.path.join(base, "invoices.parquet"), os.path.join(inv, "part-000.parquet"))
+    shutil.copy(os.path.join(base, "invoice_lines.parquet"), os.path.join(lines, "part-000.parquet"))
+    stock.run_stock_stream(spark, lines, inv, events, t.products, root)
+
+    products = {p["id"] for p in S.load(base, "products")}
+    last = {}
+    for e in S.feed(base, "product.restock", "product.stock_edit"):
+        valid = e["qty"] is not None and (e["action"] == "product.stock_edit" or e["qty"] > 0)
+        if e["entity_id"] in products and valid:
+            key = (e["ts"], 1, e["seq"])
+            last[e["entity_id"]] = max(last.get(e["entity_id"], key), key)
+    created = {i["id"]: i["created_at"] for i in S.load(base, "invoices")}
+    want = {ln["id"] for ln in S.load(base, "invoice_lines")
+            if ln["sale_id"] in created and ln["product_id"] in last
+            and (created[ln["sale_id"]], 0, ln["id"]) <= last[ln["product_id"]]}
+    late = EpochTables(spark, root).all("late", MOVES).collect()
+    assert {r["ref_id"] for r in late} == want and all(r["source"] == "sale" for r in late)
+    assert want
