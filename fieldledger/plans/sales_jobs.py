@@ -14,6 +14,13 @@ from fieldledger.sources.catalog import Tables
 from fieldledger.sources.workspace import commit, read_progress, state_dir, write_progress
 
 POST_AS_OF = dt.date(2025, 12, 31)
+# Part of the progress key: a change to how orders post starts a new history.
+POST_STATE_VERSION = "2"
+
+
+def post_state_folder(spark: SparkSession, base_dir: str, as_of: dt.date = POST_AS_OF) -> str:
+    """The folder holding the progress note and batches of post_sales for these inputs."""
+    return state_dir(spark, "post_sales", f"{POST_STATE_VERSION}:{base_dir.rstrip('/')}:{as_of}")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -44,7 +51,7 @@ def post_sales(spark: SparkSession, base_dir: str, as_of: dt.date = POST_AS_OF)
 
 def _post(spark: SparkSession, t: Tables, prefix: str, lines: DataFrame, posted: DataFrame,
           as_of: dt.date) -> DataFrame:
-    folder = state_dir(spark, "post_sales", f"1:{t.base_dir}:{as_of}")
+    folder = post_state_folder(spark, t.base_dir, as_of)
     batches = (read_progress(spark, folder) or {}).get("batches", [])
 
     def earlier(name: str) -> list[DataFrame]:

@@ -19,7 +19,7 @@ from fieldledger.sources.sinks import write_batch_table
 from fieldledger.sources.workspace import read_progress, state_dir, write_progress
 
 # Part of every progress key: a change to how events apply starts a new history.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def _progress(spark: SparkSession, job: str, base_dir: str):

@@ -9,8 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from fieldledger.plans.sales_jobs import post_sales
-from fieldledger.sources.workspace import state_dir
+from fieldledger.plans.sales_jobs import post_sales, post_state_folder
 from tests.conftest import oracle_dirs
 from tests.oracle import norm
 from tests.sequential import load
@@ -91,7 +90,7 @@ def test_post_sales_writes_numbered_invoices_once(spark):
     accepted = first.filter("accepted").count()
     again = post_sales(spark, base)
     assert again.count() == first.count()
-    folder = state_dir(spark, "post_sales", f"1:{base}:{AS_OF}")
+    folder = post_state_folder(spark, base, AS_OF)
     batches = glob.glob(f"{folder}/batch-*/invoices")
     written = sum(pq.read_table(b).num_rows for b in batches)
     assert written == accepted
