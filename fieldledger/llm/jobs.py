@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm import exact_dedup, language_id, mixture, near_dedup, neighbours, packing, quality, toxicity, url_rules
+from fieldledger.llm import (exact_dedup, language_id, main_text, mixture, near_dedup, neighbours,
+                             packing, quality, toxicity, url_rules)
 from fieldledger.llm.common import fold, table
 
 
@@ -29,7 +30,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    return packing.packed_documents(table(spark, folder, "documents"), vocabulary(), 1024).drop("copy")
+    return packing.packed_documents(table(spark, folder, "documents"), vocabulary(), 1024)
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,3 +74,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     seen = docs.where("not held_out")
     model = quality.train(seen, _labelled(spark, folder, seen, "quality"))
     return quality.score(docs, model).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract(table(spark, folder, "pages"))

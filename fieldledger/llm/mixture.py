@@ -91,5 +91,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, tilts: tuple[floa
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: a document's row once for each time it is taken, in training order."""
-    taken = mix(docs).select("doc_id", F.explode("positions").alias("_position"))
-    return docs.join(taken, "doc_id").orderBy("_position", "doc_id").select(*(docs[c] for c in docs.columns))
+    taken = mix(docs).select(F.col("doc_id").alias("id"), F.explode("positions").alias("position"))
+    joined = docs.join(taken, docs["doc_id"] == taken["id"])
+    return joined.orderBy(taken["position"], taken["id"]).select(*(docs[c] for c in docs.columns))

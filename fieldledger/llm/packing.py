@@ -22,7 +22,7 @@ from fieldledger.llm.tokens import byte_bpe_encoder
 
 END_OF_TEXT = 2
 ROWS_PER_BUCKET = 200_000
-PIECE_COLUMNS = "doc_id long, copy int, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END_OF_TEXT,
@@ -30,31 +30,28 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END_OF_
     """The pieces of each document's ids, each at most ``size`` long.
 
     A document's ids end with ``end``. Only longer documents are cut; their first piece
-    takes the remainder. ``copy`` tells documents apart that share a doc_id. With
-    ``with_ids`` the ids themselves are returned too.
+    takes the remainder. With ``with_ids`` the ids themselves are returned too.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe_encoder(vocabulary)
         for batch in batches:
             rows, ids = [], []
-            for doc_id, copy, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "copy", "text")),
-                                          strict=True):
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 own = np.array([*encode(text), end], dtype="<u4")
                 edges = [0, *range(len(own) % size or size, len(own) + 1, size)] if len(own) > size else [0, len(own)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-                    rows.append((doc_id, copy, piece, a, b - a, zlib.crc32(own[a:b].tobytes())))
+                    rows.append((doc_id, piece, a, b - a, zlib.crc32(own[a:b].tobytes())))
                     if with_ids:
                         ids.append(own[a:b].astype(np.int32))
-            names = ["doc_id", "copy", "piece", "start", "length", "ids_crc32"]
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = list(zip(*rows, strict=True)) or [[]] * 6
+            names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
             out = {n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)}
             if with_ids:
                 out["ids"] = pa.array(ids, pa.list_(pa.int32()))
             yield pa.RecordBatch.from_pydict(out)
 
-    copy = F.col("copy") if "copy" in docs.columns else F.lit(0).cast("int").alias("copy")
-    return docs.select("doc_id", copy, F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         cut, PIECE_COLUMNS + (", ids array<int>" if with_ids else ""))
 
 
@@ -103,12 +100,11 @@ def plan(counts: dict[int, int], size: int) -> tuple[list[tuple[int, int, int, i
 def pack(pieces: DataFrame, size: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset``.
 
-    ``pieces`` needs doc_id, copy, piece and length (1 to ``size``) and must be a stored
+    ``pieces`` needs doc_id, piece and length (1 to ``size``) and must be a stored
     table, as it is read several times. Sequences are gapless from offset 0.
     """
     total = pieces.count()
-    place = F.struct("doc_id", "copy", "piece")
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64(place), F.lit(total // rows_per_bucket + 1)).cast("int"))
+        bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(total // rows_per_bucket + 1)).cast("int"))
     counts = bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n"))
     before = counts.select("length", "bucket", F.coalesce(F.sum("n").over(
         Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
@@ -116,7 +112,7 @@ def pack(pieces: DataFrame, size: int, rows_per_bucket: int = ROWS_PER_BUCKET) -
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(sorted(plan(histogram, size)[0]), dtype=np.int64).reshape(-1, 5)
     ranked = bucketed.withColumn("own", F.row_number().over(
-        Window.partitionBy("length", "bucket").orderBy("doc_id", "copy", "piece")) - 1)
+        Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")) - 1)
     ranked = (ranked.join(before, ["length", "bucket"])
               .withColumn("rank", F.col("before") + F.col("own")).drop("bucket", "own", "before"))
     schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
@@ -140,8 +136,7 @@ def packed_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end: in
     """Pack all documents into as few sequences of ``size`` tokens as best fit finds.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. A null or empty text is
-    the single token ``end``. Repeated rows are packed once for each row if ``docs`` has a
-    column ``copy`` that numbers them. Returns one row per piece: doc_id, copy, piece,
-    start, length, ids_crc32, sequence_id, offset. An empty table gives an empty result.
+    the single token ``end``. A repeated row is packed each time. Returns one row per piece:
+    doc_id, piece, start, length, ids_crc32, sequence_id, offset. An empty table gives an empty result.
     """
     return pack(saved(token_pieces(docs, vocabulary, size, end), "pieces"), size)

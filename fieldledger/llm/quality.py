@@ -102,11 +102,11 @@ def train(unlabelled: DataFrame, labelled: DataFrame, texts: int = TEXTS) -> Qua
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
-    """All columns but ``text``, and ``score``: the probability that a text is good.
+    """All columns but ``text``, with ``score`` added or replaced: the probability that a text is good.
 
     A null text scores as an empty one. Without a model every score is 0.5.
     """
-    rows = docs.select(*(c for c in docs.columns if c != "text"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(*(c for c in docs.columns if c not in ("text", "score")), F.coalesce("text", F.lit("")).alias("text"))
     if model is None:
         return rows.drop("text").withColumn("score", F.lit(0.5))
 

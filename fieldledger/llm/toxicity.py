@@ -148,11 +148,11 @@ def train(texts: DataFrame, labelled: DataFrame, toxic_texts: int = TOXIC_TEXTS,
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns but ``text``, and ``score``: the probability that a text is toxic.
+    """All columns but ``text``, with ``score`` added or replaced: the probability that a text is toxic.
 
     A null or empty text scores as one without listed words.
     """
-    rows = docs.select(*(c for c in docs.columns if c != "text"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(*(c for c in docs.columns if c not in ("text", "score")), F.coalesce("text", F.lit("")).alias("text"))
     schema = rows.drop("text").schema.add("score", "double")
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
