@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
 BLOCK = 512
-SLACK = 0.15
+SLACK = 0.06
 SLICE = 1 << 19
 TEXTS = 2048
 
