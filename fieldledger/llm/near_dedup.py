@@ -115,19 +115,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _remaining(buckets: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+def _remaining(buckets: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float, bands: int) -> DataFrame:
     """Promising pairs of different groups within buckets, found block against block.
 
-    For a text and another group only the pair with the closest signatures is returned.
+    A pair that shares several buckets leaves only the first. For a text and another group
+    only the pair with the closest signatures in a bucket is returned.
     """
     grouped = buckets.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+        "key", "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.count("*").alias("n")).where("low < high")
     rows = (grouped.join(mixed.select("key", "n"), "key").join(signed.select("doc_id", "sketch"), "doc_id")
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).cast("int")))
-    blocks = rows.groupBy("key", "block").agg(F.collect_list(F.struct("doc_id", "root", "sketch")).alias("own"))
-    left = blocks.select("key", F.col("block").alias("i"), F.col("own").alias("left"))
+    blocks = rows.groupBy("key", "band", "block").agg(F.collect_list(F.struct("doc_id", "root", "sketch")).alias("own"))
+    left = blocks.select("key", "band", F.col("block").alias("i"), F.col("own").alias("left"))
     right = blocks.select("key", F.col("block").alias("j"), F.col("own").alias("right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,19 +138,21 @@ def _remaining(buckets: DataFrame, signed: DataFrame, roots: DataFrame, similari
 
         for batch in batches:
             a, b = [], []
-            for k in range(batch.num_rows):
+            for k, band in enumerate(batch.column("band").to_pylist()):
                 x, x_root, x_sketch = side(batch.column("left")[k].values)
                 y, y_root, y_sketch = side(batch.column("right")[k].values)
                 for i in range(len(x)):
-                    near = (y_sketch == x_sketch[i]).mean(axis=1)
+                    same = y_sketch == x_sketch[i]
+                    near = same.mean(axis=1)
                     fit = np.flatnonzero((near >= similarity - SLACK) & (y_root != x_root[i]))
+                    fit = fit[same[fit].reshape(len(fit), bands, x_sketch.shape[1] // bands).all(axis=2).argmax(axis=1) == band]
                     fit = fit[np.argsort(-near[fit], kind="stable")]
                     fit = fit[np.unique(y_root[fit], return_index=True)[1]]
                     a += [x[i]] * len(fit)
                     b += y[fit].tolist()
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    found = left.join(right, "key").where("i <= j").select("left", "right").mapInArrow(compare, "a long, b long")
+    found = left.join(right, "key").where("i <= j").select("band", "left", "right").mapInArrow(compare, "a long, b long")
     return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -168,7 +171,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
     copies = saved(signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of")), "texts")
     texts = signed.where("sketch is not null").join(copies, F.col("doc_id") == F.col("copy_of"), "left_semi")
     banded = texts.select("doc_id", F.posexplode("bands").alias("band", "value")).select(
-        "doc_id", F.xxhash64("band", "value").alias("key"))
+        "doc_id", "band", F.xxhash64("band", "value").alias("key"))
     # One leader for each bucket; it is the same in most buckets of a group, so few pairs arise.
     order = F.struct(F.xxhash64("doc_id").alias("h"), "doc_id")
     leaders = banded.groupBy("key").agg(F.min(order)["doc_id"].alias("leader"), F.count("*").alias("n")).where("n > 1")
@@ -178,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
         F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
     links = saved(_verified(pairs, sets, similarity), "verified")
     roots = connected_components(links)
-    more = saved(_verified(_remaining(buckets, texts, roots, similarity), sets, similarity), "verified")
+    more = saved(_verified(_remaining(buckets, texts, roots, similarity, bands), sets, similarity), "verified")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
     grouped = (signed.select("doc_id", "digest").join(copies, "digest")

@@ -112,7 +112,9 @@ def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, id
              k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query id, id, inner product) of each query's k best; equal products go to smaller ids."""
     near = queries @ vectors.T
-    cut = np.partition(near, -k, axis=1)[:, -k] - 1e-9 * np.abs(near).max(axis=1) if k < len(ids) else np.full(len(near), -np.inf)
+    cut = np.full(len(near), -np.inf)
+    if k < len(ids):
+        cut = np.partition(near, -k, axis=1)[:, -k] - 1e-9 * np.abs(near).max(axis=1)
     row, column = np.nonzero(near >= cut[:, None])
     exact = np.empty(len(row))
     for at in range(0, len(row), 1 << 16):  # summed alike for equal vectors, unlike a matrix product
@@ -141,7 +143,9 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, parts: int = PARTS, s
     total = usable.count()
     chosen = [r["embedding"] for r in usable.where(unit_hash(F.col("vec_id")) < sample / max(total, 1))
               .select("embedding").collect()] or [r["embedding"] for r in usable.select("embedding").take(1)]
-    width = max(map(len, chosen), default=0)
+    if not chosen:
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width = max(map(len, chosen))
     vectors = np.array([v for v in chosen if len(v) == width]).reshape(-1, width)
     if len(vectors) > 10 * parts:
         router = learn_router(vectors, parts, k, recall)
