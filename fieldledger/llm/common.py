@@ -47,7 +47,7 @@ def sample_per_class(rows: DataFrame, key: str, label: str, size: int) -> DataFr
     share = F.lit(0.0)
     for value, n in counts.items():
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, size / n))).otherwise(share)
-    return rows.withColumn("weight", 1 / share).where(unit_hash(F.col(key)) < share)
+    return rows.withColumn("weight", F.try_divide(F.lit(1.0), share)).where(unit_hash(F.col(key)) < share)
 
 
 def byte_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
