@@ -16,24 +16,25 @@ NUMERIC_PREFIX = r"^[ \t\n\r\x0b\x0c]*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-
 
 
 def numeric_prefix(s: Column) -> Column:
-    """The prefix as an exact decimal, 0 when there is none."""
+    """The prefix as an exact decimal, 0 when there is none, null above 22 digits."""
     raw = F.regexp_extract(F.coalesce(s, F.lit("")), NUMERIC_PREFIX, 1)
-    return F.coalesce(_try_decimal(raw), F.lit(0).cast("DECIMAL(38,16)"))
-
-
-def _try_decimal(raw: Column) -> Column:
-    return F.when(raw == "", F.lit(None)).otherwise(raw.try_cast("DECIMAL(38,16)"))
+    return F.when(raw == "", F.lit(0).cast("DECIMAL(38,16)")).otherwise(raw.try_cast("DECIMAL(38,16)"))
 
 
 def typed_money(s: Column) -> Column:
-    """A typed amount rounded to cents."""
-    return F.round(numeric_prefix(s), 2).cast("DECIMAL(14,2)")
+    """A typed amount rounded to cents; null if a stored amount can't hold it."""
+    return F.round(numeric_prefix(s), 2).try_cast("DECIMAL(14,2)")
 
 
 def typed_int(s: Column) -> Column:
-    """A typed count: the integer part of its numeric prefix."""
-    return F.when(F.abs(numeric_prefix(s)) < F.lit(2 ** 31), numeric_prefix(s).cast("BIGINT")) \
-        .otherwise(F.lit(0).cast("BIGINT"))
+    """A typed count: the integer part of its numeric prefix; null from ten billion on."""
+    n = numeric_prefix(s)
+    return F.when(F.abs(n) < F.lit(10 ** 10), n.cast("BIGINT"))
+
+
+def typed_percent(s: Column) -> Column:
+    """A typed percentage to six decimals; null if it has more than three digits before them."""
+    return F.round(numeric_prefix(s), 6).try_cast("DECIMAL(9,6)")
 
 
 def typed_date(s: Column) -> Column:

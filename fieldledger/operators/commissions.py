@@ -24,8 +24,6 @@ from fieldledger.operators.scope import live, max_id
 
 NO_TIER = "No tier"
 PCT = "DECIMAL(5,2)"
-# Largest tier table written into a plan as a literal.
-MAX_TIERS = 1_000
 
 STATEMENT_COLUMNS = ["rep_id", "period_year", "period_month", "sales_total", "base_total",
                      "invoice_count", "tier_label", "bonus_pct", "bonus_total", "total_commission"]
@@ -51,6 +49,8 @@ def rep_month_sales(invoices: DataFrame, lines: DataFrame, mode: str = "document
     if stop is not None:
         inv = inv.filter(F.col("sale_date") < F.lit(stop))
     inv = inv.select("id", "rep_id", "sale_date", "subtotal")
+    if start is not None or stop is not None:  # sum only the lines of these invoices
+        lines = lines.join(inv.select(F.col("id").alias("sale_id")), "sale_id", "left_semi")
     joined = inv.join(per_invoice_lines(lines), F.col("id") == F.col("sale_id"), "inner")
     sales = F.col("subtotal") * F.col("line_count") if mode == "as_coded" else F.col("subtotal")
     return (joined.groupBy("rep_id",
@@ -66,47 +66,31 @@ def match_tier(df: DataFrame, amount: str, tiers: DataFrame) -> DataFrame:
 
     A tier matches when min_amount ≤ amount ≤ max_amount (null max is uncapped);
     of several the largest min_amount, then the larger id, wins; none gives 0%
-    and 'No tier'. The tier table is configuration: after checking that it has
-    at most MAX_TIERS rows it is read once and written into the plan as a
-    literal array, so each row picks its tier with an array filter, with no
-    join and no shuffle. A larger table is matched with a range join instead.
+    and 'No tier'. The tier table is configuration that does not grow with the data,
+    so it is written into the plan as a literal array: each row picks its tier with
+    an array filter, with no join and no shuffle.
     """
-    bands = tiers.select("min_amount", "id", "max_amount", "label", "bonus_pct") \
-        .limit(MAX_TIERS + 1).collect()
-    if len(bands) <= MAX_TIERS:
+    bands = tiers.select("min_amount", "id", "max_amount", "label", "bonus_pct").collect()
+    amt = F.col(amount)
+    if bands:
         literal = F.array(*[F.struct(
             F.lit(b["min_amount"]).cast("DECIMAL(14,2)").alias("min_amount"),
             F.lit(b["id"]).cast("bigint").alias("id"),
             F.lit(b["max_amount"]).cast("DECIMAL(14,2)").alias("max_amount"),
             F.lit(b["label"]).cast("string").alias("label"),
             F.lit(b["bonus_pct"]).cast(PCT).alias("bonus_pct")) for b in bands])
-        amt = F.col(amount)
-        if bands:
-            fit = F.filter(literal, lambda t: (t["min_amount"] <= amt) &
-                           (t["max_amount"].isNull() | (amt <= t["max_amount"])))
-            best = F.array_max(fit)
-        else:
-            best = F.lit(None).cast("struct<min_amount: decimal(14,2), id: bigint, "
-                                    "max_amount: decimal(14,2), label: string, bonus_pct: decimal(5,2)>")
-        out = df.withColumn("__best", best)
+        best = F.array_max(F.filter(literal, lambda t: (t["min_amount"] <= amt) &
+                                    (t["max_amount"].isNull() | (amt <= t["max_amount"]))))
     else:
-        out = _match_tier_join(df, amount, tiers)
-    return (out.withColumn("tier_label", F.coalesce(F.col("__best.label"), F.lit(NO_TIER)))
+        best = F.lit(None).cast("struct<min_amount: decimal(14,2), id: bigint, "
+                                "max_amount: decimal(14,2), label: string, bonus_pct: decimal(5,2)>")
+    return (df.withColumn("__best", best)
+            .withColumn("tier_label", F.coalesce(F.col("__best.label"), F.lit(NO_TIER)))
             .withColumn("bonus_pct", F.coalesce(F.col("__best.bonus_pct"),
                                                 F.lit(Decimal("0.00"))).cast(PCT))
             .drop("__best"))
 
 
-def _match_tier_join(df: DataFrame, amount: str, tiers: DataFrame) -> DataFrame:
-    t = tiers.select(F.struct("min_amount", "id", "max_amount", "label", "bonus_pct").alias("__t"))
-    amt = F.col(amount)
-    cond = (F.col("__t.min_amount") <= amt) & (
-        F.col("__t.max_amount").isNull() | (amt <= F.col("__t.max_amount")))
-    keys = df.columns
-    joined = df.join(t, cond, "left")
-    return joined.groupBy(*keys).agg(F.max("__t").alias("__best"))
-
-
 def apply_bonus(df: DataFrame) -> DataFrame:
     """bonus_total = r2(sales_total × bonus_pct/100) on the whole amount; plus base."""
     return (df.withColumn("bonus_total", percent_of(F.col("sales_total"), F.col("bonus_pct")))
@@ -172,7 +156,7 @@ def commission_leaderboard(board: DataFrame, by: str = "rep_name",
     The board has one row per rep, so a single ordered window over it is small.
     """
     by = by if by in LEADERBOARD_COLUMNS else "rep_name"
-    key: Column = fold_key(F.col("rep_name")) if by == "rep_name" else F.col(by)
+    key: Column = F.lower("rep_name") if by == "rep_name" else F.col(by)
     key = key.desc() if str(direction).lower() == "desc" else key.asc()
     order = [key, fold_key(F.col("rep_name")).asc(), F.col("rep_id").asc()]
     return board.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -90,10 +90,8 @@ def deplete_stock(products: DataFrame, lines: DataFrame, invoices: DataFrame) ->
 SALE, RESTOCK, EDIT = "sale", "restock", "stock_edit"
 
 
-def stock_moves(products: DataFrame, lines: DataFrame, invoices: DataFrame,
-                events: DataFrame) -> DataFrame:
-    """Every stock move of a known product: (product_id, source, ref_id, at, kind_order, qty)."""
-    known = products.select(F.col("id").alias("product_id"))
+def stock_moves(lines: DataFrame, invoices: DataFrame, events: DataFrame) -> DataFrame:
+    """Every stock move, also of unknown products: (product_id, source, ref_id, at, kind_order, qty)."""
     sales = (lines.join(invoices.select(F.col("id").alias("sale_id"), F.col("created_at").alias("at")),
                         "sale_id", "inner")
              .select("product_id", F.lit(SALE).alias("source"), F.col("id").alias("ref_id"), "at",
@@ -107,7 +105,7 @@ def stock_moves(products: DataFrame, lines: DataFrame, invoices: DataFrame,
             F.col("entity_id").alias("product_id"), F.lit(source).alias("source"),
             F.col("seq").alias("ref_id"), F.col("ts").alias("at"), F.lit(1).alias("kind_order"),
             F.col("qty").cast("bigint").alias("qty")))
-    return moves.join(known, "product_id", "left_semi")
+    return moves
 
 
 def _compose(rows: DataFrame, part: list[str], order: list[Column]) -> DataFrame:

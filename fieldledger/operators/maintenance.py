@@ -125,14 +125,12 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str = "id",
                               allowMissingColumns=True)
 
 
-def lookup_records(df: DataFrame, keys, key: str = "id", inline_limit: int = 1000) -> DataFrame:
-    """Rows of ``df`` for a set of keys: ``isin`` for a short list, a semi join for a frame."""
-    if isinstance(keys, DataFrame):
-        return df.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_semi")
-    keys = list(keys)
-    if len(keys) > inline_limit:
-        raise ValueError("pass a DataFrame of keys for long key lists")
-    return df.filter(F.col(key).isin(*keys))
+def lookup_records(df: DataFrame, keys, key: str = "id") -> DataFrame:
+    """Rows of ``df`` for a set of keys, given as a list or as a one-column frame."""
+    if not isinstance(keys, DataFrame):
+        kind = df.select(key).schema[key].dataType
+        keys = df.sparkSession.createDataFrame([(k,) for k in keys], f"{key} {kind.simpleString()}")
+    return df.join(keys.select(F.col(keys.columns[0]).alias(key)), key, "left_semi")
 
 
 def pick_lists(staff: DataFrame, accounts: DataFrame, products: DataFrame) -> dict[str, DataFrame]:

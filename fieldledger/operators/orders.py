@@ -16,7 +16,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.coerce import numeric_prefix, typed_date, typed_int, typed_money
+from fieldledger.functions.coerce import (numeric_prefix, typed_date, typed_int, typed_money,
+                                          typed_percent)
 from fieldledger.functions.money import (clamp, creation_status, fraction, percent_of, r2, total)
 from fieldledger.functions.text import is_blank
 from fieldledger.operators.invoicing import header_amounts, next_number_from
@@ -38,17 +39,21 @@ def parse_requests(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.coalesce(ln["product_id"], F.lit(0)).alias("product_id"),
         typed_int(ln["qty"]).alias("qty"),
         typed_money(ln["unit_price"]).alias("unit_price"),
-        clamp(numeric_prefix(ln["disc_pct"]), 0, 100).alias("disc")))
+        F.round(clamp(numeric_prefix(ln["disc_pct"]), 0, 100), 6).cast("DECIMAL(9,6)").alias("disc")))
     kept = F.filter(lines, lambda ln: (ln["product_id"] > 0) & (ln["qty"] > 0))
+    # A number too large to store rejects its order; nothing is cut to fit.
+    too_large = F.exists(lines, lambda ln: (ln["product_id"] > 0) & (
+        ln["qty"].isNull() | ln["unit_price"].isNull() | ln["disc"].isNull()))
+    tax_pct, discount, paid = (typed_percent(F.col("tax_pct")), typed_money(F.col("discount")),
+                               typed_money(F.col("paid_amount")))
     return req.select(
         "request_id", "submitted_at", "actor_id", "actor_role",
         F.coalesce(F.col("client_id"), F.lit(0)).alias("client_id"),
         F.coalesce(rep, F.lit(0)).alias("rep_id"),
         F.when(blank_date, F.lit(as_of)).otherwise(parsed_date).alias("sale_date"),
         (~blank_date & parsed_date.isNull()).alias("bad_date"),
-        numeric_prefix(F.col("tax_pct")).alias("tax_pct"),
-        typed_money(F.col("discount")).alias("discount"),
-        typed_money(F.col("paid_amount")).alias("paid_amount"),
+        tax_pct.alias("tax_pct"), discount.alias("discount"), paid.alias("paid_amount"),
+        (too_large | tax_pct.isNull() | discount.isNull() | paid.isNull()).alias("too_large"),
         F.col("payment_method"), F.col("notes"),
         kept.alias("lines"))
 
@@ -58,7 +63,7 @@ def priced_lines(parsed: DataFrame, products: DataFrame) -> DataFrame:
     prod = products.select(F.col("id").alias("p_id"), F.col("base_commission_pct"))
     lines = parsed.select("request_id", F.explode("lines").alias("ln")).select(
         "request_id", "ln.*")
-    line_total = r2(F.col("qty").cast("DECIMAL(20,0)") * F.col("unit_price")
+    line_total = r2(F.col("qty").cast("DECIMAL(10,0)") * F.col("unit_price")
                     * (F.lit(Decimal("1")) - fraction(F.col("disc"))))
     return (lines.join(prod, F.col("product_id") == F.col("p_id"), "left")
             .withColumn("line_total", line_total)
@@ -82,11 +87,16 @@ def post_orders(parsed: DataFrame, lines: DataFrame, accounts: DataFrame,
         F.when((F.col("rep_id") == 0) | F.col("s_id").isNull(), F.lit("unknown rep")),
         F.when(F.coalesce(F.col("line_count"), F.lit(0)) == 0, F.lit("no lines")),
         F.when(~F.coalesce(F.col("all_known"), F.lit(True)), F.lit("unknown product")),
-        F.when(F.col("bad_date"), F.lit("bad sale date"))), lambda x: x.isNotNull())
+        F.when(F.col("bad_date"), F.lit("bad sale date")),
+        F.when(F.col("too_large") | F.col("h_total").isNull(), F.lit("number out of range"))),
+        lambda x: x.isNotNull())
+    # Amounts of 14 digits keep the product with the tax rate exact until it is rounded.
+    sub = F.coalesce(F.col("l_sub"), F.lit(Decimal("0"))).try_cast("DECIMAL(14,2)")
+    tax, tot = header_amounts(sub, F.col("discount"), F.col("tax_pct"))
+    j = j.withColumn("h_total", tot.try_cast("DECIMAL(14,2)"))
     j = j.withColumn("reasons", reasons).withColumn("accepted", F.size("reasons") == 0)
     ok = F.col("accepted")
-    sub = F.coalesce(F.col("l_sub"), F.lit(Decimal("0")).cast("DECIMAL(24,2)"))
-    tax, tot = header_amounts(sub, F.col("discount"), F.col("tax_pct"))
+    sub, tax, tot = (total(c) for c in (sub, tax, tot))
     return j.select(
         "request_id", "accepted", "client_id", "rep_id", "sale_date",
         F.coalesce(F.col("line_count"), F.lit(0)).cast("int").alias("line_count"),
@@ -136,7 +146,7 @@ def new_lines(lines: DataFrame, headers: DataFrame, existing_lines: DataFrame) -
     top = max_id(existing_lines)
     return ranked.select(
         (F.lit(top) + F.col("ordinal")).alias("id"), "sale_id", "product_id",
-        F.col("qty").cast("int").alias("qty"), "unit_price",
+        F.col("qty").cast("bigint").alias("qty"), "unit_price",
         F.round(F.col("disc"), 2).cast("DECIMAL(5,2)").alias("disc_pct"),
         F.col("line_total").cast("DECIMAL(14,2)").alias("line_total"),
         F.col("base_commission_pct").alias("commission_pct"),
@@ -149,7 +159,7 @@ def reduced_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
     sold = lines.groupBy(F.col("product_id").alias("pid")).agg(F.sum("qty").alias("sold"))
     stock: Column = F.greatest(F.lit(0), F.col("stock_qty") - F.coalesce(F.col("sold"), F.lit(0)))
     return (products.join(sold, F.col("id") == F.col("pid"), "left")
-            .withColumn("stock_qty", stock.cast("int")).drop("pid", "sold"))
+            .withColumn("stock_qty", stock.cast("bigint")).drop("pid", "sold"))
 
 
 def order_audit(headers: DataFrame) -> DataFrame:

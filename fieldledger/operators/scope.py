@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table that may be shipped whole to every executor.
-BROADCAST_MAX_ROWS = 100_000
 
 
 def live(df: DataFrame) -> DataFrame:
@@ -40,34 +38,6 @@ def optional_filters(df: DataFrame, **equals) -> DataFrame:
     return df
 
 
-def known(df: DataFrame, column: str, target: DataFrame, key: str = "id") -> DataFrame:
-    """Rows whose ``column`` is a ``key`` of ``target`` (a semi join, no columns added)."""
-    ids = target.select(F.col(key).alias("__known_key")).distinct()
-    return df.join(ids, F.col(column) == F.col("__known_key"), "left_semi")
-
-
-def names(target: DataFrame, alias_prefix: str, cols: dict[str, str], key: str = "id") -> DataFrame:
-    """One lookup row per key of a dimension, the columns renamed for joining.
-
-    A dimension with a repeated key keeps one row per key (the smallest row),
-    so a lookup never multiplies the rows it is joined to.
-    """
-    picked = [F.col(src).alias(dst) for src, dst in cols.items()]
-    return (target.groupBy(F.col(key).alias(f"{alias_prefix}_key"))
-            .agg(F.min(F.struct(*picked)).alias("__pick"))
-            .select(f"{alias_prefix}_key", "__pick.*"))
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after the row count is proven small."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def scalar(df: DataFrame, expr: Column):
     """One aggregate value of ``df`` (one small action; Spark aggregates per partition)."""
     return df.agg(expr.alias("__v")).first()["__v"]

@@ -181,7 +181,7 @@ def deplete_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stock after every sale, restock and stock edit, per product in time order."""
     t = Tables(spark, base_dir)
-    moves = INV.stock_moves(t.products, t.invoice_lines, t.invoices, t.change_events)
+    moves = INV.stock_moves(t.invoice_lines, t.invoices, t.change_events)
     ledger = INV.stock_ledger(t.products, moves)
     written = write_batch_table(spark, "stock_ledger", ledger)
     return written.select("product_id", "source", "ref_id", "at", "stock_after")

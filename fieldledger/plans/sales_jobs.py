@@ -15,7 +15,7 @@ from fieldledger.sources.workspace import commit, read_progress, state_dir, writ
 
 POST_AS_OF = dt.date(2025, 12, 31)
 # Part of the progress key: a change to how orders post starts a new history.
-POST_STATE_VERSION = "2"
+POST_STATE_VERSION = "3"
 
 
 def post_state_folder(spark: SparkSession, base_dir: str, as_of: dt.date = POST_AS_OF) -> str:
@@ -58,13 +58,12 @@ def _post(spark: SparkSession, t: Tables, prefix: str, lines: DataFrame, posted:
         return [spark.read.parquet(f"{b}/{name}") for b in batches]
 
     fresh = posted
-    invoices, invoice_lines, products = t.invoices, t.invoice_lines, t.products
+    invoices, invoice_lines = t.invoices, t.invoice_lines
     if batches:
         done = _union(earlier("posted")).select("request_id")
         fresh = posted.join(done, "request_id", "left_anti")
         invoices = _union([invoices, *earlier("invoices")])
         invoice_lines = _union([invoice_lines, *earlier("invoice_lines")])
-        products = spark.read.parquet(f"{batches[-1]}/products")
 
     if not batches or fresh.limit(1).count() > 0:
         batch = f"{folder}/batch-{uuid.uuid4().hex}"
@@ -74,7 +73,9 @@ def _post(spark: SparkSession, t: Tables, prefix: str, lines: DataFrame, posted:
         new_lines = O.new_lines(lines, headers, invoice_lines)
         new_lines.write.parquet(f"{batch}/invoice_lines")
         new_lines = spark.read.parquet(f"{batch}/invoice_lines")
-        O.reduced_stock(products, new_lines).write.parquet(f"{batch}/products")
+        # Stock as it is today, less the units of every batch posted so far.
+        sold = _union([new_lines, *earlier("invoice_lines")])
+        O.reduced_stock(t.products, sold).write.parquet(f"{batch}/products")
         O.order_audit(headers).write.parquet(f"{batch}/audit")
         (fresh.filter(~F.col("accepted")).select("request_id", "reasons")
          .write.parquet(f"{batch}/quarantine"))

@@ -1,94 +1,38 @@
 """Batch workflow jobs: apply the change feed to the stored snapshots.
 
-Jobs whose effect adds up (payments, restocks) keep a progress note per input
-folder: the last ``seq`` applied and the table written by the last run. A rerun
-starts from that table and applies only later events, so nothing is applied
-twice and rerunning over the same feed returns the same result.
+Every run starts from the current tables and the whole feed, so rows added since the
+last run are always included and a rerun over the same inputs gives the same result.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.operators import workflows as W
 from fieldledger.sources.catalog import Tables
 from fieldledger.sources.sinks import write_batch_table
-from fieldledger.sources.workspace import read_progress, state_dir, write_progress
-
-# Part of every progress key: a change to how events apply starts a new history.
-STATE_VERSION = "2"
-
-
-def _progress(spark: SparkSession, job: str, base_dir: str):
-    folder = state_dir(spark, job, f"{STATE_VERSION}:{base_dir}")
-    return folder, read_progress(spark, folder)
-
-
-def _max_seq(events: DataFrame) -> int | None:
-    row = events.agg(F.max("seq").alias("m")).collect()[0]
-    return row["m"]
 
 
-def _save(spark: SparkSession, folder: str, df: DataFrame, last_seq) -> DataFrame:
-    table = f"{folder}/table-{uuid.uuid4().hex}"
-    df.write.parquet(table)
-    write_progress(spark, folder, {"table": table, "last_seq": last_seq})
-    return spark.read.schema(df.schema).parquet(table)
+def _last_seq(events: DataFrame) -> DataFrame:
+    """The last event a written table includes."""
+    return events.agg(F.max("seq").alias("last_seq"))
 
 
 def apply_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Add the feed's payments to invoices and re-derive their payment status."""
     t = Tables(spark, base_dir)
-    folder, progress = _progress(spark, "apply_payments", t.base_dir)
     feed = W.feed(t.change_events, "invoice.payment")
-    if progress:
-        base = spark.read.parquet(progress["table"])
-        last = progress["last_seq"]
-        if last is not None:
-            feed = feed.filter(F.col("seq") > F.lit(last))
-    else:
-        base = t.invoices.withColumn("payments_applied", F.lit(0).cast("bigint"))
-        last = None
-    payments = W.applied_payments(t.invoices, feed)
-    updated = W.apply_payments(base, payments, prior_applied="payments_applied")
-    new_rows = (base.drop("paid_amount", "payment_status", "payments_applied")
-                .join(updated.drop("total"), "id", "inner")
-                .select(*base.columns))
-    seen = _max_seq(feed)
-    out = _save(spark, folder, new_rows, seen if seen is not None else last)
-    return out.select("id", F.col("paid_amount").cast("DECIMAL(24,2)").alias("paid_amount"),
-                      "payment_status", "payments_applied")
+    paid = W.apply_payments(t.invoices, W.applied_payments(t.invoices, feed)).drop("total")
+    return write_batch_table(spark, "apply_payments", paid, extra={"applied": _last_seq(feed)})
 
 
 def restock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Add restocked quantities; latest batch and expiry replace the stored ones."""
     t = Tables(spark, base_dir)
-    folder, progress = _progress(spark, "restock", t.base_dir)
     feed = W.feed(t.change_events, "product.restock")
-    if progress:
-        base = spark.read.parquet(progress["table"])
-        last = progress["last_seq"]
-        if last is not None:
-            feed = feed.filter(F.col("seq") > F.lit(last))
-    else:
-        base = t.products.withColumn("restocks", F.lit(0).cast("bigint")) \
-            .withColumn("stock_qty", F.col("stock_qty").cast("bigint"))
-        last = None
-    counted = W.counted_restocks(t.products, feed)
-    applied = W.restock(base, counted)
-    new_rows = (base.drop("stock_qty", "batch_no", "expiry_date", "restocks")
-                .join(applied.withColumnRenamed("product_id", "id")
-                      .withColumnRenamed("restocks", "new_restocks"), "id", "inner")
-                .join(base.select("id", F.col("restocks").alias("old_restocks")), "id", "inner")
-                .withColumn("restocks", (F.col("old_restocks") + F.col("new_restocks")).cast("bigint"))
-                .select(*base.columns))
-    seen = _max_seq(feed)
-    out = _save(spark, folder, new_rows, seen if seen is not None else last)
-    return out.select(F.col("id").alias("product_id"), "stock_qty", "batch_no", "expiry_date",
-                      "restocks")
+    stocked = W.restock(t.products, W.counted_restocks(t.products, feed))
+    return write_batch_table(spark, "restock", stocked, extra={"applied": _last_seq(feed)})
 
 
 def sample_returns(spark: SparkSession, base_dir: str) -> DataFrame:

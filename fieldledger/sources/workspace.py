@@ -13,7 +13,6 @@ never overwritten.
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 import uuid
 
@@ -57,14 +56,6 @@ def state_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{workspace_root(spark)}/{job}/state-{safe}"
 
 
-def _is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -72,12 +63,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a progress note) on any Hadoop file system."""
-    if _is_local(path):
-        os.makedirs(os.path.dirname(_local(path)), exist_ok=True)
-        with open(_local(path), "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
+    """Write a small text file (a marker or a progress note) where Spark writes its data."""
     fs, jpath = _hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(text.encode("utf-8")))
@@ -85,12 +71,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    if _is_local(path):
-        try:
-            with open(_local(path), encoding="utf-8") as fh:
-                return fh.read()
-        except FileNotFoundError:
-            return None
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return None

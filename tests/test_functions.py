@@ -96,8 +96,7 @@ def test_report_defaults_and_blank_values(spark):
     assert one(spark, lambda c: coerce.blank_default(c, "x"), "0", "STRING") == "0"
 
 
-def test_pick_lists_and_checked_broadcast(spark):
-    from fieldledger.operators.scope import checked_broadcast, fits_broadcast
+def test_pick_lists(spark):
     staff = spark.createDataFrame(
         [(1, "Zed", "rep", "active", None), (2, "amy", "rep", "suspended", None),
          (3, "Bo", "rep", "active", dt.datetime(2025, 1, 1)), (4, "Al", "admin", "active", None)],
@@ -108,5 +107,3 @@ def test_pick_lists_and_checked_broadcast(spark):
     assert [r["id"] for r in lists["active_reps"].collect()] == [3, 1]
     assert [r["id"] for r in lists["live_reps"].collect()] == [2, 1]
     assert lists["active_products"].count() == 0
-    assert fits_broadcast(staff, 4) and not fits_broadcast(staff, 3)
-    assert checked_broadcast(staff, 3).count() == 4

@@ -98,3 +98,22 @@ def test_post_sales_writes_numbered_invoices_once(spark):
     assert all(n.startswith("INV-2025-") for n in numbers)
     digits = sorted(int(n.rsplit("-", 1)[1]) for n in numbers)
     assert digits == list(range(digits[0], digits[0] + len(digits)))
+
+
+def test_large_and_precise_typed_numbers(spark):
+    """Made-up orders: what can't be stored rejects its own order only, and tax is rounded once."""
+    from fieldledger.operators import orders as O
+
+    line = "array(struct(1L as product_id, '{}' as qty, '{}' as unit_price, '0' as disc_pct))"
+    orders = [("1", "3000000000", "0.01", "0", "0"), ("2", "1", "10000000000000", "0", "0"),
+              ("3", "1", "33.33", "0.015", "0"), ("4", "1", "5", "0", "1" + "0" * 30)]
+    raw = spark.sql(" union all ".join(
+        f"select {i}L request_id, timestamp_ntz'2025-01-01' submitted_at, 1L actor_id, 'admin' actor_role, 1L client_id, "
+        f"1L rep_id, '2025-01-01' sale_date, '{tax}' tax_pct, '0' discount, '{paid}' paid_amount, 'x' payment_method, "
+        f"'' notes, {line.format(qty, price)} lines" for i, qty, price, tax, paid in orders))
+    one = spark.sql("select 1L id, cast(5 as decimal(5,2)) base_commission_pct")
+    parsed = O.parse_requests(raw, None)
+    got = {r.request_id: r for r in O.post_orders(parsed, O.priced_lines(parsed, one), one, one).collect()}
+    assert [got[i].accepted for i in (1, 2, 3, 4)] == [True, False, True, False]
+    assert got[1].subtotal == 30_000_000 and got[2].reasons == got[4].reasons == ["number out of range"]
+    assert got[3].tax_amount == 0
