@@ -139,7 +139,7 @@ def pick_lists(staff: DataFrame, accounts: DataFrame, products: DataFrame) -> di
     "Active" (status) and "live" (not archived) are separate tests.
     """
     def ids(df: DataFrame) -> DataFrame:
-        return df.select("id", "name").orderBy(F.lower("name"), "id")
+        return df.select("id", "name")
 
     reps = staff.filter(F.col("role") == "rep")
     return {

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fieldledger.functions.text import fold_key
+from fieldledger.operators import maintenance as M
+from fieldledger.operators.ordinals import prefix, with_position
 from fieldledger.operators import clients as CL
 from fieldledger.operators import inventory as INV
 from fieldledger.operators import registers as RG
@@ -136,6 +141,16 @@ def client_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return CL.client_directory(t.accounts, t.staff)
 
 
+def pick_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reps, clients and products that entry forms offer, each list by name."""
+    t = Tables(spark, base_dir)
+    lists = M.pick_lists(t.staff, t.accounts, t.products)
+    key = fold_key(F.col("name"))
+    placed = [with_position(rows, [key.asc(), F.col("id").asc()], [(prefix(key), "asc")])
+              .select(F.lit(name).alias("list"), "position", "id", "name") for name, rows in lists.items()]
+    return reduce(DataFrame.union, placed)
+
+
 def client_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live clients' contact and credit details grouped by region."""
     t = Tables(spark, base_dir)
@@ -327,6 +342,17 @@ FROM accounts a LEFT JOIN staff s ON s.id = a.rep_id
 WHERE a.deleted_at IS NULL
 """
 
+PICK_LISTS_SQL = """
+WITH entries AS (
+  SELECT 'active_reps' AS list, id, name FROM staff WHERE role = 'rep' AND status = 'active'
+  UNION ALL SELECT 'live_reps', id, name FROM staff WHERE role = 'rep' AND deleted_at IS NULL
+  UNION ALL SELECT 'all_clients', id, name FROM accounts
+  UNION ALL SELECT 'live_clients', id, name FROM accounts WHERE deleted_at IS NULL
+  UNION ALL SELECT 'active_products', id, name FROM products WHERE status = 'active')
+SELECT list, row_number() OVER (PARTITION BY list ORDER BY rtrim(lower(name)), id) AS position, id, name
+FROM entries
+"""
+
 CLIENT_CONTACTS_SQL = """
 SELECT row_number() OVER (ORDER BY rtrim(lower(a.region)) ASC NULLS FIRST, rtrim(lower(a.name)), a.id)
            AS position,
@@ -390,6 +416,7 @@ FROM products p LEFT JOIN s ON s.product_id = p.id
 
 # Reference SQL of each job above, by job name.
 REFERENCE_SQL = {
+    "pick_lists": PICK_LISTS_SQL,
     "sales_register": SALES_REGISTER_SQL,
     "sales_register_totals": SALES_REGISTER_TOTALS_SQL,
     "expense_register": EXPENSE_REGISTER_SQL,

@@ -104,6 +104,6 @@ def test_pick_lists(spark):
     accounts = spark.createDataFrame([(7, "C", None)], "id LONG, name STRING, deleted_at TIMESTAMP_NTZ")
     products = spark.createDataFrame([(9, "P", "inactive")], "id LONG, name STRING, status STRING")
     lists = M.pick_lists(staff, accounts, products)
-    assert [r["id"] for r in lists["active_reps"].collect()] == [3, 1]
-    assert [r["id"] for r in lists["live_reps"].collect()] == [2, 1]
+    assert {r["id"] for r in lists["active_reps"].collect()} == {3, 1}
+    assert {r["id"] for r in lists["live_reps"].collect()} == {2, 1}
     assert lists["active_products"].count() == 0
