@@ -108,11 +108,11 @@ def train(pages: list[str] | None = None, steps: int = 150) -> BlockModel:
 
 def main_text(html: str, model: BlockModel) -> str:
     blocks = leaf_blocks(html)
-    return "\n".join(block.text for block, kept in zip(blocks, model.is_main(blocks), strict=True) if kept)
+    return "\n\n".join(block.text for block, kept in zip(blocks, model.is_main(blocks), strict=True) if kept)
 
 
 def extract(pages: DataFrame, model: BlockModel | None = None) -> DataFrame:
-    """The main text of every page, one line for each block.
+    """The main text of every page: its blocks in page order, with an empty line between them.
 
     Needs ``page_id``, ``url`` and ``html``; other columns are ignored. A null or empty page,
     and one without main text, gives an empty text. Returns page_id, url, text and n_chars.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 import tiktoken
 
@@ -22,12 +23,13 @@ def byte_bpe_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """A function from a text to its ids.
 
     ``vocabulary`` is the content of a ``tokenizers`` JSON file of byte-level BPE, whose
-    ids follow the order of its merges. Names of special tokens in a text are ordinary text.
+    ids follow the order of its merges. As with ``tokenizers``, the name of a special token
+    in a text gives that token's id.
     """
     letters = _byte_letters()
     found = json.loads(vocabulary)
-    special = {token["content"] for token in found.get("added_tokens", [])}
+    special = {token["content"]: token["id"] for token in found.get("added_tokens", [])}
     ranks = {bytes(letters[c] for c in token): i
              for token, i in found["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks,
-                             special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all")

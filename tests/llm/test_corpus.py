@@ -101,7 +101,7 @@ def test_encoder_matches_tokenizer():
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = byte_bpe_encoder(vocabulary())
-    for text in ["", " ", "a  b \n c ", "don't  stop 12345 ***", "日本語 и é x", sentence(random.Random(3), 500)]:
+    for text in ["", " ", "a  b \n c ", "don't  stop 12345 ***", "a  <|endoftext|>\n\n b", "日本語 и é x", sentence(random.Random(3), 500)]:
         assert encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
@@ -290,7 +290,7 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", "<<p"), (5, "u", "<script>x")],
                                   "page_id long, url string, html string")
     got = {r.page_id: r for r in main_text.extract(pages).collect()}
-    assert got[1].text == "All about it\nFirst & best.\nSecond line." and got[1].n_chars == len(got[1].text)
+    assert got[1].text == "All about it\n\nFirst & best.\n\nSecond line." and got[1].n_chars == len(got[1].text)
     assert got[2].text == got[3].text == got[5].text == ""
 
 
