@@ -57,6 +57,22 @@ def sales_register(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
         "paid_amount", "payment_status")
 
 
+def sales_register_by_rep(invoices: DataFrame, accounts: DataFrame, staff: DataFrame, **filters) -> DataFrame:
+    """Every rep's own register, newest first, with positions that start anew for each rep.
+
+    Rows are numbered within a sale date and follow the counts of the rep's later dates,
+    so a rep with a large share of all invoices is spread over many tasks.
+    """
+    rows = sales_register_rows(invoices, accounts, staff, **filters)
+    day = Window.partitionBy("rep_id", "sale_date").orderBy(F.col("id").desc())
+    newer = Window.partitionBy("rep_id").orderBy(F.col("sale_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("rep_id", "sale_date").agg(F.count("*").alias("n")).select(
+        "rep_id", "sale_date", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before"))
+    return rows.withColumn("own", F.row_number().over(day)).join(counts, ["rep_id", "sale_date"]).select(
+        "rep_id", (F.col("before") + F.col("own")).alias("position"), "id", "invoice_no", "sale_date", "client_name",
+        "rep_name", "subtotal", "tax_amount", "total", "paid_amount", "payment_status")
+
+
 def sales_register_totals(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
                           limit: int | None = 500, **filters) -> DataFrame:
     """Totals over the register's first ``limit`` rows (all rows when None)."""

@@ -379,6 +379,13 @@ def archive_events(events: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     return ev.filter(permitted)
 
 
+def archive_changes(permitted: DataFrame) -> DataFrame:
+    """The permitted events that changed their row: archives of live rows, restores of archived ones."""
+    ev = with_previous(permitted.withColumn("row", F.concat_ws(".", "ent", "entity_id")), "row", "seq", ["op"])
+    stored = F.when(F.col("t_deleted_at").isNull(), "restore").otherwise("archive")
+    return ev.filter(F.col("op") != F.when(F.col("is_first"), stored).otherwise(F.col("prev_op")))
+
+
 def archive_restore(permitted: DataFrame) -> DataFrame:
     """Deletion fields per touched row.
 

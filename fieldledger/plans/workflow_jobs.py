@@ -120,7 +120,7 @@ def audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
                      F.concat(F.lit("kyc_status="), F.col("status"))),
         W.audit_rows(W.counted_restocks(t.products, ev), "product",
                      F.concat(F.lit("qty="), F.col("qty").cast("string"))),
-        W.audit_rows(W.archive_events(ev, _archive_tables(t)), "", F.col("op"))
+        W.audit_rows(W.archive_changes(W.archive_events(ev, _archive_tables(t))), "", F.col("op"))
         .withColumn("entity", F.substring_index("action", ".", 1)),
         W.audit_rows(W.feed(ev, "user.toggle").filter(F.col("actor_role") == "admin")
                      .join(t.staff.select(F.col("id").alias("entity_id")), "entity_id", "left_semi"),

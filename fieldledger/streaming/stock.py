@@ -5,9 +5,9 @@ absolute stock edits arrive as three streams; products are static. A sale
 becomes a move once both its line and its invoice have arrived. Each
 micro-batch applies its new moves per product in (time, sales first, id)
 order with the same floored running sum as the batch stock ledger, starting
-from the product's current stock. A move ordered at or before the last move
-already applied to its product is not applied; it is written to the ``late``
-table so that it can be reviewed.
+from the product's current stock. If a move is ordered before the last one already
+applied to its product, all moves of that product are applied anew from its opening
+stock; such moves are also listed in the ``late`` table.
 """
 
 from __future__ import annotations
@@ -86,10 +86,17 @@ class StockUpdater:
         judged = moves.join(prev.select("product_id", "last_at", "last_kind", "last_ref"),
                             "product_id", "left") \
             .withColumn("on_time", F.col("last_at").isNull() | (key > last))
-        st.write("late", judged.filter(~F.col("on_time")).select(*MOVES.fieldNames()), epoch)
-        on_time = judged.filter("on_time").select(*MOVES.fieldNames())
-        opening = prev.select(F.col("product_id").alias("id"), "stock_qty")
-        ledger = stock_ledger(opening, on_time)
+        late = st.write("late", judged.filter(~F.col("on_time")).select(*MOVES.fieldNames()), epoch)
+        earlier = st.before("moves", epoch, MOVES)
+        new = st.write("moves", judged.select(*MOVES.fieldNames()), epoch)
+        redone = late.select("product_id").distinct()
+        to_apply = new.unionByName(earlier.join(redone, "product_id", "left_semi"))
+        stored = self.products.select(F.col("id").alias("product_id"), F.col("stock_qty").cast("bigint").alias("stored"))
+        opening = (prev.select("product_id", "stock_qty").join(redone.withColumn("redo", F.lit(True)), "product_id", "left")
+                   .join(stored, "product_id")
+                   .select(F.col("product_id").alias("id"),
+                           F.when(F.col("redo"), F.col("stored")).otherwise(F.col("stock_qty")).alias("stock_qty")))
+        ledger = stock_ledger(opening, to_apply)
         final = ledger.groupBy("product_id").agg(
             F.max_by(F.struct("stock_after", "at", "kind_order", "ref_id"), key).alias("f"))
         stock = (prev.join(final, "product_id", "left")

@@ -28,4 +28,12 @@ def test_audit_rows_match_applied_changes(spark, base):
     assert sum(by_action[a] for a in ("expense.approve", "expense.reject", "expense.pay")) == len(
         decisions)
     assert by_entity["invoice"] >= by_action["invoice.payment"]
+    # Between two logged events of a row its state turns, so archive and restore alternate.
+    turns = {}
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        if r["details"] in ("archive", "restore"):
+            assert turns.get((r["entity"], r["entity_id"])) != r["details"]
+            turns[r["entity"], r["entity_id"]] = r["details"]
+    fields = {(r["entity"], r["id"]): r["deleted_at"] for r in workflow_jobs.archive_restore(spark, base).collect()}
+    assert turns and all((fields[key] is None) == (last == "restore") for key, last in turns.items())
     assert len({(r["entity"], r["seq"]) for r in rows}) == len(rows)

@@ -85,15 +85,18 @@ def test_lockout_and_payment_streams_over_batches(spark):
     assert rows(payments.current_payments(spark, root)) == rows(applied)
 
 
-def test_stock_stream_over_batches(spark):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_stock_stream_over_batches(spark, reverse):
+    """Feeds in several files, in either order, give the ledger's final stock."""
     base = oracle_dirs()[0]
     t = Tables(spark, base)
     root = tempfile.mkdtemp(prefix="stream-")
-    # Invoices first, then lines and events in order, so no move arrives late.
-    inv = split_feed(base, "invoices", 1, "id")
-    lines = split_feed(base, "invoice_lines", 1, "id")
-    events = split_feed(base, "change_events", 1, "seq")
-    stock.run_stock_stream(spark, lines, inv, events, t.products, root)
+    inv, lines = split_feed(base, "invoices", 3, "id"), split_feed(base, "invoice_lines", 3, "id")
+    events = split_feed(base, "change_events", 3, "seq")
+    if reverse:  # later events arrive first
+        for k, part in enumerate(sorted(os.listdir(events))):
+            os.utime(os.path.join(events, part), (1_000_000 - k, 1_000_000 - k))
+    stock.run_stock_stream(spark, lines, inv, events, t.products, root, 1)
     assert rows(stock.current_stock(spark, root, t.products)) == rows(final_stock(spark, base))
 
 
