@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.text import base_name, blank_to_null, fold_key, split_lines, trim_ws
-from fieldledger.operators.ordinals import prefix, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import archive_scope, live, optional_filters
 
 ROLE_ORDER = ("admin", "rep", "accountant")
@@ -122,8 +122,8 @@ def client_directory(accounts: DataFrame, staff: DataFrame, show: str = "live",
     rows = _client_scope(accounts, show, q, ("name", "phone", "contact_person"), rep_id=rep_id,
                          kyc_status=kyc_status).join(_rep_lookup(staff), "rep_id", "left")
     key = fold_key(F.col("name"))
-    ranked = with_position(rows, [key.asc(), F.col("id").asc()], [(prefix(key), "asc")])
-    return ranked.select("position", "id", "name", "type", "region", "kyc_status", "rep_name")
+    return with_position(rows, [key.asc(), F.col("id").asc()],
+                         ["id", "name", "type", "region", "kyc_status", "rep_name"])
 
 
 def client_contacts(accounts: DataFrame, staff: DataFrame, q: str | None = None,
@@ -135,11 +135,9 @@ def client_contacts(accounts: DataFrame, staff: DataFrame, q: str | None = None,
     rows = rows.join(_rep_lookup(staff, with_phone=True), "rep_id", "left")
     region = fold_key(F.col("region"))
     name = fold_key(F.col("name"))
-    ranked = with_position(rows, [region.asc_nulls_first(), name.asc(), F.col("id").asc()],
-                           [(region, "asc_nulls_first"), (prefix(name), "asc")])
-    return ranked.select("position", "id", "name", "type", "contact_person", "phone", "email",
-                         "region", "city", "kyc_status", "credit_limit", "credit_period_days",
-                         "rep_name", "rep_phone")
+    return with_position(rows, [region.asc_nulls_first(), name.asc(), F.col("id").asc()],
+                         ["id", "name", "type", "contact_person", "phone", "email", "region", "city",
+                          "kyc_status", "credit_limit", "credit_period_days", "rep_name", "rep_phone"])
 
 
 def role_rank(role: Column) -> Column:
@@ -154,10 +152,8 @@ def user_roster(staff: DataFrame, show: str = "live") -> DataFrame:
                               F.col("rep_profile.monthly_target").alias("monthly_target"))
     name = fold_key(F.col("name"))
     rank = role_rank(F.col("role"))
-    ranked = with_position(rows, [rank.asc(), name.asc(), F.col("id").asc()],
-                           [(rank, "asc"), (prefix(name), "asc")])
-    return ranked.select("position", "id", "name", "email", "role", "status", "region",
-                         "monthly_target")
+    return with_position(rows, [rank.asc(), name.asc(), F.col("id").asc()],
+                         ["id", "name", "email", "role", "status", "region", "monthly_target"])
 
 
 CONTACT_EXPORT_COLUMNS = ["No", "Client", "Type", "Contact person", "Role", "Phone", "Email",

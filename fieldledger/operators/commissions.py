@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.dates import month_bounds, ntz, parse_period
 from fieldledger.functions.money import money_sum, zero_total, percent_of, total
 from fieldledger.functions.text import fold_key
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import live, max_id
 
 NO_TIER = "No tier"
@@ -159,9 +160,9 @@ def commission_leaderboard(board: DataFrame, by: str = "rep_name",
     key: Column = F.lower("rep_name") if by == "rep_name" else F.col(by)
     key = key.desc() if str(direction).lower() == "desc" else key.asc()
     order = [key, fold_key(F.col("rep_name")).asc(), F.col("rep_id").asc()]
-    return board.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                        "rep_id", "rep_name", "sales_total", "invoice_count",
-                        "total_commission", "status")
+    ranked = with_position(board, order, ["rep_id", "rep_name", "sales_total", "invoice_count",
+                                          "total_commission", "status"], name="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def commission_totals(board: DataFrame) -> DataFrame:
@@ -218,8 +219,8 @@ def snapshot_commissions(ledger: DataFrame, board: DataFrame, period: str,
     existing = current.filter(is_period).select(F.col("rep_id").alias("e_rep"))
     fresh = b.join(existing, F.col("b_rep") == F.col("e_rep"), "left_anti")
     top = max_id(current)
-    new_rows = fresh.select(
-        (F.lit(top) + F.row_number().over(Window.orderBy("b_rep"))).cast("bigint").alias("id"),
+    new_rows = with_position(fresh, [F.col("b_rep").asc()], name="ordinal").select(
+        (F.lit(top) + F.col("ordinal")).cast("bigint").alias("id"),
         F.col("b_rep").alias("rep_id"),
         F.lit(year).cast("int").alias("period_year"),
         F.lit(month).cast("int").alias("period_month"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import as_date
-from fieldledger.operators.ordinals import prefix, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import archive_scope
 from fieldledger.operators.workflows import feed
 
@@ -54,24 +54,20 @@ def inventory_by_expiry(products: DataFrame, as_of, only: str | None = None) ->
     elif only == "expiring":
         rows = rows.filter(within_days(as_of, 90))
     name = F.lower(F.col("name"))
-    ranked = with_position(
+    return with_position(
         rows, [F.col("expiry_date").asc_nulls_last(), name.asc(), F.col("id").asc()],
-        [(F.col("expiry_date"), "asc_nulls_last"), (prefix(name), "asc")])
-    return ranked.select("position", F.col("id").alias("product_id"), "name", "expiry_date",
-                         "stock_qty", low().alias("low"),
-                         within_days(as_of, 30).alias("within_30"),
-                         within_days(as_of, 90).alias("within_90"))
+        [F.col("id").alias("product_id"), "name", "expiry_date", "stock_qty", low().alias("low"),
+         within_days(as_of, 30).alias("within_30"), within_days(as_of, 90).alias("within_90")])
 
 
 def product_catalogue(products: DataFrame, as_of, show: str = "live") -> DataFrame:
     rows = archive_scope(products, show)
     inactive_first = F.when(F.col("status") == "inactive", F.lit(0)).otherwise(F.lit(1))
     name = F.lower(F.col("name"))
-    ranked = with_position(rows, [inactive_first.asc(), name.asc(), F.col("id").asc()],
-                           [(inactive_first, "asc"), (prefix(name), "asc")])
-    return ranked.select("position", F.col("id").alias("product_id"), "sku", "name", "status",
-                         "price", "stock_qty", low().alias("low"),
-                         within_days(as_of, 90).alias("expiring"))
+    return with_position(
+        rows, [inactive_first.asc(), name.asc(), F.col("id").asc()],
+        [F.col("id").alias("product_id"), "sku", "name", "status", "price", "stock_qty",
+         low().alias("low"), within_days(as_of, 90).alias("expiring")])
 
 
 def deplete_stock(products: DataFrame, lines: DataFrame, invoices: DataFrame) -> DataFrame:

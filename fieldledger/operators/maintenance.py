@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.functions.dates import ntz
+from fieldledger.operators.ordinals import with_position
+from fieldledger.operators.scope import max_id
+
 # Functional settings and their defaults: the VAT rate used on new invoices and
 # the invoice number prefix ({year} is the sale year).
 DEFAULT_SETTINGS = {
@@ -102,23 +106,13 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str = "id",
                 order: str | None = None, stamp=None) -> DataFrame:
     """New rows appended with ids above every existing id, in ``order``.
 
-    Numbering is gap-free and computed per block of the ordering column, not
-    in one task; ``stamp`` (a timestamp) fills created_at and updated_at.
+    Numbering is gap-free; ``stamp`` (a timestamp) fills created_at and updated_at.
     """
-    from pyspark.sql.types import NumericType
-
-    from fieldledger.operators.ordinals import id_block, prefix, with_position
-
     order = order or rows.columns[0]
-    numeric = isinstance(rows.schema[order].dataType, NumericType)
-    bucket = id_block(order) if numeric else prefix(F.col(order))
-    ranked = with_position(rows, [F.col(order).asc()], [(bucket, "asc")], name="__n")
-    from fieldledger.operators.scope import max_id
-
+    ranked = with_position(rows, [F.col(order).asc()], name="__n")
     top = max_id(target, key)
     fresh = ranked.withColumn(key, (F.lit(top) + F.col("__n")).cast("bigint"))
     if stamp is not None:
-        from fieldledger.functions.dates import ntz
         fresh = fresh.withColumn("created_at", ntz(stamp)).withColumn("updated_at", ntz(stamp))
     fresh = fresh.drop("__n")
     return target.unionByName(fresh.select(*[c for c in target.columns if c in fresh.columns]),

@@ -21,7 +21,7 @@ from fieldledger.functions.coerce import (numeric_prefix, typed_date, typed_int,
 from fieldledger.functions.money import (clamp, creation_status, fraction, percent_of, r2, total)
 from fieldledger.functions.text import is_blank
 from fieldledger.operators.invoicing import header_amounts, next_number_from
-from fieldledger.operators.ordinals import id_block, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import max_id
 
 RESULT_COLUMNS = ["request_id", "accepted", "client_id", "rep_id", "sale_date", "line_count",
@@ -112,12 +112,10 @@ def post_orders(parsed: DataFrame, lines: DataFrame, accounts: DataFrame,
 def new_invoices(posted: DataFrame, invoices: DataFrame, prefix: str) -> DataFrame:
     """Accepted orders as invoice rows, numbered on from the highest-id invoice.
 
-    Ids and numbers follow request id order and are gap-free; the position of
-    each order is computed per block of request ids (no single-task window).
+    Ids and numbers follow request id order and are gap-free.
     """
     acc = posted.filter("accepted")
-    ranked = with_position(acc, [F.col("request_id").asc()],
-                           [(id_block("request_id"), "asc")], name="ordinal")
+    ranked = with_position(acc, [F.col("request_id").asc()], name="ordinal")
     top = invoices.agg(F.coalesce(F.max("id"), F.lit(0).cast("bigint")).alias("top_id"),
                        F.max_by("invoice_no", "id").alias("last_no")).first()
     return ranked.select(
@@ -141,8 +139,7 @@ def new_lines(lines: DataFrame, headers: DataFrame, existing_lines: DataFrame) -
     """Line rows of the accepted orders, ids continuing from the highest line id."""
     j = lines.join(headers.select(F.col("request_id"), F.col("id").alias("sale_id")),
                    "request_id", "inner")
-    ranked = with_position(j, [F.col("request_id").asc(), F.col("line_pos").asc()],
-                           [(id_block("request_id"), "asc")], name="ordinal")
+    ranked = with_position(j, [F.col("request_id").asc(), F.col("line_pos").asc()], name="ordinal")
     top = max_id(existing_lines)
     return ranked.select(
         (F.lit(top) + F.col("ordinal")).alias("id"), "sale_id", "product_id",

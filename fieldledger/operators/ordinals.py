@@ -1,10 +1,7 @@
-"""Gap-free 1-based positions in a sorted result without a single-partition window.
+"""Positions and previous rows for results too large for one task.
 
-A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task.
-Instead the caller names bucket columns that are a monotone coarsening of the
-sort order (for example the sale date, plus the id divided into blocks). Rows
-are numbered within their bucket, and each bucket's offset is the running
-count of all earlier buckets, computed over the small table of bucket counts.
+A plain ``row_number() OVER (ORDER BY ...)`` moves every row into one task. Here the rows
+are sorted once over all tasks, and each task's rows follow those of the tasks before it.
 """
 
 from __future__ import annotations
@@ -12,45 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per id block when the last sort key is a unique id.
-ID_BLOCK = 1 << 16
-
-
-def id_block(col: str | Column) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(ID_BLOCK))
+from fieldledger.sources.workspace import fresh_batch
 
-
-def prefix(col: Column, n: int = 2) -> Column:
-    """The first n characters: a monotone coarsening of a string sort key."""
-    return F.substring(col, 1, n)
+# Rows per block of a unique integer order column.
+ID_BLOCK = 1 << 16
+# monotonically_increasing_id: the sorted part is in the upper bits, the row in the lower 33.
+ROW_BITS = 33
 
 
-def with_position(df: DataFrame, order: list[Column], buckets: list[tuple[Column, str]],
+def with_position(df: DataFrame, order: list[Column], columns: list[str | Column] | None = None,
                   name: str = "position") -> DataFrame:
-    """Add ``name`` = position of each row under ``order``.
+    """``name``, the gap-free place of each row under ``order`` from 1, before ``columns``.
 
-    ``buckets`` is a list of (expression, direction), direction being one of
-    asc, desc, asc_nulls_last, desc_nulls_first. Their lexicographic order must
-    agree with ``order``: a row in an earlier bucket sorts before any row in a
-    later one.
+    Spark samples the sort keys and deals the rows into parts of about equal size, whatever
+    their values. The sorted parts are written to the workspace, so that places and counts
+    come from one and the same sort even if executors are lost. Rows that tie under
+    ``order`` get different places.
     """
-    bcols = [f"__b{i}" for i in range(len(buckets))]
-    tagged = df.select("*", *[expr.alias(c) for c, (expr, _) in zip(bcols, buckets)])
-    bucket_order = [getattr(F.col(c), how)() for c, (_, how) in zip(bcols, buckets)]
-    counts = tagged.groupBy(*bcols).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*bcols, F.coalesce(F.sum("__n").over(earlier), F.lit(0))
-                            .alias("__off"))
-    within = F.row_number().over(Window.partitionBy(*bcols).orderBy(*order))
-    numbered = tagged.withColumn("__r", within)
-    cond = None
-    for c in bcols:
-        part = F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        cond = part if cond is None else cond & part
-    out = (numbered.alias("n").join(offsets.alias("o"), cond, "inner")
-           .select("n.*", (F.col("o.__off") + F.col("n.__r")).cast("bigint").alias(name)))
-    return out.drop(*bcols, "__r")
+    spark = df.sparkSession
+    placed = df.orderBy(*order).select(F.monotonically_increasing_id().alias("__at"), *(columns or ["*"]))
+    path = f"{fresh_batch(spark, 'positions')}/sorted"
+    placed.write.parquet(path)
+    rows = spark.read.schema(placed.schema).parquet(path).withColumn("__part", F.shiftright("__at", ROW_BITS))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("__part").agg(F.count("*").alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    place = F.col("__before") + F.col("__at").bitwiseAND((1 << ROW_BITS) - 1) + 1
+    return rows.join(offsets, "__part").select(
+        place.alias(name), *(c for c in placed.columns if c != "__at"))
 
 
 def with_previous(df: DataFrame, key: str, order: str, values: list[str],
@@ -64,8 +50,8 @@ def with_previous(df: DataFrame, key: str, order: str, values: list[str],
     the small table of block summaries. A key with a large share of all rows is
     therefore spread over many window partitions instead of one.
     """
-    b = F.floor(F.col(order) / F.lit(block)).alias("__blk")
-    tagged = df.withColumn("__blk", b)
+    # Dealt by key and block, as rows that arrive dealt by key alone would stay together.
+    tagged = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).repartition(key, "__blk")
     within = Window.partitionBy(key, "__blk").orderBy(order)
     for v in values:
         tagged = tagged.withColumn(f"__in_{v}", F.lag(v).over(within))

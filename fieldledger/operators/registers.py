@@ -1,7 +1,7 @@
 """Registers: the sorted lists of invoices, claims, drops and tickets.
 
-Full registers carry a gap-free position computed bucket by bucket (see
-``ordinals``), never by a single-partition window. First-page totals and the
+Full registers carry a gap-free position from a sort over all tasks (see
+``ordinals``), never from a single-partition window. First-page totals and the
 dashboard's short lists are top-k plans (``orderBy().limit()``), which Spark
 runs as a per-partition top-k followed by a small merge.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import as_date, in_dates
 from fieldledger.functions.money import money_sum, total
-from fieldledger.operators.ordinals import id_block, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import archive_scope, live, optional_filters, rep_scope
 
 
@@ -25,10 +25,8 @@ def _names(df: DataFrame, key: str, out: str, extra: dict[str, str] | None = Non
     return df.select(*cols)
 
 
-def _newest(date_col: str) -> tuple[list[Column], list[tuple[Column, str]]]:
-    order = [F.col(date_col).desc(), F.col("id").desc()]
-    buckets = [(F.col(date_col), "desc"), (id_block("id"), "desc")]
-    return order, buckets
+def _newest(date_col: str) -> list[Column]:
+    return [F.col(date_col).desc(), F.col("id").desc()]
 
 
 def sales_register_rows(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
@@ -49,12 +47,12 @@ def sales_register(invoices: DataFrame, accounts: DataFrame, staff: DataFrame,
                    limit: int | None = None, **filters) -> DataFrame:
     """The sales register, newest first; ``limit`` keeps the first rows (a page)."""
     rows = sales_register_rows(invoices, accounts, staff, **filters)
-    order, buckets = _newest("sale_date")
+    order = _newest("sale_date")
     if limit is not None:
         rows = rows.orderBy(*order).limit(limit)
-    return with_position(rows, order, buckets).select(
-        "position", "id", "invoice_no", "sale_date", "client_name", "rep_name", "total",
-        "paid_amount", "payment_status")
+    return with_position(rows, order, [
+        "id", "invoice_no", "sale_date", "client_name", "rep_name", "total",
+        "paid_amount", "payment_status"])
 
 
 def sales_register_by_rep(invoices: DataFrame, accounts: DataFrame, staff: DataFrame, **filters) -> DataFrame:
@@ -98,12 +96,12 @@ def expense_register_rows(claims: DataFrame, staff: DataFrame, accounts: DataFra
 def expense_register(claims: DataFrame, staff: DataFrame, accounts: DataFrame,
                      limit: int | None = None, **filters) -> DataFrame:
     rows = expense_register_rows(claims, staff, accounts, **filters)
-    order, buckets = _newest("spent_on")
+    order = _newest("spent_on")
     if limit is not None:
         rows = rows.orderBy(*order).limit(limit)
-    return with_position(rows, order, buckets).select(
-        "position", "id", "spent_on", "rep_name", "category", "amount", "status", "client_name",
-        "approver_name")
+    return with_position(rows, order, [
+        "id", "spent_on", "rep_name", "category", "amount", "status", "client_name",
+        "approver_name"])
 
 
 def expense_register_totals(claims: DataFrame, staff: DataFrame, limit: int | None = 500) -> DataFrame:
@@ -124,10 +122,10 @@ def drop_register(drops: DataFrame, accounts: DataFrame, staff: DataFrame, show:
             .withColumn("next_pickup_date", F.when(F.col("status") == "picked_up", F.lit(None))
                         .otherwise(F.col("next_pickup_date")).cast("date"))
             .withColumn("item_count", F.size("items").cast("int")))
-    order, buckets = _newest("scheduled_date")
-    return with_position(rows, order, buckets).select(
-        "position", "id", "client_name", "rep_name", "scheduled_date", "drop_date",
-        "next_pickup_date", "status", "payment_collected", "item_count")
+    order = _newest("scheduled_date")
+    return with_position(rows, order, [
+        "id", "client_name", "rep_name", "scheduled_date", "drop_date",
+        "next_pickup_date", "status", "payment_collected", "item_count"])
 
 
 def drop_lines(drops: DataFrame, products: DataFrame) -> DataFrame:
@@ -146,11 +144,10 @@ def feedback_register(tickets: DataFrame, accounts: DataFrame, staff: DataFrame,
     rows = (optional_filters(archive_scope(tickets, show), rep_id=rep_id, status=status, type=type)
             .join(_names(accounts, "client_id", "client_name"), "client_id", "inner")
             .join(_names(staff, "rep_id", "rep_name"), "rep_id", "inner"))
-    order = [F.col("created_at").desc(), F.col("id").desc()]
-    buckets = [(F.date_trunc("hour", F.col("created_at")), "desc")]
-    return with_position(rows, order, buckets).select(
-        "position", "id", "created_at", "client_name", "rep_name", "type", "severity", "status",
-        "message")
+    order = _newest("created_at")
+    return with_position(rows, order, [
+        "id", "created_at", "client_name", "rep_name", "type", "severity", "status",
+        "message"])
 
 
 def client_recent_sales(invoices: DataFrame, staff: DataFrame, k: int = 10) -> DataFrame:

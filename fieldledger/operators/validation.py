@@ -64,7 +64,7 @@ def _stack(df: DataFrame, items: list[Column]) -> DataFrame:
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """All rule violations, with one aggregation, one anti join and one pass per table.
+    """All rule violations, checked together over all tables.
 
     Key columns of every table are stacked into (table, column, value) rows and
     counted together; reference columns are stacked into (table, column, row,
@@ -112,7 +112,9 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     pointing = refs[0]
     for r in refs[1:]:
         pointing = pointing.unionByName(r)
-    missing = (pointing.join(ids.distinct(), ["target", "ref"], "left_anti")
+    # Each target is looked up once, however many rows point to it.
+    unknown = pointing.select("target", "ref").distinct().join(ids, ["target", "ref"], "left_anti")
+    missing = (pointing.join(unknown, ["target", "ref"])
                .select("table_name", F.lit("missing_ref").alias("rule"), "column_name", "row_id",
                        F.col("ref").cast("string").alias("value")))
 

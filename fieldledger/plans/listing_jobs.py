@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.text import fold_key
 from fieldledger.operators import maintenance as M
-from fieldledger.operators.ordinals import prefix, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.operators import clients as CL
 from fieldledger.operators import inventory as INV
 from fieldledger.operators import registers as RG
@@ -146,7 +146,7 @@ def pick_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     lists = M.pick_lists(t.staff, t.accounts, t.products)
     key = fold_key(F.col("name"))
-    placed = [with_position(rows, [key.asc(), F.col("id").asc()], [(prefix(key), "asc")])
+    placed = [with_position(rows, [key.asc(), F.col("id").asc()])
               .select(F.lit(name).alias("list"), "position", "id", "name") for name, rows in lists.items()]
     return reduce(DataFrame.union, placed)
 

@@ -18,7 +18,7 @@ from fieldledger.operators import inventory as INV
 from fieldledger.operators import invoicing as I
 from fieldledger.operators import reports as R
 from fieldledger.operators import workflows as W
-from fieldledger.operators.ordinals import id_block, prefix, with_position
+from fieldledger.operators.ordinals import with_position
 from fieldledger.sources.schemas import TABLE_DDL
 from fieldledger.streaming.lockouts import lock_sessions
 
@@ -265,12 +265,27 @@ def test_positions_match_a_plain_sort(spark):
     rows = [(i, rnd.choice(["b", "a", "c", None]), rnd.randint(0, 5)) for i in range(2000)]
     df = spark.createDataFrame(rows, "id LONG, name STRING, grp INT")
     order = [F.col("grp").desc(), F.col("name").asc_nulls_first(), F.col("id").desc()]
-    got = with_position(df, order, [(F.col("grp"), "desc"), (prefix(F.col("name"), 1), "asc_nulls_first")])
+    got = with_position(df, order)
     want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     assert sorted(got.select("id", "position").collect()) == sorted(
         want.select("id", "position").collect())
-    by_id = with_position(df, [F.col("id").desc()], [(id_block("id"), "desc")])
+    by_id = with_position(df, [F.col("id").desc()], ["id"])
     assert {r["id"]: r["position"] for r in by_id.collect()} == {i: 2000 - i for i in range(2000)}
+    tied = with_position(df.withColumn("same", F.lit("x")), [F.col("same").asc()], ["id"])
+    assert sorted(r["position"] for r in tied.collect()) == list(range(1, 2001))
+    assert with_position(df.where("false"), order).collect() == []
+
+
+def test_positions_of_rows_with_one_date_and_name_come_from_many_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(5000).select("id", F.lit("2025-01-01").alias("day"), F.lit("same").alias("name"))
+        got = with_position(df, [F.col("day").desc(), F.col("name").asc(), F.col("id").asc()], ["id"])
+        assert {r["id"]: r["position"] for r in got.collect()} == {i: i + 1 for i in range(5000)}
+        assert len(got.inputFiles()) > 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def test_distinct_estimate_within_two_percent(spark):
