@@ -6,10 +6,11 @@ insert-if-absent and delete, latest-change-per-key for upserts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.dates import ntz
+from fieldledger.functions.text import is_blank, trim_ws
 from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import max_id
 
@@ -59,16 +60,17 @@ def new_skus(candidates: DataFrame, products: DataFrame) -> DataFrame:
 
     Existing SKUs count whether their product is live or archived. Candidates
     are ordered by ``candidate_id``; per folded SKU only the earliest can be
-    accepted, which is a window per SKU (a handful of rows each).
+    accepted. Candidates without a name or SKU are refused and claim none.
     """
-    fold = F.lower(F.trim(F.col("sku")))
-    existing = products.select(F.lower(F.trim(F.col("sku"))).alias("__k")).distinct()
-    c = candidates.withColumn("__k", fold)
-    first = F.row_number().over(Window.partitionBy("__k").orderBy("candidate_id")) == 1
-    known = c.join(existing.withColumn("__e", F.lit(True)), "__k", "left")
+    existing = products.select(F.lower(trim_ws(F.col("sku"))).alias("__k")).distinct()
+    c = candidates.withColumn("__k", F.lower(F.coalesce(trim_ws(F.col("sku")), F.lit(""))))
+    # The earliest named candidate of each SKU, from an aggregate, as one SKU may be asked for often.
+    firsts = c.where(~is_blank(F.col("name"))).groupBy("__k").agg(F.min("candidate_id").alias("__first"))
+    known = c.join(existing.withColumn("__e", F.lit(True)), "__k", "left").join(firsts, "__k", "left")
     reason = (F.when(F.col("__k") == "", F.lit("sku required"))
+              .when(is_blank(F.col("name")), F.lit("name required"))
               .when(F.col("__e").isNotNull(), F.lit("sku exists"))
-              .when(~first, F.lit("duplicate in batch")))
+              .when(F.col("candidate_id") != F.col("__first"), F.lit("duplicate in batch")))
     return known.select("candidate_id", "sku", "name", reason.isNull().alias("accepted"),
                         reason.alias("reason"))
 

@@ -95,11 +95,27 @@ TABLE_DDL: dict[str, str] = {
         "lines ARRAY<STRUCT<product_id: BIGINT, qty: STRING, unit_price: STRING, "
         "disc_pct: STRING>>"
     ),
+    "record_edits": (
+        "seq BIGINT, ts TIMESTAMP_NTZ, actor_id BIGINT, actor_role STRING, entity STRING, entity_id BIGINT, op STRING, "
+        f"product STRUCT<sku: STRING, name: STRING, category: STRING, manufacturer: STRING, unit: STRING, price: {MONEY}, "
+        f"cost: {MONEY}, base_commission_pct: {PCT}, stock_qty: INT, reorder_level: INT, batch_no: STRING, "
+        "expiry_date: DATE, status: STRING>, "
+        "client STRUCT<name: STRING, type: STRING, contact_person: STRING, phone: STRING, email: STRING, region: STRING, "
+        f"city: STRING, kyc_status: STRING, rep_id: BIGINT, credit_limit: {MONEY}, credit_period_days: INT>, "
+        "user STRUCT<name: STRING, email: STRING, phone: STRING, role: STRING, status: STRING>, "
+        f"profile STRUCT<id_number: STRING, license_no: STRING, region: STRING, monthly_target: {MONEY}, "
+        "hire_date: DATE, bank_name: STRING, next_of_kin: STRING>, "
+        f"tier STRUCT<label: STRING, min_amount: {MONEY}, max_amount: {MONEY}, bonus_pct: {PCT}>"
+    ),
+    "product_requests": (
+        "id BIGINT, submitted_at TIMESTAMP_NTZ, actor_id BIGINT, actor_role STRING, name STRING, sku STRING, price STRING"
+    ),
+    "stored_files": "id BIGINT, path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ",
+    "settings": "id BIGINT, key STRING, value STRING, updated_at TIMESTAMP_NTZ",
 }
 
-# The stored audit log and the key/value settings table.
+# The stored audit log.
 AUDIT_DDL = (
     "seq BIGINT, actor_id BIGINT, action STRING, entity STRING, entity_id BIGINT, "
     "details STRING, ip STRING, created_at TIMESTAMP_NTZ"
 )
-SETTINGS_DDL = "key STRING, value STRING, updated_at TIMESTAMP_NTZ"

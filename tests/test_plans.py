@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import data_dir
 
 MODULES = ["commission_jobs", "invoice_jobs", "report_jobs", "listing_jobs", "workflow_jobs",
-           "ingest_jobs", "admin_jobs", "performance_jobs"]
+           "ingest_jobs", "admin_jobs", "performance_jobs", "edit_jobs"]
 # Jobs that run their work while being called (writes, streams) are checked elsewhere.
 EXCLUDED = {"report_pack"}
 

@@ -8,7 +8,7 @@ from tests.conftest import oracle_dirs
 from tests.oracle import assert_same
 
 MODULES = ["commission_jobs", "invoice_jobs", "report_jobs", "listing_jobs", "ingest_jobs", "admin_jobs", "workflow_jobs",
-           "performance_jobs"]
+           "performance_jobs", "edit_jobs"]
 
 CASES = []
 for _m in MODULES:
