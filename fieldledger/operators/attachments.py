@@ -50,19 +50,26 @@ def stored_name(path) -> F.Column:
     return F.regexp_replace(base_name(path), r"^[0-9]+_", "")
 
 
-def uploads_from_tables(accounts: DataFrame, claims: DataFrame) -> DataFrame:
-    """The KYC documents and expense receipts recorded in the tables, as uploads."""
+def under_root(path) -> F.Column:
+    """A recorded path as the file listing has it: without leading slashes and backslashes."""
+    return F.regexp_replace(path, r"^[/\\]+", "")
+
+
+def uploads_from_tables(accounts: DataFrame, claims: DataFrame, files: DataFrame) -> DataFrame:
+    """The KYC documents and expense receipts recorded in the tables, as uploads.
+
+    Their sizes come from ``files`` (path, size_bytes); a missing file has no size.
+    """
     docs = accounts.select(F.col("id").alias("owner_id"), F.explode("documents").alias("d")).select(
         F.lit("kyc").alias("kind"), "owner_id", F.col("d.id").alias("upload_id"),
-        stored_name(F.col("d.file_path")).alias("file_name"),
-        F.lit(None).cast("bigint").alias("size_bytes"),
+        stored_name(F.col("d.file_path")).alias("file_name"), under_root(F.col("d.file_path")).alias("path"),
         F.col("d.uploaded_at").alias("uploaded_at"), F.col("d.doc_type").alias("doc_type"))
     receipts = claims.filter(F.col("receipt_path").isNotNull()).select(
         F.lit("receipts").alias("kind"), F.col("id").alias("owner_id"),
         F.col("id").alias("upload_id"), stored_name(F.col("receipt_path")).alias("file_name"),
-        F.lit(None).cast("bigint").alias("size_bytes"), F.col("created_at").alias("uploaded_at"),
+        under_root(F.col("receipt_path")).alias("path"), F.col("created_at").alias("uploaded_at"),
         F.lit("Receipt").alias("doc_type"))
-    return docs.unionByName(receipts)
+    return docs.unionByName(receipts).join(files.select("path", "size_bytes"), "path", "left")
 
 
 def stored_documents(accounts: DataFrame, claims: DataFrame) -> DataFrame:
@@ -78,26 +85,36 @@ def stored_documents(accounts: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def file_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Relative path and size of every file under ``root`` (contents are not read)."""
+    """Path from the root's own name on, and size, of every file under ``root`` (contents are not read)."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
              .select("path", "length"))
     prefix = root.rstrip("/").rsplit("/", 1)[0] + "/"
-    return files.select(F.substring_index(F.col("path"), prefix, -1).alias("rel_path"), "length")
-
+    return files.select(F.substring_index(F.col("path"), prefix, -1).alias("path"),
+                        F.col("length").alias("size_bytes"))
 
-def resolve_attachments(documents: DataFrame, staff: DataFrame,
-                        files: DataFrame | None) -> DataFrame:
-    """Owning rep of each document and whether its file is present.
 
-    ``exists`` is null when no listing of the upload root is given.
-    """
+def resolve_attachments(documents: DataFrame, staff: DataFrame, files: DataFrame) -> DataFrame:
+    """Owning rep of each document and whether its file is among ``files`` (path)."""
     reps = staff.select(F.col("id").alias("owner_rep_id"), F.col("name").alias("rep_name"))
-    out = documents.join(reps, "owner_rep_id", "left")
-    if files is None:
-        present = F.lit(None).cast("boolean")
-    else:
-        listed = files.select(F.col("rel_path").alias("file_path"), F.lit(True).alias("__hit"))
-        out = out.join(listed.distinct(), "file_path", "left")
-        present = F.coalesce(F.col("__hit"), F.lit(False))
+    listed = files.select("path").distinct().withColumn("hit", F.lit(True))
+    out = (documents.withColumn("path", under_root(F.col("file_path")))
+           .join(reps, "owner_rep_id", "left").join(listed, "path", "left"))
     return out.select("kind", "doc_id", "owner_id", "file_path", "owner_rep_id", "rep_name",
-                      present.alias("exists"))
+                      F.coalesce("hit", F.lit(False)).alias("exists"))
+
+
+def unmatched_attachments(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Records without a stored file, and stored files (id, path) without a record.
+
+    ``documents`` are those of ``stored_documents``; records without a path are left out.
+    """
+    source = F.when(F.col("kind") == "kyc", "document").otherwise("receipt")
+    records = documents.where("file_path <> ''").select(
+        source.alias("source"), F.col("doc_id").alias("ref_id"), under_root(F.col("file_path")).alias("path"),
+        F.col("owner_rep_id").alias("rep_id"))
+    columns = ["issue", "source", "ref_id", "path", "rep_id"]
+    missing = records.join(files.select("path"), "path", "left_anti").withColumn("issue", F.lit("missing"))
+    unused = files.join(records.select("path"), "path", "left_anti").select(
+        F.lit("unused").alias("issue"), F.lit("file").alias("source"), F.col("id").alias("ref_id"), "path",
+        F.lit(None).cast("bigint").alias("rep_id"))
+    return missing.select(columns).unionByName(unused)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldledger.functions.text import base_name, blank_to_null, fold_key, split_lines, trim_ws
+from fieldledger.functions.text import base_name, blank_to_null, enum_label, fold_key, split_lines, trim_ws
 from fieldledger.operators.ordinals import with_position
 from fieldledger.operators.scope import archive_scope, live, optional_filters
 
@@ -156,27 +156,24 @@ def user_roster(staff: DataFrame, show: str = "live") -> DataFrame:
                          ["id", "name", "email", "role", "status", "region", "monthly_target"])
 
 
-CONTACT_EXPORT_COLUMNS = ["No", "Client", "Type", "Contact person", "Role", "Phone", "Email",
-                          "Region", "City", "Address", "KYC status", "Credit limit",
-                          "Credit days", "Payment terms", "Licence no", "Tax PIN", "Rep",
-                          "Rep phone", "Created", "Client id"]
+# The header of the contacts export.
+CONTACT_EXPORT_COLUMNS = ["#", "Name", "Type", "Contact Person", "Role", "Phone", "Email", "City", "Region",
+                          "KYC Status", "License No", "KRA PIN", "Assigned Rep", "Rep Phone", "Credit Limit",
+                          "Payment Terms", "Credit Period (Days)", "Accountant", "Accountant Phone", "Registered"]
 
 
 def contacts_export(contacts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The contacts list as its 20 export columns, numbered from 1 in list order.
+    """The contacts list as its 20 export columns, sorted and numbered from 1 in list order.
 
     Type and KYC status are capitalised and the credit limit has thousands
     separators; blank fields export as empty strings.
     """
-    from fieldledger.functions.text import enum_label
-    extra = accounts.select("id", "contact_role", "address", "payment_terms", "license_no",
-                            "tax_pin", "created_at")
-    j = contacts.join(extra, "id", "left")
-    cols = [F.col("position"), F.col("name"), enum_label(F.col("type")), F.col("contact_person"),
-            F.col("contact_role"), F.col("phone"), F.col("email"), F.col("region"), F.col("city"),
-            F.col("address"), enum_label(F.col("kyc_status")),
-            F.format_number(F.round(F.col("credit_limit"), 2), 2), F.col("credit_period_days"),
-            F.col("payment_terms"), F.col("license_no"), F.col("tax_pin"), F.col("rep_name"),
-            F.col("rep_phone"), F.date_format("created_at", "yyyy-MM-dd"), F.col("id")]
-    return j.select(*[F.coalesce(c.cast("string"), F.lit("")).alias(n)
-                      for c, n in zip(cols, CONTACT_EXPORT_COLUMNS)])
+    extra = accounts.select("id", "contact_role", "payment_terms", "license_no", "tax_pin", "accountant_name",
+                            "accountant_phone", "created_at")
+    cols = [F.col("position"), F.col("name"), enum_label(F.col("type")), F.col("contact_person"), F.col("contact_role"),
+            F.col("phone"), F.col("email"), F.col("city"), F.col("region"), enum_label(F.col("kyc_status")),
+            F.col("license_no"), F.col("tax_pin"), F.col("rep_name"), F.col("rep_phone"),
+            F.format_number(F.round(F.col("credit_limit"), 2), 2), F.col("payment_terms"), F.col("credit_period_days"),
+            F.col("accountant_name"), F.col("accountant_phone"), F.date_format("created_at", "yyyy-MM-dd HH:mm:ss")]
+    return contacts.join(extra, "id", "left").orderBy("position").select(
+        *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for c, n in zip(cols, CONTACT_EXPORT_COLUMNS, strict=True)])

@@ -46,14 +46,18 @@ def invoice_totals(invoices: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("payment_status") == status).alias("status_matches"))
 
 
+def discount_of_amounts():
+    """The discount that a line's total implies, in percent; 0 without a quantity or price."""
+    gross = F.col("qty").cast("DECIMAL(20,0)") * F.col("unit_price")
+    return F.when((F.col("qty") > 0) & (F.col("unit_price") > 0),
+                  F.round((F.lit(Decimal("1")) - F.col("line_total") / gross) * 100, 2)) \
+        .otherwise(F.lit(Decimal("0"))).cast("DECIMAL(5,2)")
+
+
 def implied_discount(lines: DataFrame) -> DataFrame:
     """Stored discount, or the one implied by the stored line total on legacy lines."""
-    gross = F.col("qty").cast("DECIMAL(20,0)") * F.col("unit_price")
-    implied = F.when((F.col("qty") > 0) & (F.col("unit_price") > 0),
-                     F.round((F.lit(Decimal("1")) - F.col("line_total") / gross) * 100, 2)) \
-        .otherwise(F.lit(Decimal("0")))
     return lines.select(
-        "id", F.coalesce(F.col("disc_pct"), implied).cast("DECIMAL(5,2)").alias("disc_pct"),
+        "id", F.coalesce(F.col("disc_pct"), discount_of_amounts()).alias("disc_pct"),
         F.col("disc_pct").isNull().alias("implied"))
 
 

@@ -4,13 +4,16 @@ import glob
 import json
 import os
 from collections import Counter
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 import pytest
 
-from fieldledger.plans import listing_jobs, report_jobs
+from fieldledger.plans import extract_jobs, listing_jobs, report_jobs
+from fieldledger.operators import attachments as A
 from fieldledger.operators import clients as CL
 from fieldledger.sources.catalog import Tables
+from fieldledger.sources.workspace import fresh_batch
 from tests.conftest import oracle_dirs
 from tests.oracle import norm
 
@@ -47,8 +50,26 @@ def test_contacts_csv_round_trip(spark):
     direct = CL.contacts_export(CL.client_contacts(t.accounts, t.staff), t.accounts)
     assert exported.columns == CL.CONTACT_EXPORT_COLUMNS
     assert rows(exported.fillna("")) == rows(direct)
-    assert sorted(int(r["No"]) for r in exported.collect()) == list(
-        range(1, exported.count() + 1))
+    assert [int(r["#"]) for r in exported.collect()] == list(range(1, exported.count() + 1))
+    # An accountant's name must be that of the client in the same row.
+    names = {(a["name"], a["accountant_name"] or "") for a in t.accounts.select("name", "accountant_name").collect()}
+    assert {(r["Name"], r["Accountant"] or "") for r in exported.collect()} <= names
+
+
+def test_old_extracts_are_upgraded_once(spark):
+    # Two made-up invoice lines: one with a discount of 12.5% in its total, one without a quantity.
+    old = spark.createDataFrame([(1, 7, 3, 2, D("10.00"), D("17.50"), D("5.00"), D("0.88")),
+                                 (2, 7, 3, 0, D("10.00"), D("0.00"), D("5.00"), D("0.00"))],
+                                "id BIGINT, sale_id BIGINT, product_id BIGINT, qty INT, unit_price DECIMAL(14,2), "
+                                "line_total DECIMAL(14,2), commission_pct DECIMAL(5,2), commission_amount DECIMAL(14,2)")
+    new = extract_jobs.upgraded(old, "invoice_lines")
+    assert {r["id"]: r["disc_pct"] for r in new.collect()} == {1: D("12.50"), 2: D("0.00")}
+    assert extract_jobs.upgraded(new, "invoice_lines").collect() == new.collect()
+    folder = f"{fresh_batch(spark, 'tests')}/extract"
+    old.write.parquet(f"{folder}/invoice_lines.parquet")
+    got = {r["table_name"]: (r["row_count"], r["added_columns"]) for r in extract_jobs.upgrade_extract(spark, folder).collect()}
+    assert got["invoice_lines"] == (2, ["disc_pct"])
+    assert got["staff"][0] == 0 and "email" in got["staff"][1]
 
 
 @pytest.mark.parametrize("base", oracle_dirs(), ids=lambda p: p.rsplit("/", 1)[-1])
@@ -63,3 +84,16 @@ def test_active_clients_within_two_percent(spark, base):
     assert set(got) == set(exact)
     for bucket, ids in exact.items():
         assert abs(got[bucket] - len(ids)) <= 0.02 * len(ids)
+
+
+def test_files_under_an_upload_folder_are_found(spark, tmp_path):
+    # Made-up files; one record below has none.
+    folder = tmp_path / "uploads" / "kyc" / "7"
+    folder.mkdir(parents=True)
+    (folder / "1_form.pdf").write_bytes(b"abc")
+    files = A.file_listing(spark, f"{tmp_path}/uploads")
+    assert [tuple(r) for r in files.collect()] == [("uploads/kyc/7/1_form.pdf", 3)]
+    docs = spark.createDataFrame([("kyc", 1, 7, "/uploads/kyc/7/1_form.pdf", 2), ("kyc", 2, 7, "uploads/kyc/7/2_form.pdf", 2)],
+                                 "kind STRING, doc_id BIGINT, owner_id BIGINT, file_path STRING, owner_rep_id BIGINT")
+    staff = spark.createDataFrame([(2, "Rep")], "id BIGINT, name STRING")
+    assert {r["doc_id"]: r["exists"] for r in A.resolve_attachments(docs, staff, files).collect()} == {1: True, 2: False}
