@@ -31,7 +31,12 @@ SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
 BLOCK = 512
-SLACK = 0.06
+#: Registers of the finer sketch that decides which pairs are worth an exact comparison.
+FINE = 512
+#: How far the agreement of two sketches may fall short of the similarity: four standard
+#: deviations at 0.8, which about one pair in 20,000 exceeds.
+SLACK = 0.15
+FINE_SLACK = 0.075
 SLICE = 1 << 19
 TEXTS = 2048
 
@@ -96,15 +101,21 @@ def _signed(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """doc_id, the shingles of the text, and an 8-bit sketch of them per fine register."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, shingles(own, width)[0].view(np.int64)) for row, own in words(batch.column("text"))]
+            found = [(row, shingles(own, width)[0]) for row, own in words(batch.column("text"))]
+            fine: list[bytes] = []
+            for at in range(0, len(found), TEXTS):
+                signed = signatures([(s, np.ones(len(s))) for _, s in found[at:at + TEXTS]], FINE)
+                fine += [own.tobytes() for own in (mix64(signed) & np.uint64(0xFF)).astype(np.uint8)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array([r for r, _ in found], pa.int64())),
-                "items": pa.array([s for _, s in found], pa.list_(pa.int64()))})
+                "items": pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64())),
+                "fine": pa.array(fine, pa.binary())})
 
     return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, items array<long>")
+        sets, "doc_id long, items array<long>, fine binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -115,7 +126,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _remaining(buckets: DataFrame, signed: DataFrame, roots: DataFrame, similarity: float, bands: int) -> DataFrame:
+def _remaining(buckets: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, bands: int) -> DataFrame:
     """Promising pairs of different groups within buckets, found block against block.
 
     A pair that shares several buckets leaves only the first. For a text and another group
@@ -125,28 +136,30 @@ def _remaining(buckets: DataFrame, signed: DataFrame, roots: DataFrame, similari
         "key", "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                        F.count("*").alias("n")).where("low < high")
-    rows = (grouped.join(mixed.select("key", "n"), "key").join(signed.select("doc_id", "sketch"), "doc_id")
+    rows = (grouped.join(mixed.select("key", "n"), "key").join(sketches, "doc_id")
             .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)).cast("int")))
-    blocks = rows.groupBy("key", "band", "block").agg(F.collect_list(F.struct("doc_id", "root", "sketch")).alias("own"))
+    blocks = rows.groupBy("key", "band", "block").agg(F.collect_list(F.struct("doc_id", "root", "sketch", "fine")).alias("own"))
     left = blocks.select("key", "band", F.col("block").alias("i"), F.col("own").alias("left"))
     right = blocks.select("key", F.col("block").alias("j"), F.col("own").alias("right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def side(own: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def side(own: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
             return (own.field("doc_id").to_numpy(), own.field("root").to_numpy(),
-                    np.stack([np.frombuffer(s, np.uint16) for s in own.field("sketch").to_pylist()]))
+                    np.stack([np.frombuffer(s, np.uint16) for s in own.field("sketch").to_pylist()]),
+                    np.stack([np.frombuffer(s, np.uint8) for s in own.field("fine").to_pylist()]))
 
         for batch in batches:
             a, b = [], []
             for k, band in enumerate(batch.column("band").to_pylist()):
-                x, x_root, x_sketch = side(batch.column("left")[k].values)
-                y, y_root, y_sketch = side(batch.column("right")[k].values)
+                x, x_root, x_sketch, x_fine = side(batch.column("left")[k].values)
+                y, y_root, y_sketch, y_fine = side(batch.column("right")[k].values)
                 for i in range(len(x)):
                     same = y_sketch == x_sketch[i]
-                    near = same.mean(axis=1)
-                    fit = np.flatnonzero((near >= similarity - SLACK) & (y_root != x_root[i]))
+                    fit = np.flatnonzero((same.mean(axis=1) >= similarity - SLACK) & (y_root != x_root[i]))
                     fit = fit[same[fit].reshape(len(fit), bands, x_sketch.shape[1] // bands).all(axis=2).argmax(axis=1) == band]
-                    fit = fit[np.argsort(-near[fit], kind="stable")]
+                    near = (y_fine[fit] == x_fine[i]).mean(axis=1)
+                    fit, near = fit[near >= similarity - FINE_SLACK], near[near >= similarity - FINE_SLACK]
+                    fit = fit[np.argsort(-near, kind="stable")]
                     fit = fit[np.unique(y_root[fit], return_index=True)[1]]
                     a += [x[i]] * len(fit)
                     b += y[fit].tolist()
@@ -181,7 +194,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
         F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
     links = saved(_verified(pairs, sets, similarity), "verified")
     roots = connected_components(links)
-    more = saved(_verified(_remaining(buckets, texts, roots, similarity, bands), sets, similarity), "verified")
+    sketches = saved(texts.select("doc_id", "sketch").join(sets.select("doc_id", "fine"), "doc_id"), "sketches")
+    more = saved(_verified(_remaining(buckets, sketches, roots, similarity, bands), sets, similarity), "verified")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
     grouped = (signed.select("doc_id", "digest").join(copies, "digest")

@@ -87,6 +87,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {i: find(i) for i in range(len(texts))}
 
 
+def edited(rng, words, runs):
+    """The words with each run (start, length) replaced by new ones."""
+    own = list(words)
+    for start, length in runs:
+        own[start:start + length] = [f"new{rng.randrange(10**12)}" for _ in range(length)]
+    return own
+
+
+def groups_of(spark, texts):
+    return [r.group_id for r in near_dedup.near_duplicates(documents(spark, texts)).orderBy("doc_id").collect()]
+
+
+def test_near_duplicates_just_above_the_threshold(spark):
+    """Of the 14 texts of a family the first two are 0.801 alike, all others 0.789 or less."""
+    rng = random.Random(13)
+    texts = []
+    for _ in range(150):
+        base = sentence(rng, 140).split()
+        texts += [" ".join(edited(rng, base, [(5 + 9 * k, (3, 4)[k] if k < 2 else 5)])) for k in range(14)]
+    assert groups_of(spark, texts) == [i - (i % 14 == 1) for i in range(2100)]
+
+
 def test_probminhash_estimates_probability_jaccard():
     items = mix64(np.arange(1, 301, dtype=np.uint64))
     a, b = (items[:200], np.ones(200)), (items[50:], np.full(250, 2.0))
