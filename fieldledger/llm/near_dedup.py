@@ -9,7 +9,8 @@ than every register, so most shingles cost one or two draws.
 Registers are banded. Within a band's bucket every text is compared with one leader,
 which is linear in the bucket. Buckets whose texts are then still in several groups
 go through a second comparison: signatures block against block inside tasks, of which
-only promising pairs leave. All pairs kept have an exact shingle Jaccard similarity
+only promising pairs leave. The closest of them are verified first; then all that still
+lie between different groups. All pairs kept have an exact shingle Jaccard similarity
 at or above the threshold; groups are the connected components of these links.
 """
 
@@ -126,12 +127,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
             .where(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
 
-def _remaining(buckets: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, bands: int) -> DataFrame:
+def _remaining(buckets: DataFrame, sketches: DataFrame, roots: DataFrame, similarity: float, bands: int,
+               closest: bool) -> DataFrame:
     """Promising pairs of different groups within buckets, found block against block.
 
-    A pair that shares several buckets leaves only the first. For a text and another group
-    only the pair with the closest signatures in a bucket is returned.
+    A pair that shares several buckets leaves only the first. With ``closest``, only pairs
+    whose sketches reach the similarity are returned, and for a text and another group only
+    the best one of two blocks: enough to join most groups, but not to keep the others apart.
     """
+    least = similarity if closest else similarity - FINE_SLACK
     grouped = buckets.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     mixed = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"),
@@ -158,9 +162,10 @@ def _remaining(buckets: DataFrame, sketches: DataFrame, roots: DataFrame, simila
                     fit = np.flatnonzero((same.mean(axis=1) >= similarity - SLACK) & (y_root != x_root[i]))
                     fit = fit[same[fit].reshape(len(fit), bands, x_sketch.shape[1] // bands).all(axis=2).argmax(axis=1) == band]
                     near = (y_fine[fit] == x_fine[i]).mean(axis=1)
-                    fit, near = fit[near >= similarity - FINE_SLACK], near[near >= similarity - FINE_SLACK]
-                    fit = fit[np.argsort(-near, kind="stable")]
-                    fit = fit[np.unique(y_root[fit], return_index=True)[1]]
+                    fit, near = fit[near >= least], near[near >= least]
+                    if closest:
+                        fit = fit[np.argsort(-near, kind="stable")]
+                        fit = fit[np.unique(y_root[fit], return_index=True)[1]]
                     a += [x[i]] * len(fit)
                     b += y[fit].tolist()
             yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -195,9 +200,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIM
     links = saved(_verified(pairs, sets, similarity), "verified")
     roots = connected_components(links)
     sketches = saved(texts.select("doc_id", "sketch").join(sets.select("doc_id", "fine"), "doc_id"), "sketches")
-    more = saved(_verified(_remaining(buckets, sketches, roots, similarity, bands), sets, similarity), "verified")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    # Once the closest pairs have joined most groups, every promising pair between groups is compared.
+    for closest in (True, False):
+        more = saved(_verified(_remaining(buckets, sketches, roots, similarity, bands, closest), sets, similarity), "verified")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
     grouped = (signed.select("doc_id", "digest").join(copies, "digest")
                .join(roots.withColumnRenamed("id", "copy_of"), "copy_of", "left")
                .select("doc_id", F.coalesce("root", "copy_of").alias("group_id"), "copy_of"))

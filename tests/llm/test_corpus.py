@@ -109,6 +109,17 @@ def test_near_duplicates_just_above_the_threshold(spark):
     assert groups_of(spark, texts) == [i - (i % 14 == 1) for i in range(2100)]
 
 
+def test_groups_join_by_any_of_their_pairs(spark):
+    """Two pairs of texts, of which only one text each is 0.801 like the other; the rest are 0.789 alike or less."""
+    rng = random.Random(14)
+    texts = []
+    for _ in range(100):
+        first = sentence(rng, 140).split()
+        second = edited(rng, first, [(30, 1), (60, 1), (90, 1)])
+        texts += [" ".join(own) for own in (first, edited(rng, first, [(139, 1)]), second, edited(rng, second, [(0, 1)]))]
+    assert groups_of(spark, texts) == [i - i % 4 for i in range(400)]
+
+
 def test_probminhash_estimates_probability_jaccard():
     items = mix64(np.arange(1, 301, dtype=np.uint64))
     a, b = (items[:200], np.ones(200)), (items[50:], np.full(250, 2.0))
