@@ -1,9 +1,9 @@
 """Near duplicates by ProbMinHash signatures, banding and verification.
 
-A text is a weighted set of word shingles. Every shingle is a Poisson process whose
-rate is its weight; each arrival lands in a random register, and a register keeps
+A text is the set of its word shingles; how often one occurs in it doesn't count. In a
+signature every shingle is a Poisson process whose rate is its weight, here 1; each arrival lands in a random register, and a register keeps
 its earliest arrival. Two texts agree in a register with the probability Jaccard
-similarity of their weights. A shingle stops as soon as its next arrival is later
+similarity of their weights, which for equal weights is the Jaccard similarity. A shingle stops as soon as its next arrival is later
 than every register, so most shingles cost one or two draws.
 
 Registers are banded. Within a band's bucket every text is compared with one leader,
@@ -82,15 +82,15 @@ def _signed(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = mix64(np.arange(bands * rows, dtype=np.uint64) + np.uint64(77))
         for batch in batches:
-            found = [(row, *shingles(own, width)) for row, own in words(batch.column("text"))]
+            found = [(row, shingles(own, width)[0]) for row, own in words(batch.column("text"))]
             sketch: list[bytes | None] = [None] * batch.num_rows
             keys: list[np.ndarray | None] = [None] * batch.num_rows
             for at in range(0, len(found), TEXTS):
                 part = found[at:at + TEXTS]
-                signed = signatures([(h, 1 + np.log(n)) for _, h, n in part], bands * rows)
+                signed = signatures([(h, np.ones(len(h))) for _, h in part], bands * rows)
                 low = (mix64(signed) & np.uint64(0xFFFF)).astype(np.uint16)
                 banded = mix64((mix64(signed ^ salt)).reshape(len(part), bands, rows).sum(axis=2, dtype=np.uint64))
-                for (row, _, _), small, key in zip(part, low, banded.view(np.int64), strict=True):
+                for (row, _), small, key in zip(part, low, banded.view(np.int64), strict=True):
                     sketch[row], keys[row] = small.tobytes(), key
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "digest": batch.column("digest"),
@@ -177,7 +177,7 @@ def _remaining(buckets: DataFrame, sketches: DataFrame, roots: DataFrame, simila
 
 def near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Group documents whose word shingles have at least the given Jaccard similarity.
+    """Group documents whose sets of word shingles have at least the given Jaccard similarity.
 
     Needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
     Identical texts always share a group, empty and null texts too; a text without

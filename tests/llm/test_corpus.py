@@ -120,6 +120,16 @@ def test_groups_join_by_any_of_their_pairs(spark):
     assert groups_of(spark, texts) == [i - i % 4 for i in range(400)]
 
 
+def test_repeated_passages_count_once(spark):
+    """Pairs 0.83 alike, where one text repeats what the other lacks."""
+    rng = random.Random(15)
+    texts = []
+    for _ in range(20):
+        shared, extra = sentence(rng, 504), sentence(rng, 100)
+        texts += [shared, shared + f" {extra}" * 30]
+    assert groups_of(spark, texts) == [i - i % 2 for i in range(40)]
+
+
 def test_probminhash_estimates_probability_jaccard():
     items = mix64(np.arange(1, 301, dtype=np.uint64))
     a, b = (items[:200], np.ones(200)), (items[50:], np.full(250, 2.0))
