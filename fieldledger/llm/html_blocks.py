@@ -12,6 +12,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is never shown as text of the page.
 HIDDEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "svg", "iframe", "object"}
+#: Hidden elements that other markup ends if their own end is missing; the others then hide the rest of the page.
+BREAKABLE = {"select", "svg"}
 #: Elements without content.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that flow within a line; all others begin and end a block.
@@ -67,9 +69,11 @@ def leaf_blocks(html: str) -> list[Block]:
                 if stack[depth][0] == tag:
                     del stack[depth:]
                     break
+        elif tag == "svg" and match[3].endswith("/"):
+            continue  # closed by its own tag
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else at if tag in BREAKABLE else len(html)
         elif tag not in EMPTY:
             if tag not in INLINE:  # ends an open paragraph and what is open inside it
                 open_ = [t for t, _ in stack]

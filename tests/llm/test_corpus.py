@@ -326,6 +326,13 @@ def test_main_text_of_held_out_layouts():
     assert wrong < 0.02 * total
 
 
+@pytest.mark.parametrize("icon", ['<svg class="x"/>', "<svg/>", "<svg>", '<svg class="x"><title>No</title></svg>'])
+def test_text_after_an_icon_is_kept(icon):
+    assert [b.text for b in html_blocks.leaf_blocks(f"<p>One</p>{icon}<p>Two</p>")] == ["One", "Two"]
+    if icon.endswith("/>"):
+        assert [b.text for b in html_blocks.leaf_blocks(f"{icon}<p>One</p><svg>No</svg><p>Two")] == ["One", "Two"]
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>T</title><script>var a="<p>";</script></head><body><nav><a href="/">Home</a></nav>'
             '<article><h1>All  about\n it</h1><p>First &amp; <b>best.<p>Second<br>line.<div class="ad">Buy this.</div>'
