@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm import (exact_dedup, language_id, main_text, mixture, near_dedup, neighbours,
-                             packing, quality, toxicity, url_rules)
+from fieldledger.llm import (exact_dedup, filter_audit, language_id, main_text, merkle, mixture, near_dedup, neighbours,
+                             packing, quality, toxicity, url_rules, warc)
 from fieldledger.llm.common import fold, table
 
 
@@ -79,3 +79,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract(table(spark, folder, "pages"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to a web archive and read back from it."""
+    return warc.archive_pages(table(spark, folder, "pages"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against a copy in which a third lost its capitals."""
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return merkle.manifest(table(spark, folder, "documents"), F.when(fold(F.col("doc_id"), 3) == 0, lowered).otherwise(F.col("text")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes, in every order, by language."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
