@@ -8,29 +8,33 @@ from pyspark.sql import functions as F
 from fieldledger.llm.common import saved
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """The smallest id each linked id can reach: rows of (id, root).
 
-    ``links`` has columns a and b. Each step links every id to the smallest id
+    ``links`` has columns a and b. Each round links every id to the smallest id
     among its neighbours, first for its larger and then for its smaller neighbours,
-    until nothing changes; a component ends as a star around its smallest id.
-    Ids without links have no row.
+    until every component is a star around its smallest id. Ids without links have no row.
+    With ``rounds``, it stops after so many; ids with one root are then connected, but
+    ids of one component may still have different roots.
     """
-    edges = saved(_oriented(links), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 40)))).first()
-        if state == before or not state[0]:
-            break
-        before = state
-        edges = saved(_small_star(_large_star(edges)), "links")
-    roots = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-    return roots.union(roots.select("root", "root").distinct())
+    edges = saved(_oriented(links).distinct(), "links")
+    done = 0
+    while done != rounds and not _stars(edges):
+        edges = saved(_small_star(_large_star(edges)).distinct(), "links")
+        done += 1
+    roots = edges.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "id")
+    return roots.union(roots.select("root", "root").distinct()).groupBy("id").agg(F.min("root").alias("root"))
+
+
+def _stars(edges: DataFrame) -> bool:
+    """Whether every id has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
 
 
 def _oriented(links: DataFrame) -> DataFrame:
-    return (links.where("a <> b")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
