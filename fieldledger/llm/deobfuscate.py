@@ -1,9 +1,11 @@
 """Restoring disguised words with a noisy-channel model.
 
-A disguised word is a lattice: each sign may stand for itself, for a letter it looks
-like or for nothing, and a run of one letter for fewer of it. Viterbi decoding finds
-the reading that is most probable under a character language model and the cost of
-each disguise. Only words that look disguised are decoded; each distinct one once.
+A disguised word is a lattice: each sign may stand for a letter it looks like or for
+nothing, a run of one letter for fewer of it, and a mark or gap between letters for
+nothing or for the end of a word. Viterbi decoding finds the reading that is most probable
+under a character language model and the cost of each disguise. Words are decoded, each
+distinct one once, if they mix letters with signs, digits or inner marks, hold a letter
+three times in a row, or double most of their letters.
 """
 
 from __future__ import annotations
@@ -23,15 +25,26 @@ from fieldledger.llm.common import byte_view
 LOOKS_LIKE = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 ORDER = 4
+LONGEST = 256
 _SYMBOLS = 27  # a to z, and 0 for everything else
 
 _SIGNS = "".join(map(re.escape, LOOKS_LIKE))
+_LETTER = r"[^\W\d_]"
+_SIGN = rf"(?:{_LETTER}|[{_SIGNS}])"
+_MARK = r"[.\-_*/~]"
 _ENDING = re.compile(r"(?:([^\w\s])\1{2,}|[.,;:!?\"')\]}*_~-])+$")
 _OPENING = re.compile(r"^[\"'(\[{*_~.,;:-]+")
-_LONG_RUN = re.compile(r"([a-z])\1\1")
-#: At least two letters among look-alikes, or single letters kept apart by marks.
-_DISGUISED = re.compile(rf"(?=[^a-z]*[a-z][^a-z]*[a-z])[a-z{_SIGNS}]+|[a-z{_SIGNS}](?:[.\-_*/~][a-z{_SIGNS}]){{2,}}")
-_SPACED = re.compile(rf"(?<![^\s\"'(\[])(?:[a-z{_SIGNS}] ){{2,}}[a-z{_SIGNS}](?![^\s.,;:!?\"')\]])")
+_LONG_RUN = re.compile(rf"({_LETTER})\1\1")
+_RUN = re.compile(rf"({_LETTER})\1*")
+#: Letters and look-alikes, with single marks between them.
+_DISGUISED = re.compile(rf"(?=.*{_LETTER}){_SIGN}+(?:{_MARK}{_SIGN}+)*")
+#: Single letters kept apart by white space.
+_SPACED = re.compile(rf"(?<![^\s\"'(\[])(?:{_SIGN}\s{{1,8}}){{2,}}{_SIGN}(?![^\s.,;:!?\"')\]])")
+
+
+def _mostly_doubled(word: str) -> bool:
+    runs = [len(run[0]) for run in _RUN.finditer(word)]
+    return sum(n > 1 for n in runs) > len(runs) / 2 and len(runs) > 1
 
 
 def character_counts(texts: DataFrame) -> np.ndarray:
@@ -70,31 +83,45 @@ class Restorer:
 
     @staticmethod
     def lattice(word: str) -> list[list[tuple[str, float]]]:
-        """For each sign, or run of a letter, its readings and their costs."""
+        """For each sign, run of a letter or gap, its readings and their costs."""
         steps: list[list[tuple[str, float]]] = []
-        for run in re.finditer(r"(.)\1*", word):
+        gaps = [len(gap) for gap in re.findall(r"\s+", word)]
+        for run in re.finditer(r"\s+|(\S)\1*", word):
             sign, n = run[1], len(run[0])
-            if sign in LOOKS_LIKE:
-                single = [(letter, 1.0) for letter in LOOKS_LIKE[sign]] + [("", 9.0)]
-                steps += [single] * n
-            elif "a" <= sign <= "z":
-                steps.append([(sign * n, 0.0 if n < 3 else 8.0)] + [(sign * k, 0.5) for k in (1, 2) if k < n and n > 2])
+            if sign is None:  # a wider gap than the others ends a word
+                steps.append([(" ", 0.0)] if n > min(gaps) else [("", 0.0), (" ", 3.0)])
+            elif sign in LOOKS_LIKE:
+                steps += [[(letter, 1.0) for letter in LOOKS_LIKE[sign]] + [("", 9.0)]] * n
+            elif sign.isalpha():
+                own = [(sign * n, 0.0 if n < 3 else 8.0)]
+                steps.append(own + [(sign * k, 1.5 if n == 2 else 0.5) for k in (1, 2) if k < n])
             else:
-                steps.append([("", 0.5)])
+                steps.append([("", 0.5), (" ", 0.5)])
         return steps
 
+    def cost(self, text: str, state: tuple[int, int, int] = (0, 0, 0)) -> tuple[float, tuple[int, int, int]]:
+        """How improbable the next letters are after a state, and the state after them."""
+        total = 0.0
+        for letter in text:
+            code = ord(letter) - 96 if "a" <= letter <= "z" else 0
+            total += self._cost[state][code]
+            state = (state[1], state[2], code)
+        return total, state
+
     def restore(self, word: str) -> str:
-        """The most probable reading of one lower-case word."""
+        """The most probable reading of one lower-case word; several words if it holds several.
+
+        What is longer than any word is read in pieces, so that the work grows with its length only.
+        """
+        if len(word) > LONGEST:
+            return "".join(self.restore(word[at:at + LONGEST]) for at in range(0, len(word), LONGEST))
         best: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
         for readings in [*self.lattice(word), [("\0", 0.0)]]:
             after: dict[tuple[int, int, int], tuple[float, str]] = {}
             for state, (cost, text) in best.items():
                 for letters, price in readings:
-                    own, now = cost + price, state
-                    for letter in letters:
-                        code = max(0, ord(letter) - 96)
-                        own += self._cost[now][code]
-                        now = (now[1], now[2], code)
+                    own, now = self.cost(letters, state)
+                    own += cost + price
                     if now not in after or own < after[now][0]:
                         after[now] = (own, text + letters)
             best = after
@@ -108,13 +135,13 @@ class WordReader:
 
     def __init__(self, restorer: Restorer) -> None:
         self._restorer = restorer
-        self._known: dict[str, str] = {}
+        self._known: dict[str, list[str]] = {}
 
-    def _read(self, token: str) -> str:
+    def _read(self, token: str) -> list[str]:
         word = token if token.isalpha() else _OPENING.sub("", _ENDING.sub("", token))
-        if _LONG_RUN.search(word) or not word.isalpha() and _DISGUISED.fullmatch(word):
-            return self._restorer.restore(word)
-        return word
+        if _LONG_RUN.search(word) or _mostly_doubled(word) or not word.isalpha() and _DISGUISED.fullmatch(word):
+            return self._restorer.restore(word).split()
+        return [word]
 
     def words(self, text: str) -> list[str]:
         if len(self._known) > self.MOST_REMEMBERED:
@@ -124,5 +151,7 @@ class WordReader:
         for token in set(tokens):
             if token not in self._known:
                 self._known[token] = self._read(token)
-        spelled = [self._restorer.restore(run[0].replace(" ", "")) for run in _SPACED.finditer(text)]
-        return [self._known[token] for token in tokens] + spelled
+        found = [word for token in tokens for word in self._known[token]]
+        for run in _SPACED.finditer(text):
+            found += self._restorer.restore(run[0]).split()
+        return found

@@ -108,6 +108,10 @@ def train(labelled: DataFrame, label: str = "lang", rows_per_language: int = ROW
     return LanguageModel(languages, code, np.vstack([weights, bias]), trust)
 
 
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel, keep: list[Column | str] | None = None) -> DataFrame:
     """Predict each text's language.
 
@@ -132,7 +136,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[Column | str] | N
             yield pa.RecordBatch.from_pydict(out)
 
     rows = docs.select("doc_id", *(keep or []), "text",
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+                       has_letter("text").alias("lettered"))
     schema = (rows.drop("text", "lettered").schema.add("lang_pred", "string").add("score", "double")
               .add("ambiguous", "boolean"))
     if not model.languages:

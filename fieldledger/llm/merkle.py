@@ -139,7 +139,8 @@ def manifest(docs: DataFrame, altered: Column) -> DataFrame:
     Nulls count as values of their own; texts are hashed whole.
     """
     fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    leaves = docs.select("doc_id", "lang", digest(*fields, F.col("text")).alias("leaf"), digest(*fields, altered).alias("found"))
+    leaves = saved(docs.select("doc_id", "lang", digest(*fields, F.col("text")).alias("leaf"),
+                               digest(*fields, altered).alias("found")), "leaves")
     proven = proofs(leaves, "lang", "doc_id").withColumn("folded_root", folded(F.col("found"), F.col("path")))
     return proven.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -23,6 +23,9 @@ SAMPLE = 4000
 PARTS = 16
 GRAPH_DEGREE = 10
 RECALL = 0.97
+#: How many vectors a part should hold, and how many sampled ones it takes to learn one.
+ROWS_PER_PART = 1 << 16
+SAMPLED_PER_PART = 60
 BLOCK = 8192
 QUERY_BLOCK = 1024
 
@@ -127,56 +130,67 @@ def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, id
     return query_ids[row[best]], ids[column[best]], exact[best]
 
 
-def search(rows: DataFrame, is_query: Column, k: int = 20, parts: int = PARTS, sample: int = SAMPLE,
+def search(rows: DataFrame, is_query: Column, k: int = 20, parts: int | None = None, sample: int = SAMPLE,
            recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest vectors, by inner product, of every row that is a query.
 
     Needs ``vec_id`` (unique, not null) and ``embedding``; other columns are ignored. Null and
     zero vectors, those with null or non-finite components, and those of another width than
-    the sample's widest take no part. All other rows are indexed; only the partition is learned
-    from about ``sample`` of them. A query never finds itself. Returns query_id, rank (from 1),
-    vec_id and score (in double precision), ties to the smaller vec_id.
+    the most common one take no part. All other rows are indexed; only the partition is learned
+    from about ``sample`` of them. By default the number of parts grows with the table, as far as
+    the sample can tell them apart. A query never finds itself. Returns query_id, rank (from 1),
+    vec_id and score (in double precision), ties to the smaller vec_id: ``k`` rows per query, or all
+    other vectors if there are fewer.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
                          is_query.alias("is_query")).where(finite & F.exists("embedding", lambda x: x != 0))
-    total = usable.count()
-    chosen = [r["embedding"] for r in usable.where(unit_hash(F.col("vec_id")) < sample / max(total, 1))
-              .select("embedding").collect()] or [r["embedding"] for r in usable.select("embedding").take(1)]
-    if not chosen:
+    common = usable.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
+    if common is None:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    width = max(map(len, chosen))
-    vectors = np.array([v for v in chosen if len(v) == width]).reshape(-1, width)
+    width, total = common
+    usable = usable.where(F.size("embedding") == width)
+    chosen = usable.where(unit_hash(F.col("vec_id")) < sample / total).select("embedding").collect()
+    vectors = np.array([r["embedding"] for r in chosen]).reshape(-1, width)
+    parts = parts or max(PARTS, min(sample // SAMPLED_PER_PART, total // ROWS_PER_PART))
     if len(vectors) > 10 * parts:
         router = learn_router(vectors, parts, k, recall)
     else:  # too few to learn from: one part
         router = Router([np.zeros((width, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)], 1)
-        parts = 1
-    if total <= k * parts:
-        router.visits = parts
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column("embedding").flatten().to_numpy().reshape(-1, width)
-            order = np.argsort(-router.scores(own), axis=1, kind="stable")
-            visits = np.where(batch.column("is_query").to_numpy(zero_copy_only=False), router.visits, 0)
+            order = np.argsort(-router.scores(own), axis=1, kind="stable").astype(np.int32)
             yield pa.RecordBatch.from_pydict({
-                "vec_id": batch.column("vec_id"), "part": pa.array(order[:, 0], pa.int32()),
-                "visits": pa.array([o[:v] for o, v in zip(order.astype(np.int32), visits, strict=True)], pa.list_(pa.int32())),
+                "vec_id": batch.column("vec_id"), "part": pa.array(order[:, 0]),
+                "turn": pa.array([o if q else None for o, q in zip(order, batch.column("is_query").to_pylist(), strict=True)],
+                                 pa.list_(pa.int32())),
                 "vector": pa.array([v.tobytes() for v in own], pa.binary())})
 
-    index = saved(usable.where(F.size("embedding") == width).mapInArrow(
-        routed, "vec_id long, part int, visits array<int>, vector binary"), "index")
+    index = saved(usable.mapInArrow(routed, "vec_id long, part int, turn array<int>, vector binary"), "index")
+    sizes = dict(index.groupBy("part").count().collect())  # one row for each part
+    held = F.array(*(F.lit(sizes.get(part, 0)).cast("long") for part in range(max(sizes) + 1)))
+    # A query goes on past its usual visits until the parts visited hold k other vectors.
+    start = F.struct(F.lit(0).cast("long").alias("met"), F.lit(0).alias("visits"))
+    enough = F.aggregate("turn", start, lambda a, part: F.when(a["met"] > k, a).otherwise(F.struct(
+        (a["met"] + F.coalesce(F.get(held, part), F.lit(0))).alias("met"), (a["visits"] + 1).alias("visits"))))
+    visited = F.slice("turn", 1, F.greatest(enough["visits"], F.lit(router.visits)))
     spread = F.xxhash64("vec_id")
 
-    def blocks(own: DataFrame, size: int, name: str) -> DataFrame:
-        sizes = own.groupBy("part").agg(F.ceil(F.count("*") / size).alias("blocks"))
-        return (own.join(F.broadcast(sizes), "part")  # one row for each part
-                .groupBy("part", F.pmod(spread, F.col("blocks")).alias("block"))
-                .agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("vector").alias(name)).drop("block"))
+    def blocks(own: DataFrame, name: str, block: Column) -> DataFrame:
+        return own.groupBy("part", block.alias("block")).agg(
+            F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("vector").alias(name))
 
-    queries = blocks(index.select("vec_id", "vector", F.explode("visits").alias("part")), QUERY_BLOCK, "queries")
-    stored = blocks(index.select("vec_id", "vector", "part"), BLOCK, "vectors")
+    def split(own: DataFrame, size: int) -> DataFrame:
+        return own.withColumn("blocks", F.ceil(F.get(held, F.col("part")) / size))
+
+    # Each block of vectors is a task's work of its own; the queries that visit its part go to all of its blocks.
+    stored = blocks(split(index, BLOCK), "vectors", F.pmod(spread, "blocks"))
+    asked = index.where("turn is not null").select("vec_id", "vector", F.explode(visited).alias("part"))
+    queries = (blocks(split(asked, QUERY_BLOCK), "queries", F.pmod(spread, F.greatest("blocks", F.lit(1)))).drop("block")
+               .transform(split, BLOCK).where("blocks > 0")
+               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def matrix(lists: pa.Array, i: int) -> np.ndarray:
@@ -188,6 +202,6 @@ def search(rows: DataFrame, is_query: Column, k: int = 20, parts: int = PARTS, s
                 found = _nearest(matrix(batch.column("queries"), i), ids[0], matrix(batch.column("vectors"), i), ids[1], k + 1)
                 yield pa.RecordBatch.from_pydict(dict(zip(("query_id", "vec_id", "score"), map(pa.array, found), strict=True)))
 
-    found = queries.join(stored, "part").drop("part").mapInArrow(compare, "query_id long, vec_id long, score double")
+    found = queries.join(stored, ["part", "block"]).drop("part", "block").mapInArrow(compare, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

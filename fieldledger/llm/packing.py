@@ -23,6 +23,10 @@ from fieldledger.llm.tokens import byte_bpe_encoder
 END_OF_TEXT = 2
 ROWS_PER_BUCKET = 200_000
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
+#: Column with the stretch of the training run that a row belongs to.
+STRETCH = "__stretch"
+STRETCHES = 64
+ROWS_PER_STRETCH = 10_000
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END_OF_TEXT,
@@ -30,17 +34,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END_OF_
     """The pieces of each document's ids, each at most ``size`` long.
 
     A document's ids end with ``end``. Only longer documents are cut; their first piece
-    takes the remainder. With ``with_ids`` the ids themselves are returned too.
+    takes the remainder. With ``with_ids`` the ids themselves are returned too, and a column
+    ``STRETCH`` of the documents stays with their pieces.
     """
+    stretched = STRETCH in docs.columns
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe_encoder(vocabulary)
         for batch in batches:
-            rows, ids = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            rows, ids, origin = [], [], []
+            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)):
                 own = np.array([*encode(text), end], dtype="<u4")
                 edges = [0, *range(len(own) % size or size, len(own) + 1, size)] if len(own) > size else [0, len(own)]
                 for piece, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(own[a:b].tobytes())))
+                    origin.append(row)
                     if with_ids:
                         ids.append(own[a:b].astype(np.int32))
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
@@ -49,10 +56,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end: int = END_OF_
             out = {n: pa.array(c, k) for n, c, k in zip(names, columns, kinds, strict=True)}
             if with_ids:
                 out["ids"] = pa.array(ids, pa.list_(pa.int32()))
+            if stretched:
+                out[STRETCH] = batch.column(STRETCH).take(pa.array(origin, pa.int64()))
             yield pa.RecordBatch.from_pydict(out)
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        cut, PIECE_COLUMNS + (", ids array<int>" if with_ids else ""))
+    kept = [STRETCH] if stretched else []
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *kept).mapInArrow(
+        cut, PIECE_COLUMNS + (", ids array<int>" if with_ids else "") + (f", {STRETCH} int" if stretched else ""))
 
 
 def plan(counts: dict[int, int], size: int) -> tuple[list[tuple[int, int, int, int, int]], int]:
@@ -101,30 +111,41 @@ def pack(pieces: DataFrame, size: int, rows_per_bucket: int = ROWS_PER_BUCKET) -
     """Give every piece its ``sequence_id`` and ``offset``.
 
     ``pieces`` needs doc_id, piece and length (1 to ``size``) and must be a stored
-    table, as it is read several times. Sequences are gapless from offset 0.
+    table, as it is read several times. Sequences are gapless from offset 0. With a column
+    ``STRETCH`` (small numbers from 0), no sequence mixes stretches, and those of later stretches have larger ids.
     """
     total = pieces.count()
-    bucketed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(total // rows_per_bucket + 1)).cast("int"))
-    counts = bucketed.groupBy("length", "bucket").agg(F.count("*").alias("n"))
-    before = counts.select("length", "bucket", F.coalesce(F.sum("n").over(
-        Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+    stretch = F.col(STRETCH) if STRETCH in pieces.columns else F.lit(0)
+    # Pieces of one length and stretch are alike to the plan.
+    alike = (stretch.cast("long") * (size + 1) + F.col("length")).alias("alike")
+    bucketed = pieces.select("*", alike, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(total // rows_per_bucket + 1)).cast("int").alias("bucket"))
+    counts = bucketed.groupBy("alike", "bucket").agg(F.count("*").alias("n"))
+    before = counts.select("alike", "bucket", F.coalesce(F.sum("n").over(
+        Window.partitionBy("alike").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("before"))
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    runs = np.array(sorted(plan(histogram, size)[0]), dtype=np.int64).reshape(-1, 5)
+    histograms: dict[int, dict[int, int]] = {}
+    for r in pieces.groupBy(alike).count().collect():
+        histograms.setdefault(r["alike"] // (size + 1), {})[r["alike"] % (size + 1)] = r["count"]
+    planned, first = [], 0
+    for at, histogram in sorted(histograms.items()):
+        own, sequences = plan(histogram, size)
+        planned += [(at * (size + 1) + length, rank, many, first + sequence, offset) for length, rank, many, sequence, offset in own]
+        first += sequences
+    runs = np.array(sorted(planned), dtype=np.int64).reshape(-1, 5)
     ranked = bucketed.withColumn("own", F.row_number().over(
-        Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")) - 1)
-    ranked = (ranked.join(before, ["length", "bucket"])
+        Window.partitionBy("alike", "bucket").orderBy("doc_id", "piece")) - 1)
+    ranked = (ranked.join(before, ["alike", "bucket"])
               .withColumn("rank", F.col("before") + F.col("own")).drop("bucket", "own", "before"))
-    schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
+    schema = ranked.drop("rank", "alike").schema.add("sequence_id", "long").add("offset", "long")
 
     def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Runs are sorted by length and first rank; one sorted key finds a piece's run.
         key = (runs[:, 0] << 40) + runs[:, 1]
         for batch in batches:
             rank = batch.column("rank").to_numpy()
-            wanted = (batch.column("length").to_numpy() << 40) + rank
+            wanted = (batch.column("alike").to_numpy() << 40) + rank
             run = runs[np.searchsorted(key, wanted, "right") - 1]
-            out = {c: batch.column(c) for c in batch.schema.names if c != "rank"}
+            out = {c: batch.column(c) for c in batch.schema.names if c not in ("rank", "alike")}
             out["sequence_id"] = pa.array(run[:, 3] + rank - run[:, 1])
             out["offset"] = pa.array(run[:, 4])
             yield pa.RecordBatch.from_pydict(out)
@@ -132,11 +153,30 @@ def pack(pieces: DataFrame, size: int, rows_per_bucket: int = ROWS_PER_BUCKET) -
     return ranked.mapInArrow(seated, schema)
 
 
+def in_stretches(docs: DataFrame, most: int = STRETCHES, rows: int = ROWS_PER_STRETCH) -> DataFrame:
+    """Add ``STRETCH``: a stored table's rows in their order, cut into up to ``most`` runs of ``rows`` rows or more.
+
+    The order is that of the files' names and the rows in them, as a sorted table is written.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    files = placed.groupBy("__file").count().orderBy("__file").collect()  # one row for each file
+    total = sum(r["count"] for r in files)
+    size, starts, at = max(rows, -(-total // most)), [], 0
+    for r in files:
+        starts.append((r["__file"], at))
+        at += r["count"]
+    first = docs.sparkSession.createDataFrame(starts, "__file string, __first long")
+    # The last stretch takes what is left over, so that none is short.
+    stretch = F.least(F.floor((F.col("__first") + F.col("__row")) / size), F.lit(max(0, total // size - 1)))
+    return placed.join(first, "__file").withColumn(STRETCH, stretch.cast("int")).drop("__file", "__row", "__first")
+
+
 def packed_documents(docs: DataFrame, vocabulary: str, size: int = 1024, end: int = END_OF_TEXT) -> DataFrame:
     """Pack all documents into as few sequences of ``size`` tokens as best fit finds.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. A null or empty text is
     the single token ``end``. A repeated row is packed each time. Returns one row per piece:
     doc_id, piece, start, length, ids_crc32, sequence_id, offset. An empty table gives an empty result.
+    After ``in_stretches``, sequences follow the order of the documents stretch by stretch.
     """
-    return pack(saved(token_pieces(docs, vocabulary, size, end), "pieces"), size)
+    return pack(saved(token_pieces(docs, vocabulary, size, end), "pieces"), size).drop(STRETCH)

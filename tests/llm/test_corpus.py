@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -120,14 +121,36 @@ def test_groups_join_by_any_of_their_pairs(spark):
     assert groups_of(spark, texts) == [i - i % 4 for i in range(400)]
 
 
-def test_repeated_passages_count_once(spark):
-    """Pairs 0.83 alike, where one text repeats what the other lacks."""
+def weighed(text):
+    words = text.split()
+    return {k: 1 + np.log(n) for k, n in Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4)).items()}
+
+
+def alike(a, b):
+    """The probability Jaccard similarity by its definition."""
+    every = a.keys() | b.keys()
+    return sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in every) for i in a.keys() & b.keys())
+
+
+def test_repeated_passages_weigh_by_their_logarithm(spark):
+    """Pairs of texts that share most words, and passages that repeat in one of them or in both."""
     rng = random.Random(15)
     texts = []
-    for _ in range(20):
-        shared, extra = sentence(rng, 504), sentence(rng, 100)
-        texts += [shared, shared + f" {extra}" * 30]
-    assert groups_of(spark, texts) == [i - i % 2 for i in range(40)]
+    for k in range(30):
+        shared, extra = sentence(rng, 100), sentence(rng, 8 + k % 10)
+        texts += [f"{shared} " + f"{extra} " * (1 + k % 3 * 10), shared + f" {extra}" * (1 + k // 3)]
+    near = [alike(weighed(a), weighed(b)) for a, b in zip(texts[::2], texts[1::2], strict=True)]
+    assert any(x < 0.8 for x in near) and any(x > 0.8 for x in near)
+    assert groups_of(spark, texts) == [i - (i % 2) * (near[i // 2] >= 0.8) for i in range(60)]
+
+
+def test_verified_similarity_is_probability_jaccard():
+    rng = np.random.default_rng(6)
+    for _ in range(50):
+        x, y = (np.sort(rng.choice(30, rng.integers(1, 20), False)).astype(np.uint64) for _ in range(2))
+        v, w = (1 + np.log(rng.integers(1, 9, len(own))) for own in (x, y))
+        exact = alike(dict(zip(x.tolist(), v, strict=True)), dict(zip(y.tolist(), w, strict=True)))
+        assert near_dedup.probability_jaccard(x, v, y, w) == pytest.approx(exact)
 
 
 def test_probminhash_estimates_probability_jaccard():
@@ -148,6 +171,15 @@ def test_encoder_matches_tokenizer():
         assert encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", " \u3000"])
+def test_very_long_white_space(space):
+    tokenizers = pytest.importorskip("tokenizers")
+    reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    run = space * (1_200_000 // len(space))
+    for text in (f"a{run}b", f"a{run}", f"{run}<|endoftext|> b{run}\nc"):
+        assert byte_bpe_encoder(vocabulary())(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark):
     rng = random.Random(4)
     texts = ODD[:9] + [sentence(rng, rng.randint(1, 90)) for _ in range(60)]
@@ -232,16 +264,44 @@ def test_codewords_differ():
         assert distance.min() >= (1 if classes == 2 else 2)
 
 
-def test_disguised_words_are_restored():
-    text = "the idiot and the stupid moron said trash to a worthless loser " * 20
+def reader_of(text):
     counts = np.zeros((27,) * 4)
     codes = [0 if c == " " else ord(c) - 96 for c in text]
     for own in zip(codes, codes[1:], codes[2:], codes[3:], strict=False):
         counts[own] += 1
-    reader = deobfuscate.WordReader(deobfuscate.Restorer(counts))
-    assert reader.words("1d10t tr@sh, m0r0n!! stuuupid i.d.i.o.t worthle$$") == [
-        "idiot", "trash", "moron", "stupid", "idiot", "worthless"]
-    assert reader.words("so l o s e r.")[-1] == "loser"
+    return deobfuscate.WordReader(deobfuscate.Restorer(counts))
+
+
+# Made-up text for the character model.
+SPOKEN = "the idiot and the stupid moron said trash to a worthless loser as a well known committee took the book " * 20
+
+
+@pytest.mark.parametrize("typed, words", [
+    ("1d10t tr@sh, m0r0n!! stuuupid i.d.i.o.t worthle$$", ["idiot", "trash", "moron", "stupid", "idiot", "worthless"]),
+    ("1d107 id-iot st-up-id iiddiioott", ["idiot", "idiot", "stupid", "idiot"]),
+    ("m0rón!", ["morón"]), ("well-known committee took 2023 10:30 book", ["well", "known", "committee", "took", "2023", "10:30", "book"])])
+def test_disguised_words_are_restored(typed, words):
+    assert reader_of(SPOKEN).words(typed) == words
+
+
+@pytest.mark.parametrize("typed, words", [("so l o s e r.", ["loser"]), ("l  o  s  e  r", ["loser"]), ("l\to\ts\te\tr", ["loser"]),
+                                          ("l o s e r m o r o n", ["loser", "moron"]), ("l o s e r  m o r o n", ["loser", "moron"])])
+def test_spaced_words_are_joined(typed, words):
+    assert reader_of(SPOKEN).words(typed)[-len(words):] == words
+
+
+def test_viterbi_finds_the_best_of_all_readings():
+    rng = random.Random(16)
+    restorer = reader_of(SPOKEN)._restorer
+    for _ in range(150):
+        word = "".join(rng.choice("idot015$|.-ll  é") for _ in range(rng.randrange(1, 7))).strip() or "1"
+        price = {}
+        for reading in product(*restorer.lattice(word)):
+            text = "".join(letters for letters, _ in reading)
+            own = restorer.cost(text + "\0")[0] + sum(cost for _, cost in reading)
+            price[text] = min(own, price.get(text, np.inf))
+        assert price[restorer.restore(word)] == pytest.approx(min(price.values()))
+    assert len(restorer.restore("ab1" * 30_000)) >= 60_000
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -314,6 +374,17 @@ def test_neighbours_match_brute_force(spark):
     assert few.count() == 4
 
 
+@pytest.mark.parametrize("parts", [None, 12])
+def test_every_query_finds_enough(spark, parts):
+    """Clusters much smaller than the number of neighbours wanted, and one vector that is longer than the rest."""
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(60, 32)) * 5
+    rows = [(i, (centres[i % 60] + rng.normal(size=32) * 0.1).tolist()) for i in range(400)] + [(900, [1.0] * 33)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.search(data, F.col("vec_id") % 20 == 0, 20, parts).groupBy("query_id").count().collect()
+    assert dict(map(tuple, found)) == dict.fromkeys(range(0, 400, 20), 20)
+
+
 def test_main_text_of_held_out_layouts():
     model, wrong, total = main_text.train(), 0, 0
     for page in labelled_pages(60, seed=99):
@@ -366,3 +437,21 @@ def test_pipeline_on_few_documents(spark, tmp_path):
         str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() > 20 and packed.where("offset + length > 1024").isEmpty()
+
+
+def test_pipeline_keeps_unlabelled_documents_and_the_order_of_the_mix(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(17)
+    rows = [(i, sentence(rng, 12) if i else "123 !", None, f"s{i % 3}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 399
+    assert corpus_pipeline.known_language(spark, docs.where("false"), "").count() == 0
+    docs.repartition(5).write.parquet(str(tmp_path / "mix"))
+    stored = spark.read.parquet(str(tmp_path / "mix"))
+    stretched = packing.in_stretches(stored, most=4, rows=50)
+    place = {r.doc_id: r[packing.STRETCH] for r in stretched.collect()}
+    assert sorted(Counter(place.values()).items()) == [(0, 100), (1, 100), (2, 100), (3, 100)]
+    packed = packing.packed_documents(stretched, vocabulary(), 64).collect()
+    order = sorted((r.sequence_id, place[r.doc_id]) for r in packed)
+    assert len({r.doc_id for r in packed}) == 400 and [s for _, s in order] == sorted(s for _, s in order)
