@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
 Each stage is a function of (spark, documents, folder of tables). It works on all that the
-stage before it kept, and its result is written and read again before the next one.
+stage before it kept, and its result is written and read again before the next one. An
+empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -15,13 +16,18 @@ from fieldledger.llm.jobs import vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter."""
-    found = language_id.identify(docs, language_id.train(docs), [F.struct("*").alias("row")])
-    return found.where("lang_pred <> 'und'").select("row.*")
+    """Drop documents whose language can't be told: those without a letter, null and empty texts too.
+
+    If no document has a language to learn from, all others stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(language_id.has_letter("text"))
+    return language_id.identify(docs, model, [F.struct("*").alias("row")]).where("lang_pred <> 'und'").select("row.*")
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of each group of identical texts."""
+    """Keep one of each group of identical texts; a null text is an empty one."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
@@ -36,8 +42,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack every row into sequences of 1024 tokens."""
-    return packing.packed_documents(docs, vocabulary(), 1024)
+    """Pack every row into sequences of 1024 tokens; later sequences hold later stretches of the mix."""
+    return packing.packed_documents(packing.in_stretches(docs), vocabulary(), 1024)
 
 
 STAGES = [
