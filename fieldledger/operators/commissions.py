@@ -233,3 +233,20 @@ def snapshot_commissions(ledger: DataFrame, board: DataFrame, period: str,
         F.lit(None).cast("timestamp_ntz").alias("paid_at"),
         F.lit(None).cast("string").alias("notes"))
     return updated.unionByName(new_rows)
+
+
+def refresh_ledger(ledger: DataFrame, statement: DataFrame, now: dt.datetime) -> DataFrame:
+    """The ledger with the amounts of a statement over all months.
+
+    Rows keep their id, status, stamps and notes; a month that has no commission any more is 0. New
+    rows are pending, with ids above every existing id, by month and rep.
+    """
+    amounts = ["sales_total", "base_total", "bonus_pct", "bonus_total", "total_commission"]
+    key = ["rep_id", "period_year", "period_month"]
+    fresh = statement.select(*key, F.struct(*amounts).alias("now"))
+    joined = ledger.join(fresh, key, "left")
+    kept = joined.withColumns({c: F.coalesce(f"now.{c}", F.lit(0)) for c in amounts} | {"generated_at": ntz(now)})
+    added = with_position(fresh.join(ledger, key, "left_anti"), [F.col(c) for c in (*key[1:], key[0])], name="ordinal")
+    added = added.select((F.lit(max_id(ledger)) + F.col("ordinal")).alias("id"), *key, "now.*",
+                         F.lit("pending").alias("status"), ntz(now).alias("generated_at"))
+    return kept.select(*ledger.columns).unionByName(added, allowMissingColumns=True)

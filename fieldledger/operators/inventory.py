@@ -127,6 +127,42 @@ def _apply(x: Column) -> Column:
     return F.when(F.col("R"), F.col("C")).otherwise(bound)
 
 
+_ORDER = ["at", "kind_order", "ref_id"]
+
+
+def _as_functions(moves: DataFrame) -> DataFrame:
+    """Each move as x -> max(x + b, c), or as the constant c if it is a reset, with its minute as ``chunk``."""
+    return moves.select(
+        "product_id", "source", "ref_id", "at", "kind_order",
+        F.date_trunc("minute", F.col("at")).alias("chunk"),
+        F.when(F.col("source") == SALE, -F.col("qty"))
+        .when(F.col("source") == RESTOCK, F.col("qty")).otherwise(F.lit(0)).cast("bigint").alias("b"),
+        F.when(F.col("source") == SALE, F.lit(0))
+        .when(F.col("source") == EDIT, F.col("qty")).cast("bigint").alias("c"),
+        (F.col("source") == EDIT).alias("reset"))
+
+
+def _summaries(composed: DataFrame, part: list[str], order: list[str]) -> DataFrame:
+    """The composition of all moves of each ``part``, as one function (b, c, reset)."""
+    last = F.max_by(F.struct("S", "C", "R"), F.struct(*order))
+    return composed.groupBy(*part).agg(last.alias("f")).select(
+        *part, F.when(F.col("f.R"), F.lit(0)).otherwise(F.col("f.S")).alias("b"), F.col("f.C").alias("c"), F.col("f.R").alias("reset"))
+
+
+def day_summaries(moves: DataFrame) -> DataFrame:
+    """What a product's moves of one day do to its stock, as one function: product_id, day, b, c, reset."""
+    minutes = _summaries(_compose(_as_functions(moves), ["product_id", "chunk"], [F.col(c) for c in _ORDER]),
+                         ["product_id", "chunk"], _ORDER).withColumn("day", F.to_date("chunk"))
+    return _summaries(_compose(minutes, ["product_id", "day"], [F.col("chunk")]), ["product_id", "day"], ["chunk"])
+
+
+def stock_after_days(opening: DataFrame, days: DataFrame) -> DataFrame:
+    """Stock (product_id, stock_qty) after all days, from an opening stock of the same form."""
+    whole = _compose(days, ["product_id"], [F.col("day")]).groupBy("product_id").agg(F.max_by(F.struct("S", "C", "R"), "day").alias("f"))
+    return whole.join(opening, "product_id").select("product_id", "f.*", "stock_qty").select(
+        "product_id", _apply(F.col("stock_qty")).cast("bigint").alias("stock_qty"))
+
+
 def stock_ledger(products: DataFrame, moves: DataFrame) -> DataFrame:
     """Stock after each move: sales floor at 0, restocks add, edits set.
 
@@ -139,24 +175,10 @@ def stock_ledger(products: DataFrame, moves: DataFrame) -> DataFrame:
     product's moves, so a product on a large share of all lines is spread
     over many tasks.
     """
-    order = [F.col("at"), F.col("kind_order"), F.col("ref_id")]
-    m = moves.select(
-        "product_id", "source", "ref_id", "at", "kind_order",
-        F.date_trunc("minute", F.col("at")).alias("chunk"),
-        F.when(F.col("source") == SALE, -F.col("qty"))
-        .when(F.col("source") == RESTOCK, F.col("qty")).otherwise(F.lit(0)).cast("bigint").alias("b"),
-        F.when(F.col("source") == SALE, F.lit(0))
-        .when(F.col("source") == EDIT, F.col("qty")).cast("bigint").alias("c"),
-        (F.col("source") == EDIT).alias("reset"))
-    local = _compose(m, ["product_id", "chunk"], order)
-    last = F.max_by(F.struct("S", "C", "R"), F.struct(*order))
-    chunks = local.groupBy("product_id", "chunk").agg(last.alias("f")).select(
-        "product_id", "chunk", F.col("f.S").alias("b"),
-        F.when(F.col("f.R"), F.lit(0)).otherwise(F.col("f.S")).alias("b_open"),
-        F.col("f.C").alias("c"), F.col("f.R").alias("reset"))
+    local = _compose(_as_functions(moves), ["product_id", "chunk"], [F.col(c) for c in _ORDER])
     opening = products.select(F.col("id").alias("product_id"),
                               F.col("stock_qty").cast("bigint").alias("opening"))
-    chunks = _compose(chunks.drop("b").withColumnRenamed("b_open", "b"), ["product_id"],
+    chunks = _compose(_summaries(local, ["product_id", "chunk"], _ORDER), ["product_id"],
                       [F.col("chunk")]).join(opening, "product_id", "inner")
     after = _apply(F.col("opening"))
     chunks = chunks.select(

@@ -67,3 +67,28 @@ def with_previous(df: DataFrame, key: str, order: str, values: list[str],
                              .otherwise(F.col(f"__in_{v}")))
     out = out.withColumn("is_first", first_in_block & F.col("__carry").isNull())
     return out.drop("__blk", "__pos", "__carry", *[f"__in_{v}" for v in values])
+
+
+def with_earlier(df: DataFrame, key: str, order: str, sums: dict[str, Column] | None = None,
+                 latest: dict[str, Column] | None = None, block: int = ID_BLOCK) -> DataFrame:
+    """Add what the earlier rows of the same ``key`` come to: sums, and latest values as (at, value).
+
+    ``order`` is an integer column without ties within a key. A latest value is that of the
+    last earlier row where the column is not null, and null without one; an earlier value can itself be null inside a struct.
+    As in ``with_previous``, rows are split into blocks of ``order``, so a key with a large share of all rows is
+    spread over many window partitions.
+    """
+    values = {name: (F.sum, c) for name, c in (sums or {}).items()}
+    values |= {name: (F.max, F.when(c.isNotNull(), F.struct(F.col(order).alias("at"), c.alias("value"))))
+               for name, c in (latest or {}).items()}
+    before = (Window.unboundedPreceding, -1)
+    tagged = df.withColumn("__blk", F.floor(F.col(order) / F.lit(block))).repartition(key, "__blk")
+    within = Window.partitionBy(key, "__blk").orderBy(order).rowsBetween(*before)
+    blocks = tagged.groupBy(key, "__blk").agg(*(fold(c).alias(name) for name, (fold, c) in values.items()))
+    across = Window.partitionBy(key).orderBy("__blk").rowsBetween(*before)
+    carried = blocks.select(key, "__blk", *(fold(name).over(across).alias(f"__carry_{name}") for name, (fold, _) in values.items()))
+    out = tagged.withColumns({f"__in_{name}": fold(c).over(within) for name, (fold, c) in values.items()}).join(carried, [key, "__blk"])
+    zero = F.lit(0)
+    return out.withColumns({name: F.coalesce(f"__in_{name}", zero) + F.coalesce(f"__carry_{name}", zero) if fold is F.sum
+                            else F.coalesce(f"__in_{name}", f"__carry_{name}") for name, (fold, _) in values.items()}).drop(
+        "__blk", *(f"__{part}_{name}" for name in values for part in ("in", "carry")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,34 @@ def tier_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_batch_table(spark, "tier_maintenance", E.edited_tiers(t.commission_tiers, t.record_edits))
 
 
+def client_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the accounts as saved client forms leave them, and an audit row per form; return what the forms cover."""
+    t = Tables(spark, base_dir)
+    applied = write_batch_table(spark, "client_forms", E.applied_client_edits(t.accounts, t.record_edits))
+    clients = write_batch_table(spark, "client_edits", E.edited_clients(t.accounts, applied),
+                                extra={"audit": E.edit_audit(applied, "client")})
+    return clients.select("id", "name", "type", "contact_person", "phone", "email", "region", "city", "kyc_status",
+                          "rep_id", "credit_limit", "credit_period_days", "edits")
+
+
+def product_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the products as admins' product forms leave them, and an audit row per form; return what the forms cover."""
+    t = Tables(spark, base_dir)
+    applied = E.applied_product_edits(t.products, t.record_edits)
+    products = write_batch_table(spark, "product_edits", E.edited_products(t.products, applied),
+                                 extra={"audit": E.edit_audit(applied, "product")})
+    return products.select("id", "sku", "name", "category", "manufacturer", "unit", "price", "cost", "base_commission_pct",
+                           "stock_qty", "reorder_level", "batch_no", "expiry_date", "status", "edits")
+
+
+def upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product, client, staff member and tier after all saved forms, as one list of JSON records."""
+    tables = {"products": product_edits, "accounts": client_edits, "staff": staff_edits, "commission_tiers": tier_maintenance}
+    records = [job(spark, base_dir).select(F.lit(name).alias("table_name"), "id", F.to_json(F.struct("*")).alias("record"))
+               for name, job in tables.items()]
+    return reduce(DataFrame.unionByName, records)
+
+
 def new_skus(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which quick-added products have a new SKU, and why the others are refused."""
     t = Tables(spark, base_dir)

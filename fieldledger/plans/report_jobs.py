@@ -145,6 +145,18 @@ def active_clients_monthly_approx(spark: SparkSession, base_dir: str):
     return R.active_clients_monthly_approx(Tables(spark, base_dir).invoices)
 
 
+def period_datasets(t: Tables, sales: DataFrame, start=PERIOD_START, end=PERIOD_END) -> dict[str, DataFrame]:
+    """The printable period report's six datasets; ``sales`` are the period's invoices."""
+    return {
+        "sales_by_rep": R.sales_by_rep(sales, t.staff, start, end),
+        "top_products": R.top_products(t.invoice_lines, sales, t.products, start, end, 25),
+        "top_clients": R.top_clients(sales, t.accounts, start, end, 20),
+        "sales_by_region": R.sales_by_region(sales, t.accounts, start, end),
+        "expenses_by_rep": R.expenses_by_rep(t.expense_claims, t.staff, start, end),
+        "period_totals": R.period_totals(sales, t.expense_claims, t.staff, start, end),
+    }
+
+
 def report_pack(spark: SparkSession, base_dir: str, start=PERIOD_START, end=PERIOD_END):
     """Write the printable period report's six datasets as one committed batch.
 
@@ -157,15 +169,7 @@ def report_pack(spark: SparkSession, base_dir: str, start=PERIOD_START, end=PERI
         "id", "client_id", "rep_id", "sale_date", "subtotal", "total", "paid_amount",
         "deleted_at").persist()
     try:
-        datasets = {
-            "sales_by_rep": R.sales_by_rep(sales, t.staff, start, end),
-            "top_products": R.top_products(t.invoice_lines, sales, t.products, start, end, 25),
-            "top_clients": R.top_clients(sales, t.accounts, start, end, 20),
-            "sales_by_region": R.sales_by_region(sales, t.accounts, start, end),
-            "expenses_by_rep": R.expenses_by_rep(t.expense_claims, t.staff, start, end),
-            "period_totals": R.period_totals(sales, t.expense_claims, t.staff, start, end),
-        }
-        _, rows = write_batch(spark, "report_pack", datasets)
+        _, rows = write_batch(spark, "report_pack", period_datasets(t, sales, start, end))
     finally:
         sales.unpersist()
     return spark.createDataFrame([(k, int(v)) for k, v in rows.items()],

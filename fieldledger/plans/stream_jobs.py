@@ -15,7 +15,7 @@ from fieldledger.sources.catalog import Tables
 from fieldledger.streaming import commissions, lockouts, payments, stock
 from fieldledger.streaming.state import feed_path, stream_root
 
-STREAM_VERSION = "5"
+STREAM_VERSION = "6"
 
 
 def _root(spark: SparkSession, job: str, base_dir: str) -> str:

@@ -9,6 +9,9 @@ aggregate exactly what those rows contribute:
 * new lines of an invoice seen earlier contribute their commission, plus the
   invoice's subtotal and count if they are its first lines.
 
+Invoices and lines seen so far are stored by a hash of the invoice id, so a micro-batch reads only
+the parts that its own invoices fall into.
+
 The aggregate is one row per (rep, year, month), so the tier match after each
 batch is small. Back-dated invoices simply land in their own month; there is
 no watermark and nothing is dropped for lateness.
@@ -22,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from fieldledger.functions.money import total
 from fieldledger.operators.commissions import STATEMENT_COLUMNS, apply_bonus, match_tier
-from fieldledger.streaming.state import EpochTables, read_feed
+from fieldledger.streaming.state import EpochTables, PartedTable, read_feed
 
 INVOICE_STATE = StructType.fromJson({"type": "struct", "fields": [
     {"name": "id", "type": "long", "nullable": True, "metadata": {}},
@@ -54,6 +57,8 @@ class CommissionUpdater:
     def __init__(self, root: str, tiers: DataFrame):
         self.root = root
         self.tiers = tiers
+        self.invoices = PartedTable(root, "invoices", INVOICE_STATE, "id")
+        self.lines = PartedTable(root, "lines", LINE_STATE, "sale_id")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -62,10 +67,11 @@ class CommissionUpdater:
                  .select(*INVOICE_STATE.fieldNames()).dropDuplicates(["id"]))
         b_lin = (batch.filter(F.col("kind") == "line")
                  .select(*LINE_STATE.fieldNames()).dropDuplicates(["id"]))
-        inv_state = st.before("invoices", epoch, INVOICE_STATE)
-        lin_state = st.before("lines", epoch, LINE_STATE)
-        new_inv = st.write("invoices", b_inv.join(inv_state.select("id"), "id", "left_anti"), epoch)
-        new_lin = st.write("lines", b_lin.join(lin_state.select("id"), "id", "left_anti"), epoch)
+        parts = self.invoices.parts_of(b_inv.select("id").union(b_lin.select("sale_id")))
+        inv_state = self.invoices.before(spark, epoch, parts)
+        lin_state = self.lines.before(spark, epoch, parts)
+        new_inv = self.invoices.write(b_inv.join(inv_state.select("id"), "id", "left_anti"), epoch)
+        new_lin = self.lines.write(b_lin.join(lin_state.select("id"), "id", "left_anti"), epoch)
 
         new_per = new_lin.groupBy("sale_id").agg(
             F.count(F.lit(1)).alias("n_new"), total(F.sum("commission_amount")).alias("c_new"))

@@ -83,3 +83,60 @@ class EpochTables:
         if not _exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path(table))
+
+
+PARTS = 32
+MERGE_EVERY = 16
+
+
+class PartedTable:
+    """All rows that a stream has kept, split by a hash of ``key``, so that an epoch reads only the parts it touches.
+
+    Every ``MERGE_EVERY`` epochs the rows so far are merged into one folder. Folders that are merged are not
+    read again; those written by this object are removed, and older ones may be.
+    """
+
+    def __init__(self, root: str, name: str, schema: StructType, key: str, merge_every: int = MERGE_EVERY):
+        self.path = f"{root}/{name}"
+        self.schema, self.key, self.merge_every = schema, key, merge_every
+        self._made: list[str] = []
+
+    def _parted(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("part", F.pmod(F.xxhash64(F.col(self.key).cast("bigint")), F.lit(PARTS)).cast("int"))
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that hold the keys of some rows."""
+        return [r["part"] for r in self._parted(rows.select(self.key)).select("part").distinct().collect()]
+
+    def before(self, spark: SparkSession, epoch: int, parts: list[int] | None = None) -> DataFrame:
+        """Rows written by all epochs below ``epoch``, in the given parts or in all."""
+        merged = next((m for m in range(epoch - epoch % self.merge_every, 0, -self.merge_every)
+                       if _exists(spark, f"{self.path}/merged={m}/_SUCCESS")), 0)
+        folders = [f"{self.path}/merged={merged}"] * bool(merged) + [f"{self.path}/epoch={e}" for e in range(merged, epoch)]
+        full = StructType([*self.schema.fields, StructField("part", IntegerType())])
+        rows = spark.createDataFrame([], full)
+        for folder in folders:  # at most MERGE_EVERY and one
+            rows = rows.unionByName(spark.read.schema(full).parquet(folder))
+        return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
+
+    def write(self, df: DataFrame, epoch: int) -> DataFrame:
+        """Write this epoch's rows (replacing a replayed epoch) and read them back."""
+        spark = df.sparkSession
+        if epoch and epoch % self.merge_every == 0 and not _exists(spark, f"{self.path}/merged={epoch}/_SUCCESS"):
+            self._write(self.before(spark, epoch), f"{self.path}/merged={epoch}")
+            for folder in self._made:
+                remove_folder(spark, folder)
+            self._made = []
+        folder = f"{self.path}/epoch={epoch}"
+        self._write(df, folder)
+        self._made.append(folder)
+        return spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+
+    def _write(self, df: DataFrame, folder: str) -> None:
+        self._parted(df).repartition("part").write.mode("overwrite").partitionBy("part").parquet(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written in this run."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

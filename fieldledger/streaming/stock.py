@@ -2,12 +2,14 @@
 
 Sales (invoice lines, timed by their invoice's creation), restocks and
 absolute stock edits arrive as three streams; products are static. A sale
-becomes a move once both its line and its invoice have arrived. Each
-micro-batch applies its new moves per product in (time, sales first, id)
-order with the same floored running sum as the batch stock ledger, starting
-from the product's current stock. If a move is ordered before the last one already
-applied to its product, all moves of that product are applied anew from its opening
-stock; such moves are also listed in the ``late`` table.
+becomes a move once both its line and its invoice have arrived. What a product's moves of one day
+do to its stock is stored as one function; a micro-batch works these out anew for the days that its
+moves fall on, and composes the days of those products in order, from their opening stock. A
+late move therefore costs its own day, however long the product's history. Moves ordered before the last
+one already applied to their product are also listed in the ``late`` table.
+
+All state but the stock itself is stored by a hash of the invoice or product id, and a micro-batch
+reads only the parts it touches.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldledger.operators.inventory import stock_ledger
-from fieldledger.streaming.state import EpochTables, read_feed
+from fieldledger.operators.inventory import day_summaries, stock_after_days
+from fieldledger.streaming.state import EpochTables, PartedTable, read_feed
 
 
 def _schema(fields: list[tuple[str, str]]) -> StructType:
@@ -33,12 +35,19 @@ STOCK = _schema([("product_id", "long"), ("stock_qty", "long"), ("last_at", "tim
                  ("last_kind", "integer"), ("last_ref", "long")])
 MOVES = _schema([("product_id", "long"), ("source", "string"), ("ref_id", "long"),
                  ("at", "timestamp_ntz"), ("kind_order", "integer"), ("qty", "long")])
+# A day is written again when moves are added to it; the row of the latest epoch counts.
+DAYS = _schema([("product_id", "long"), ("day", "date"), ("b", "long"), ("c", "long"), ("reset", "boolean"), ("written", "long")])
 
 
 class StockUpdater:
     def __init__(self, root: str, products: DataFrame):
         self.root = root
         self.products = products
+        self.invoices = PartedTable(root, "invoices", INVOICES, "id")
+        self.lines = PartedTable(root, "lines", LINES, "sale_id")
+        self.events = PartedTable(root, "events", EVENTS, "entity_id")
+        self.moves = PartedTable(root, "moves", MOVES, "product_id")
+        self.days = PartedTable(root, "days", DAYS, "product_id")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -50,12 +59,13 @@ class StockUpdater:
             .dropDuplicates(["id"])
         b_ev = batch.filter(F.col("kind") == "event").select(*EVENTS.fieldNames()) \
             .dropDuplicates(["seq"])
-        inv_state = st.before("invoices", epoch, INVOICES)
-        lin_state = st.before("lines", epoch, LINES)
-        ev_state = st.before("events", epoch, EVENTS)
-        new_inv = st.write("invoices", b_inv.join(inv_state.select("id"), "id", "left_anti"), epoch)
-        new_lin = st.write("lines", b_lin.join(lin_state.select("id"), "id", "left_anti"), epoch)
-        new_ev = st.write("events", b_ev.join(ev_state.select("seq"), "seq", "left_anti"), epoch)
+        parts = self.invoices.parts_of(b_inv.select("id").union(b_lin.select("sale_id")))
+        inv_state = self.invoices.before(spark, epoch, parts)
+        lin_state = self.lines.before(spark, epoch, parts)
+        ev_state = self.events.before(spark, epoch, self.events.parts_of(b_ev))
+        new_inv = self.invoices.write(b_inv.join(inv_state.select("id"), "id", "left_anti"), epoch)
+        new_lin = self.lines.write(b_lin.join(lin_state.select("id"), "id", "left_anti"), epoch)
+        new_ev = self.events.write(b_ev.join(ev_state.select("seq"), "seq", "left_anti"), epoch)
 
         all_inv = inv_state.unionByName(new_inv).select(F.col("id").alias("sale_id"), "created_at")
         sales = new_lin.join(all_inv, "sale_id", "inner").unionByName(
@@ -86,25 +96,24 @@ class StockUpdater:
         judged = moves.join(prev.select("product_id", "last_at", "last_kind", "last_ref"),
                             "product_id", "left") \
             .withColumn("on_time", F.col("last_at").isNull() | (key > last))
-        late = st.write("late", judged.filter(~F.col("on_time")).select(*MOVES.fieldNames()), epoch)
-        earlier = st.before("moves", epoch, MOVES)
-        new = st.write("moves", judged.select(*MOVES.fieldNames()), epoch)
-        redone = late.select("product_id").distinct()
-        to_apply = new.unionByName(earlier.join(redone, "product_id", "left_semi"))
-        stored = self.products.select(F.col("id").alias("product_id"), F.col("stock_qty").cast("bigint").alias("stored"))
-        opening = (prev.select("product_id", "stock_qty").join(redone.withColumn("redo", F.lit(True)), "product_id", "left")
-                   .join(stored, "product_id")
-                   .select(F.col("product_id").alias("id"),
-                           F.when(F.col("redo"), F.col("stored")).otherwise(F.col("stock_qty")).alias("stock_qty")))
-        ledger = stock_ledger(opening, to_apply)
-        final = ledger.groupBy("product_id").agg(
-            F.max_by(F.struct("stock_after", "at", "kind_order", "ref_id"), key).alias("f"))
-        stock = (prev.join(final, "product_id", "left")
-                 .select("product_id",
-                         F.coalesce(F.col("f.stock_after"), F.col("stock_qty")).alias("stock_qty"),
-                         F.coalesce(F.col("f.at"), F.col("last_at")).alias("last_at"),
-                         F.coalesce(F.col("f.kind_order"), F.col("last_kind")).alias("last_kind"),
-                         F.coalesce(F.col("f.ref_id"), F.col("last_ref")).alias("last_ref")))
+        st.write("late", judged.filter(~F.col("on_time")).select(*MOVES.fieldNames()), epoch)
+        new = self.moves.write(judged.select(*MOVES.fieldNames()), epoch)
+        parts = self.moves.parts_of(new)
+        touched = new.select("product_id", F.to_date("at").alias("day")).distinct()
+        redone = new.unionByName(self.moves.before(spark, epoch, parts).withColumn("day", F.to_date("at"))
+                                 .join(touched, ["product_id", "day"], "left_semi").drop("day"))
+        earlier = self.days.before(spark, epoch, parts)
+        days = self.days.write(day_summaries(redone).withColumn("written", F.lit(epoch).cast("bigint")), epoch)
+        every = (days.unionByName(earlier.join(touched.select("product_id").distinct(), "product_id", "left_semi"))
+                 .groupBy("product_id", "day").agg(F.max_by(F.struct("b", "c", "reset"), "written").alias("f"))
+                 .select("product_id", "day", "f.*"))
+        opening = self.products.select(F.col("id").alias("product_id"), F.col("stock_qty").cast("bigint").alias("stock_qty"))
+        now = stock_after_days(opening, every).withColumnRenamed("stock_qty", "now")
+        newest = new.groupBy("product_id").agg(F.max(key).alias("newest"))
+        ends = F.greatest("newest", F.when(F.col("last_at").isNotNull(), last))
+        stock = (prev.join(now, "product_id", "left").join(newest, "product_id", "left").withColumn("end", ends)
+                 .select("product_id", F.coalesce("now", "stock_qty").alias("stock_qty"), F.col("end.at").alias("last_at"),
+                         F.col("end.kind_order").alias("last_kind"), F.col("end.ref_id").alias("last_ref")))
         st.write("stock", stock, epoch)
 
 

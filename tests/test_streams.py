@@ -1,15 +1,19 @@
 """Streams equal their batch results, over several micro-batches and a restart."""
 
+import datetime as dt
 import os
+import random
 import tempfile
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from fieldledger.plans import commission_jobs, listing_jobs, stream_jobs
 from fieldledger.sources.catalog import Tables
 from fieldledger.streaming import commissions, lockouts, payments, stock
+from fieldledger.streaming.state import PartedTable
 from tests import sequential as S
 from tests.conftest import oracle_dirs
 from tests.oracle import norm
@@ -71,6 +75,52 @@ def test_commission_stream_over_batches_and_restart(spark):
     assert rows(commissions.current_statement(spark, root)) == want
 
 
+@pytest.mark.parametrize("order", ["ts", "reverse", "shuffled"])
+def test_lockouts_from_files_in_any_order(spark, order):
+    """Made-up attempts of a few sessions, in files that arrive out of order and partly twice."""
+    rng = random.Random(order)
+    start = dt.datetime(2025, 1, 1)
+    rows_ = [(s, start + dt.timedelta(seconds=s * 20 + rng.randrange(60)), rng.randrange(1, 4), rng.random() < 0.12) for s in range(400)]
+    folder = tempfile.mkdtemp(prefix="feed-attempts-")
+    files = [rows_[k * 80:k * 80 + 90] for k in range(5)]
+    files = {"ts": files, "reverse": files[::-1], "shuffled": [rng.sample(rows_, 300), rng.sample(rows_, 300), rows_]}[order]
+    for k, part in enumerate(files):
+        table = pa.table({"seq": [r[0] for r in part], "ts": pa.array([r[1] for r in part], pa.timestamp("us")),
+                          "entity": ["session"] * len(part), "entity_id": [r[2] for r in part],
+                          "action": ["login.success" if r[3] else "login.failure" for r in part]})
+        path = os.path.join(folder, f"part-{k}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + k, 1_000_000 + k))
+    want, state = [], {}
+    for seq, ts, session, ok in rows_:
+        failures, until = state.get(session, (0, None))
+        if until and ts < until:
+            continue
+        failures = 0 if ok else failures + 1
+        if failures == 5:
+            failures, until = 0, ts + dt.timedelta(seconds=300)
+            want.append((session, ts, until, seq))
+        state[session] = failures, until
+    root = tempfile.mkdtemp(prefix="stream-")
+    lockouts.run_lockout_stream(spark, folder, root, 1)
+    assert rows(lockouts.current_locks(spark, root)) == rows(want) and want
+
+
+def test_parted_state_over_merges(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    schema = spark.createDataFrame([], "k long, v long").schema
+    table = PartedTable(root, "t", schema, "k", merge_every=3)
+    for epoch in range(8):
+        for _ in range(1 + epoch % 2):  # some epochs are replayed
+            table.write(spark.createDataFrame([(k, epoch) for k in range(epoch, epoch + 5)], schema), epoch)
+    every = {(k, e) for e in range(8) for k in range(e, e + 5)}
+    assert {tuple(r) for r in PartedTable(root, "t", schema, "k", 3).before(spark, 8).collect()} == every
+    parts = table.parts_of(spark.createDataFrame([(4,)], "k long"))
+    some = {tuple(r) for r in table.before(spark, 7, parts).collect()}
+    assert len(parts) == 1 and {(4, e) for e in range(5)} <= some < every
+    assert not os.path.exists(f"{root}/t/epoch=2") and os.path.exists(f"{root}/t/epoch=7")
+
+
 def test_lockout_and_payment_streams_over_batches(spark):
     base = oracle_dirs()[-1]
     t = Tables(spark, base)
