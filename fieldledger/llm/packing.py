@@ -165,7 +165,8 @@ def in_stretches(docs: DataFrame, most: int = STRETCHES, rows: int = ROWS_PER_ST
     for r in files:
         starts.append((r["__file"], at))
         at += r["count"]
-    first = docs.sparkSession.createDataFrame(starts, "__file string, __first long")
+    # Stored, so that Spark knows its size and doesn't move the documents to join a small table.
+    first = saved(docs.sparkSession.createDataFrame(starts, "__file string, __first long"), "files")
     # The last stretch takes what is left over, so that none is short.
     stretch = F.least(F.floor((F.col("__first") + F.col("__row")) / size), F.lit(max(0, total // size - 1)))
     return placed.join(first, "__file").withColumn(STRETCH, stretch.cast("int")).drop("__file", "__row", "__first")
