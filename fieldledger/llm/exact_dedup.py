@@ -110,10 +110,13 @@ def exact_duplicates(docs: DataFrame, piece_chars: int = PIECE_CHARS, prime: int
     classed = prints.join(differing, "doc_id", "left").withColumn(
         "variant", F.when(F.col("collided"), F.col("text_sha256")).otherwise(F.lit("")))
     classed = classed.select("doc_id", "text_sha256", *key, "variant")
-    groups = classed.groupBy(*key, "variant").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return classed.join(groups, [*key, "variant"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+    # Written first, and only groups of several texts: Spark can then split the join where one text has very many copies.
+    groups = saved(classed.groupBy(*key, "variant").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1"), "groups")
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return classed.join(groups, [*key, "variant"], "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+        (F.col("doc_id") == keep_id).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Text quality by positive-unlabelled learning.
 
-Only trusted good texts are labelled; the rest of the web is a mixture of good and bad
-in a proportion that is estimated. The risk of calling bad texts good is then the risk
-on unlabelled texts less the part its good ones cause, and never counts below zero.
+Only trusted good texts are labelled; the rest of the web is a mixture of good and bad.
+The share of good ones in it is estimated from the two sets alone: where a ranking of
+texts is best, nearly all unlabelled ones are good, so their share there against that of
+the trusted ones is the share of good. The risk of calling bad texts good is then the
+risk on unlabelled texts less the part its good ones cause, and never counts below zero.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,10 @@ from fieldledger.llm.common import adam, sample_per_class, sigmoid, unit_hash
 
 TEXTS = 6000
 HIDDEN = 24
+DECAY = 1e-4
+
+# Slopes of the loss by the outputs for good and unlabelled texts.
+Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def describe(text: str) -> list[float]:
@@ -47,8 +53,7 @@ class QualityModel:
         return sigmoid(np.tanh(x @ a + b) @ c + d)
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500) -> QualityModel:
-    """Minimise the non-negative unbiased risk for a class prior, with logistic loss."""
+def _network(good: np.ndarray, unlabelled: np.ndarray, slopes: Slopes, steps: int) -> QualityModel:
     centre, spread = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-6
     p, u = (np.clip((x - centre) / spread, -5, 5) for x in (good, unlabelled))
     random = np.random.default_rng(11)
@@ -58,15 +63,9 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500
     def gradient(params: list[np.ndarray]) -> list[np.ndarray]:
         a, b, c, d = params
         inner = [np.tanh(x @ a + b) for x in (p, u)]
-        out_p, out_u = (h @ c + d for h in inner)
-        bad = np.logaddexp(0, out_u).mean() - prior * np.logaddexp(0, out_p).mean()
-        if bad >= 0:
-            slope_p = (-prior * sigmoid(-out_p) - prior * sigmoid(out_p)) / len(p)
-            slope_u = sigmoid(out_u) / len(u)
-        else:  # the bad part is overfitted: step back from it
-            slope_p, slope_u = prior * sigmoid(out_p) / len(p), -sigmoid(out_u) / len(u)
-        total = [1e-4 * a, np.zeros_like(b), 1e-4 * c, np.zeros_like(d)]
-        for x, h, slope in ((p, inner[0], slope_p), (u, inner[1], slope_u)):
+        slope_p, slope_u = slopes(*(h @ c + d for h in inner))
+        total = [DECAY * a, np.zeros_like(b), DECAY * c, np.zeros_like(d)]
+        for x, h, slope in ((p, inner[0], slope_p / len(p)), (u, inner[1], slope_u / len(u))):
             back = np.outer(slope, c) * (1 - h * h)
             for k, part in enumerate((x.T @ back, back.sum(axis=0), h.T @ slope, slope.sum(keepdims=True))):
                 total[k] = total[k] + part
@@ -75,6 +74,43 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500
     return QualityModel(centre, spread, adam(gradient, weights, steps, 0.01))
 
 
+def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 500) -> QualityModel:
+    """Minimise the non-negative unbiased risk for a class prior, with logistic loss."""
+    def slopes(out_p: np.ndarray, out_u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bad = np.logaddexp(0, out_u).mean() - prior * np.logaddexp(0, out_p).mean()
+        if bad >= 0:
+            return np.full_like(out_p, -prior), sigmoid(out_u)
+        return prior * sigmoid(out_p), -sigmoid(out_u)  # the bad part is overfitted: step back from it
+
+    return _network(good, unlabelled, slopes, steps)
+
+
+def share_of_good(good: np.ndarray, unlabelled: np.ndarray, steps: int = 150) -> float:
+    """Estimate how many of the unlabelled texts are good, without any text known to be bad.
+
+    A model that tells trusted from unlabelled texts ranks the texts it was not fitted on.
+    Above any rank, (share of unlabelled) / (share of trusted) is at least the share sought, and
+    equals it where no bad text ranks that high. The rank taken is the one with the smallest
+    upper bound of that quotient, so that chance in a short list does not pass for a small share.
+    """
+    def slopes(out_p: np.ndarray, out_u: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return -sigmoid(-out_p), sigmoid(out_u)
+
+    found = []
+    random = np.random.default_rng(12)
+    good, unlabelled = random.permutation(good), random.permutation(unlabelled)
+    for half in (0, 1):
+        model = _network(good[half::2], unlabelled[half::2], slopes, steps)
+        p, u = (np.sort(model.score(x[1 - half::2])) for x in (good, unlabelled))
+        above_p = 1 - np.arange(len(p)) / len(p)
+        above_u = 1 - np.searchsorted(u, p) / len(u)
+        chance = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(u))
+        best = np.argmin((above_u + chance) / above_p)
+        found.append(above_u[best] / above_p[best])
+    least = 1 / (len(unlabelled) + 2)
+    return float(np.clip(np.mean(found), least, 1 - least))
+
+
 def _described(rows: DataFrame) -> np.ndarray:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,17 +124,15 @@ def _described(rows: DataFrame) -> np.ndarray:
 def train(unlabelled: DataFrame, labelled: DataFrame, texts: int = TEXTS) -> QualityModel | None:
     """Fit on about ``texts`` trusted good texts and as many unlabelled ones at most.
 
-    ``labelled`` has doc_id, text and quality; rows of quality 1 are the trusted ones. The class
-    prior is the share of good among all labelled rows. None if there is no good text.
+    ``labelled`` has doc_id, text and quality; only rows of quality 1 are read, the trusted ones.
+    None without at least two trusted and two unlabelled texts.
     """
-    usable = labelled.where(F.col("quality").isin(0, 1))
-    counts = {r["quality"]: r["count"] for r in usable.groupBy("quality").count().collect()}
-    if not counts.get(1):
-        return None
-    prior = (counts[1] + 1) / (sum(counts.values()) + 2)
-    good = _described(sample_per_class(usable.where("quality = 1"), "doc_id", "quality", texts))
+    good = _described(sample_per_class(labelled.where("quality = 1"), "doc_id", "quality", texts))
     share = texts / max(unlabelled.count(), 1)
-    return fit(good, _described(unlabelled.where(unit_hash(F.lit("unlabelled"), F.col("doc_id")) < share)), prior)
+    others = _described(unlabelled.where(unit_hash(F.lit("unlabelled"), F.col("doc_id")) < share))
+    if min(len(good), len(others)) < 2:
+        return None
+    return fit(good, others, share_of_good(good, others))
 
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:

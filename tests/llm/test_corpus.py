@@ -330,6 +330,25 @@ def test_quality_from_positives_and_unlabelled(spark):
     assert 0 <= got[900] <= 1
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9, 1.0])
+def test_share_of_good_is_found_without_bad_labels(share):
+    rng = np.random.default_rng(19)
+    good = rng.normal(size=(3000, 4))
+    bad = rng.normal(size=(4000, 4)) + [3, 0, 0, -3]
+    mixed = np.where(rng.random((4000, 1)) < share, rng.normal(size=(4000, 4)), bad)
+    assert abs(quality.share_of_good(good, mixed) - share) < 0.07
+
+
+def test_quality_reads_only_labels_of_good_texts(spark):
+    rng = random.Random(20)
+    rows = [(i, sentence(rng, 60) if i % 4 else "$$ ## " * rng.randint(5, 50), int(bool(i % 4))) for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    positives = docs.where("quality = 1 and doc_id < 500")
+    got = {r.doc_id: r.score for r in quality.score(docs, quality.train(docs, positives)).collect()}
+    assert np.mean([(got[i] >= 0.3) == bool(good) for i, _, good in rows]) > 0.98
+    assert quality.train(docs, positives.where("quality = 0")) is None
+
+
 def test_url_rules_match_plain_lookup(spark):
     rng = random.Random(10)
     hosts = ["a.org", "x.a.org", "b.org", "xa.org", "A.ORG", "org", "c.com", "..", ""]
