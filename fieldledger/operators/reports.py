@@ -34,6 +34,13 @@ def period_invoices(invoices: DataFrame, start, end) -> DataFrame:
     return live(invoices).filter(in_dates(F.col("sale_date"), start, end))
 
 
+def records(rows: DataFrame, condition: Column | None = None) -> Column:
+    """Number of records; a row of daily sums stands for as many as its column ``records`` says."""
+    n = F.col("records") if "records" in rows.columns else F.lit(1)
+    counted = F.sum(n if condition is None else F.when(condition, n))
+    return F.coalesce(counted, F.lit(0)).cast("bigint")
+
+
 def zero_count() -> Column:
     return F.lit(0).cast("bigint")
 
@@ -42,7 +49,7 @@ def zero_count() -> Column:
 
 def sales_by_rep(invoices: DataFrame, staff: DataFrame, start, end) -> DataFrame:
     per = period_invoices(invoices, start, end).groupBy("rep_id").agg(
-        F.count(F.lit(1)).alias("invoices"), money_sum(F.col("subtotal")).alias("subtotal"),
+        records(invoices).alias("invoices"), money_sum(F.col("subtotal")).alias("subtotal"),
         money_sum(F.col("total")).alias("total"), money_sum(F.col("paid_amount")).alias("paid"))
     return per.join(_staff_names(staff), "rep_id", "inner").select(
         "rep_id", "rep_name", "invoices", "subtotal", "total", "paid")
@@ -58,7 +65,12 @@ def top_products(lines: DataFrame, invoices: DataFrame, products: DataFrame, sta
                  k: int = 25) -> DataFrame:
     sales = period_invoices(invoices, start, end).select(F.col("id").alias("inv_id"))
     counted = lines.join(sales, F.col("sale_id") == F.col("inv_id"), "left_semi")
-    per = counted.groupBy("product_id").agg(
+    return best_products(counted, products, k)
+
+
+def best_products(lines: DataFrame, products: DataFrame, k: int = 25) -> DataFrame:
+    """The k products with the largest revenue in ``lines``."""
+    per = lines.groupBy("product_id").agg(
         F.sum("qty").cast("bigint").alias("units"), money_sum(F.col("line_total")).alias("revenue"))
     named = per.join(products.select(F.col("id").alias("product_id"), "sku", "name"),
                      "product_id", "inner")
@@ -68,7 +80,7 @@ def top_products(lines: DataFrame, invoices: DataFrame, products: DataFrame, sta
 
 def top_clients(invoices: DataFrame, accounts: DataFrame, start, end, k: int = 25) -> DataFrame:
     per = period_invoices(invoices, start, end).groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("invoices"), money_sum(F.col("total")).alias("total"),
+        records(invoices).alias("invoices"), money_sum(F.col("total")).alias("total"),
         money_sum(F.col("paid_amount")).alias("paid"),
         money_sum(F.col("total") - F.col("paid_amount")).alias("balance"))
     named = per.join(accounts.select(F.col("id").alias("client_id"), "name", "kyc_status"),
@@ -86,7 +98,7 @@ def region_key(region: Column) -> Column:
 
 def sales_by_region(invoices: DataFrame, accounts: DataFrame, start, end) -> DataFrame:
     per_client = period_invoices(invoices, start, end).groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("n"), total(F.sum("total")).alias("t"))
+        records(invoices).alias("n"), total(F.sum("total")).alias("t"))
     acc = accounts.select(F.col("id").alias("client_id"), "region")
     j = per_client.join(acc, "client_id", "inner").withColumn("__k", region_key(F.col("region")))
     grouped = j.groupBy("__k").agg(
@@ -100,7 +112,7 @@ def sales_trend_monthly(invoices: DataFrame, start, end) -> DataFrame:
     inv = period_invoices(invoices, start, end)
     return inv.groupBy(month_bucket(F.col("sale_date")).alias("bucket")).agg(
         F.first(month_label(F.col("sale_date"))).alias("label"),
-        F.count(F.lit(1)).alias("invoices"), money_sum(F.col("total")).alias("total"),
+        records(invoices).alias("invoices"), money_sum(F.col("total")).alias("total"),
         money_sum(F.col("paid_amount")).alias("paid"))
 
 
@@ -108,7 +120,7 @@ def sales_trend_weekly(invoices: DataFrame, start, end) -> DataFrame:
     inv = period_invoices(invoices, start, end)
     return inv.groupBy(week_bucket(F.col("sale_date")).alias("bucket")).agg(
         F.first(week_label(F.col("sale_date"))).alias("label"),
-        F.count(F.lit(1)).alias("invoices"), money_sum(F.col("total")).alias("total"),
+        records(invoices).alias("invoices"), money_sum(F.col("total")).alias("total"),
         money_sum(F.col("paid_amount")).alias("paid"))
 
 
@@ -123,27 +135,38 @@ def trend_series(trend: DataFrame) -> DataFrame:
 
 # -- sample conversions ----------------------------------------------------------
 
+# Days whose sales share one row, as bits of a 64-bit number.
+DAY_BLOCK = 31
+
 def drop_conversions(drops: DataFrame, invoices: DataFrame, staff: DataFrame, start, end,
                      days: int = 30) -> DataFrame:
     """Whether each drop in range converted: cash, or a paying sale within ``days``.
 
-    Each drop is expanded to its days+1 candidate days and equi-joined with the
-    distinct (client, day) pairs of live partial or paid sales, so a client
-    with many sales or drops never produces all drop × sale pairs.
+    Sale days are kept as one bit each in blocks of ``DAY_BLOCK`` days, one row per client
+    and block. A drop meets only the blocks its days touch (two, for 30 days), so a client with
+    many sales or drops never produces all drop × sale pairs.
     """
     scope = (live(drops).filter(in_dates(F.col("drop_date"), start, end))
              .join(staff.select(F.col("id").alias("rep_id")), "rep_id", "left_semi")
              .select(F.col("id").alias("drop_id"), "client_id", "rep_id", "drop_date",
                      F.col("payment_collected").alias("cash")))
     last_day = as_date(end) + dt.timedelta(days=days) if end is not None else None
+    sale_day = F.unix_date("sale_date")
     sale_days = (live(invoices).filter(F.col("payment_status").isin(*CONVERTING_STATUSES))
                  .filter(in_dates(F.col("sale_date"), start, last_day))
-                 .select(F.col("client_id").alias("s_client"), F.col("sale_date").alias("s_day"))
-                 .distinct())
-    cand = scope.select("drop_id", "client_id", F.explode(F.sequence(
-        F.col("drop_date"), F.date_add(F.col("drop_date"), days))).alias("day"))
-    hits = (cand.join(sale_days, (F.col("client_id") == F.col("s_client"))
-                      & (F.col("day") == F.col("s_day")), "left_semi")
+                 .groupBy(F.col("client_id").alias("s_client"), F.floor(sale_day / DAY_BLOCK).alias("s_block"))
+                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(sale_day, F.lit(DAY_BLOCK)))).alias("s_days")))
+    first = F.unix_date("drop_date")
+    cand = scope.select("drop_id", "client_id", first.alias("first"), F.explode(F.sequence(
+        F.floor(first / DAY_BLOCK), F.floor((first + days) / DAY_BLOCK))).alias("block"))
+    # The drop's days inside the block, from bit ``low`` to bit ``high``.
+    low = F.greatest(F.col("first") - F.col("block") * DAY_BLOCK, F.lit(0)).cast("int")
+    high = F.least(F.col("first") + days - F.col("block") * DAY_BLOCK, F.lit(DAY_BLOCK - 1)).cast("int")
+    one = F.lit(1).cast("bigint")
+    wanted = F.call_function("shiftleft", one, high + 1) - F.call_function("shiftleft", one, low)
+    hits = (cand.withColumn("wanted", wanted)
+            .join(sale_days, (F.col("client_id") == F.col("s_client")) & (F.col("block") == F.col("s_block"))
+                  & (F.col("wanted").bitwiseAND(F.col("s_days")) != 0), "left_semi")
             .select(F.col("drop_id").alias("hit_id")).distinct())
     return (scope.join(hits, F.col("drop_id") == F.col("hit_id"), "left")
             .select("drop_id", "client_id", "rep_id", "drop_date",
@@ -210,7 +233,7 @@ def period_claims(claims: DataFrame, start, end) -> DataFrame:
 def expenses_by_category(claims: DataFrame, start, end) -> DataFrame:
     ok = period_claims(claims, start, end).filter(F.col("status").isin("approved", "paid"))
     return (ok.groupBy(fold_key(F.col("category")).alias("__k"))
-            .agg(F.min("category").alias("category"), F.count(F.lit(1)).alias("claims"),
+            .agg(F.min("category").alias("category"), records(claims).alias("claims"),
                  money_sum(F.col("amount")).alias("amount"))
             .select("category", "claims", "amount"))
 
@@ -221,8 +244,8 @@ def _status_sum(status: str) -> Column:
 
 def expenses_by_rep(claims: DataFrame, staff: DataFrame, start, end) -> DataFrame:
     per = period_claims(claims, start, end).groupBy("rep_id").agg(
-        F.count(F.lit(1)).alias("claims"), money_sum(F.col("amount")).alias("amount"),
-        F.count_if(F.col("status") == "pending").alias("pending_claims"),
+        records(claims).alias("claims"), money_sum(F.col("amount")).alias("amount"),
+        records(claims, F.col("status") == "pending").alias("pending_claims"),
         _status_sum("pending").alias("pending_amount"), _status_sum("paid").alias("paid_amount"))
     return per.join(_staff_names(staff), "rep_id", "inner").select(
         "rep_id", "rep_name", "claims", "amount", "pending_claims", "pending_amount", "paid_amount")

@@ -141,7 +141,7 @@ class Close:
         statement = commission_statement(new.invoices, new.invoice_lines, new.commission_tiers)
         self._store("commission_ledger", refresh_ledger(self.tables["commission_ledger"], statement,
                                                         dt.datetime.combine(self.as_of, dt.time(23, 59, 59))))
-        report = period_datasets(new, new.invoices, dt.date(self.as_of.year, 1, 1), self.as_of)
+        report = period_datasets(new, dt.date(self.as_of.year, 1, 1), self.as_of)
         for name, df in report.items():
             df.write.parquet(f"{self.folder}/report/{name}")
         paths = {name: new.path(name) for name in TABLES} | {f"report/{name}": f"{self.folder}/report/{name}" for name in report}

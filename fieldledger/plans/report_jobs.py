@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from fieldledger.operators import daily_sums as D
 from fieldledger.operators import reports as R
 from fieldledger.sources.catalog import Tables
+from fieldledger.sources.derived import stored
 from fieldledger.sources.sinks import write_batch
 
 PERIOD_START = dt.date(2025, 1, 1)
@@ -145,33 +147,36 @@ def active_clients_monthly_approx(spark: SparkSession, base_dir: str):
     return R.active_clients_monthly_approx(Tables(spark, base_dir).invoices)
 
 
-def period_datasets(t: Tables, sales: DataFrame, start=PERIOD_START, end=PERIOD_END) -> dict[str, DataFrame]:
-    """The printable period report's six datasets; ``sales`` are the period's invoices."""
+def daily_sums(t: Tables) -> dict[str, DataFrame]:
+    """Sales, products and claims summed per day; stored, and renewed when the tables change."""
+    return stored(t, "daily_sums", ("invoices", "invoice_lines", "expense_claims"), lambda t: {
+        "sales": D.sales_per_day(t.invoices),
+        "products": D.products_per_day(t.invoice_lines, t.invoices),
+        "claims": D.claims_per_day(t.expense_claims),
+    })
+
+
+def period_datasets(t: Tables, start=PERIOD_START, end=PERIOD_END) -> dict[str, DataFrame]:
+    """The printable period report's six datasets, from the daily sums of the period."""
+    days = daily_sums(t)
+    sales, claims = days["sales"], days["claims"]
     return {
         "sales_by_rep": R.sales_by_rep(sales, t.staff, start, end),
-        "top_products": R.top_products(t.invoice_lines, sales, t.products, start, end, 25),
+        "top_products": R.best_products(R.period_invoices(days["products"], start, end), t.products, 25),
         "top_clients": R.top_clients(sales, t.accounts, start, end, 20),
         "sales_by_region": R.sales_by_region(sales, t.accounts, start, end),
-        "expenses_by_rep": R.expenses_by_rep(t.expense_claims, t.staff, start, end),
-        "period_totals": R.period_totals(sales, t.expense_claims, t.staff, start, end),
+        "expenses_by_rep": R.expenses_by_rep(claims, t.staff, start, end),
+        "period_totals": R.period_totals(sales, claims, t.staff, start, end),
     }
 
 
 def report_pack(spark: SparkSession, base_dir: str, start=PERIOD_START, end=PERIOD_END):
     """Write the printable period report's six datasets as one committed batch.
 
-    The live invoices of the period, reduced to the columns the four sales
-    datasets use, are persisted once and shared instead of being scanned four
-    times.
+    They come from stored daily sums, so the report of another period does not read the
+    invoices and lines again.
     """
-    t = Tables(spark, base_dir)
-    sales = R.period_invoices(t.invoices, start, end).select(
-        "id", "client_id", "rep_id", "sale_date", "subtotal", "total", "paid_amount",
-        "deleted_at").persist()
-    try:
-        _, rows = write_batch(spark, "report_pack", period_datasets(t, sales, start, end))
-    finally:
-        sales.unpersist()
+    _, rows = write_batch(spark, "report_pack", period_datasets(Tables(spark, base_dir), start, end))
     return spark.createDataFrame([(k, int(v)) for k, v in rows.items()],
                                  "dataset STRING, rows BIGINT")
 

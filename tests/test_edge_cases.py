@@ -139,6 +139,20 @@ def test_drop_conversion_window(spark):
     assert got == {1: False, 2: True, 3: True, 4: False, 5: False, 6: False, 7: True}
 
 
+@pytest.mark.parametrize("days", [0, 30, 75])
+def test_drop_conversions_equal_all_pairs(spark, days):
+    rng = random.Random(days)
+    day0 = dt.date(1969, 11, 1)  # days before 1970 have negative numbers
+    drops = [(i, rng.randint(1, 4), day0 + dt.timedelta(days=rng.randint(0, 400))) for i in range(150)]
+    sales = [(i, rng.randint(1, 4), day0 + dt.timedelta(days=rng.randint(0, 500))) for i in range(12)]
+    got = {r["drop_id"]: r["converted"] for r in R.drop_conversions(
+        frame(spark, "sample_drops", [{"id": i, "client_id": c, "rep_id": 2, "drop_date": d, "payment_collected": D(0), "items": []}
+                                      for i, c, d in drops]),
+        frame(spark, "invoices", [{"id": i, "client_id": c, "sale_date": d, "payment_status": "paid"} for i, c, d in sales]),
+        frame(spark, "staff", [{"id": 2, "name": "Rep"}]), None, None, days).collect()}
+    assert got == {i: any(c == sc and 0 <= (sd - d).days <= days for _, sc, sd in sales) for i, c, d in drops}
+
+
 def test_iso_week_buckets(spark):
     inv = frame(spark, "invoices", [{"id": 1, "sale_date": dt.date(2027, 1, 1), "total": D("1"),
                                      "paid_amount": D("0")},

@@ -12,6 +12,7 @@ import pytest
 from fieldledger.plans import extract_jobs, listing_jobs, report_jobs
 from fieldledger.operators import attachments as A
 from fieldledger.operators import clients as CL
+from fieldledger.operators import reports as R
 from fieldledger.sources.catalog import Tables
 from fieldledger.sources.workspace import fresh_batch
 from tests.conftest import oracle_dirs
@@ -43,6 +44,27 @@ def test_report_pack_datasets_equal_their_queries(spark, base):
         assert manifest[name] == df.count()
 
 
+def test_daily_sums_are_stored_until_a_table_changes(spark, tmp_path):
+    base = str(tmp_path)
+    source = Tables(spark, oracle_dirs()[0])
+    for name in ("invoices", "invoice_lines", "expense_claims"):
+        source.get(name).write.parquet(f"{base}/{name}.parquet")
+    folders = []
+    for _ in range(2):
+        days = report_jobs.daily_sums(Tables(spark, base))
+        folders.append(os.path.dirname(days["sales"].inputFiles()[0]))
+    assert folders[0] == folders[1]
+    source.invoices.limit(5).withColumn("id", -source.invoices["id"]).write.mode("append").parquet(f"{base}/invoices.parquet")
+    days = report_jobs.daily_sums(Tables(spark, base))
+    assert os.path.dirname(days["sales"].inputFiles()[0]) != folders[0]
+    live = Tables(spark, base).invoices.where("deleted_at is null")
+    assert days["sales"].selectExpr("sum(records)", "sum(total)").first() == live.selectExpr("count(*)", "sum(total)").first()
+    for report in (R.sales_trend_monthly, R.sales_trend_weekly):
+        assert rows(report(days["sales"], None, None)) == rows(report(live, None, None))
+    claims = Tables(spark, base).expense_claims
+    assert rows(R.expenses_by_category(days["claims"], None, None)) == rows(R.expenses_by_category(claims, None, None))
+
+
 def test_contacts_csv_round_trip(spark):
     base = oracle_dirs()[0]
     t = Tables(spark, base)
