@@ -107,26 +107,44 @@ def applied_payments(invoices: DataFrame, events: DataFrame) -> DataFrame:
     return ev.filter(F.col("amount").isNotNull() & not_rep_or_owner(F.col("t_rep_id")))
 
 
-def apply_payments(invoices: DataFrame, payments: DataFrame,
-                   prior_applied: str | None = None) -> DataFrame:
-    """New paid amount and status per invoice from already filtered payments.
+def payment_events(events: DataFrame) -> DataFrame:
+    """Payment events with an amount, in the columns that ``payment_sums`` reads.
 
-    ``prior_applied`` names a column of ``invoices`` counting payments applied
-    in earlier runs; the status is re-derived whenever the total count is positive.
+    ``payer_rep`` is the rep who booked a payment; ``by_rep`` without it stands for an unknown rep.
     """
-    per = payments.groupBy("entity_id").agg(
-        total(F.sum("amount")).alias("p_sum"), F.count(F.lit(1)).alias("p_n"))
-    prior = F.col(prior_applied) if prior_applied else F.lit(0).cast("bigint")
+    by_rep = F.coalesce(F.col("actor_role") == "rep", F.lit(False))
+    return events.where((F.col("action") == "invoice.payment") & F.col("amount").isNotNull()).select(
+        "seq", "entity_id", by_rep.alias("by_rep"), F.when(by_rep, F.col("actor_id")).alias("payer_rep"), "amount")
+
+
+def payment_sums(payments: DataFrame) -> DataFrame:
+    """Payments summed per invoice and booking rep, whichever of them may book on the invoice."""
+    return payments.groupBy("entity_id", "by_rep", "payer_rep").agg(
+        total(F.sum("amount")).alias("amount"), F.count(F.lit(1)).alias("payments"), F.max("seq").alias("last_seq"))
+
+
+def merge_payment_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("entity_id", "by_rep", "payer_rep").agg(
+        total(F.sum("amount")).alias("amount"), F.sum("payments").alias("payments"), F.max("last_seq").alias("last_seq"))
+
+
+def permitted_sums(invoices: DataFrame, sums: DataFrame) -> DataFrame:
+    """Sums booked on known invoices by office staff or by the invoice's own rep."""
+    owners = invoices.select(F.col("id").alias("entity_id"), "rep_id")
+    return sums.join(owners, "entity_id").where(~F.col("by_rep") | (F.col("payer_rep") == F.col("rep_id")))
+
+
+def apply_payments(invoices: DataFrame, sums: DataFrame) -> DataFrame:
+    """New paid amount and status per invoice from permitted sums; invoices without payments keep theirs."""
+    per = sums.groupBy("entity_id").agg(total(F.sum("amount")).alias("p_sum"), F.sum("payments").alias("p_n"))
     joined = invoices.join(per, F.col("id") == F.col("entity_id"), "left")
-    n = (prior + F.coalesce(F.col("p_n"), F.lit(0))).cast("bigint")
     paid = total(F.col("paid_amount") + F.coalesce(F.col("p_sum"), F.lit(0)))
     return joined.select(
         "id",
         paid.alias("paid_amount"),
-        F.when(n > 0, payment_status(F.col("total"), paid))
+        F.when(F.col("p_n") > 0, payment_status(F.col("total"), paid))
         .otherwise(F.col("payment_status")).alias("payment_status"),
-        n.alias("payments_applied"),
-        F.col("total"))
+        F.coalesce("p_n", F.lit(0)).cast("bigint").alias("payments_applied"))
 
 
 # -- products --------------------------------------------------------------------
@@ -136,13 +154,29 @@ def counted_restocks(products: DataFrame, events: DataFrame) -> DataFrame:
     return ev.filter(F.col("qty").isNotNull() & (F.col("qty") > 0))
 
 
-def restock(products: DataFrame, restocks: DataFrame) -> DataFrame:
-    """Add counted quantities; the latest non-blank batch and latest expiry replace."""
-    per = restocks.groupBy("entity_id").agg(
+def restock_events(events: DataFrame) -> DataFrame:
+    """Restocks with a positive quantity, in the columns that ``restock_sums`` reads."""
+    return events.where((F.col("action") == "product.restock") & (F.col("qty") > 0)).select(
+        "seq", "entity_id", "qty", "batch_no", "event_date")
+
+
+def restock_sums(restocks: DataFrame) -> DataFrame:
+    """Quantity, count, latest non-blank batch and latest expiry restocked per product."""
+    return restocks.groupBy("entity_id").agg(
         F.sum("qty").alias("r_qty"), F.count(F.lit(1)).alias("r_n"),
         last_write(~is_blank(F.col("batch_no")), F.col("batch_no")).alias("r_batch"),
-        last_write(F.col("event_date").isNotNull(), F.col("event_date")).alias("r_exp"))
-    return (products.join(per, F.col("id") == F.col("entity_id"), "left")
+        last_write(F.col("event_date").isNotNull(), F.col("event_date")).alias("r_exp"),
+        F.max("seq").alias("last_seq"))
+
+
+def merge_restock_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("entity_id").agg(
+        *(F.sum(c).alias(c) for c in ("r_qty", "r_n")), *(F.max(c).alias(c) for c in ("r_batch", "r_exp", "last_seq")))
+
+
+def restock(products: DataFrame, sums: DataFrame) -> DataFrame:
+    """Add restocked quantities; the latest non-blank batch and latest expiry replace."""
+    return (products.join(sums, F.col("id") == F.col("entity_id"), "left")
             .select(F.col("id").alias("product_id"),
                     (F.col("stock_qty").cast("bigint") + F.coalesce("r_qty", F.lit(0)))
                     .cast("bigint").alias("stock_qty"),

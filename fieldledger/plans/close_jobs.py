@@ -101,7 +101,7 @@ class Close:
                               W.last_login(t["staff"], ev))
         t["accounts"] = _with_events(t["accounts"], W.feed(ev, "client.kyc"), lambda rows: W.kyc_review(rows, W.kyc_events(rows, ev)))
         t["invoices"] = _with_events(t["invoices"], W.feed(ev, "invoice.payment"),
-                                     lambda rows: W.apply_payments(rows, W.applied_payments(rows, ev)))
+                                     lambda rows: W.apply_payments(rows, W.permitted_sums(rows, W.payment_sums(W.payment_events(W.feed(ev, "invoice.payment"))))))
         self._move_stock()
         t["sample_drops"] = _with_events(t["sample_drops"], W.feed(ev, *W.DROP_ACTIONS), self._drops)
         t["feedback_tickets"] = _with_events(t["feedback_tickets"], W.feed(ev, "feedback.status"),
@@ -120,7 +120,7 @@ class Close:
         t, ev = self.tables, self.events
         products = t["products"]
         after = V.final_stock(products, V.stock_ledger(products, V.stock_moves(self.sold_lines, self.sold, ev)))
-        restocked = W.restock(products, W.counted_restocks(products, ev)).drop("stock_qty")
+        restocked = W.restock(products, W.restock_sums(W.restock_events(W.feed(ev, "product.restock")))).drop("stock_qty")
         back = W.sample_returns(products, W.sample_pickups(t["sample_drops"], ev)).select("product_id", "returned_units")
         moved = after.join(restocked, "product_id").join(back, "product_id").select(
             F.col("product_id").alias("id"), (F.col("stock_qty") + F.col("returned_units")).cast("int").alias("stock_qty"),

@@ -1,6 +1,6 @@
 """Batch workflow jobs: apply the change feed to the stored snapshots.
 
-Every run starts from the current tables and the whole feed, so rows added since the
+Every run starts from the current tables and covers the whole feed, so rows added since the
 last run are always included and a rerun over the same inputs gives the same result.
 """
 
@@ -11,28 +11,34 @@ from pyspark.sql import functions as F
 
 from fieldledger.operators import workflows as W
 from fieldledger.sources.catalog import Tables
+from fieldledger.sources.feed_totals import feed_totals
 from fieldledger.sources.sinks import write_batch_table
 
 
-def _last_seq(events: DataFrame) -> DataFrame:
+def _last_seq(sums: DataFrame) -> DataFrame:
     """The last event a written table includes."""
-    return events.agg(F.max("seq").alias("last_seq"))
+    return sums.agg(F.max("last_seq").alias("last_seq"))
 
 
 def apply_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Add the feed's payments to invoices and re-derive their payment status."""
+    """Add the feed's payments to invoices and re-derive their payment status.
+
+    Payments are kept summed, so a later run reads only the files that the feed has gained.
+    """
     t = Tables(spark, base_dir)
-    feed = W.feed(t.change_events, "invoice.payment")
-    paid = W.apply_payments(t.invoices, W.applied_payments(t.invoices, feed)).drop("total")
-    return write_batch_table(spark, "apply_payments", paid, extra={"applied": _last_seq(feed)})
+    sums = feed_totals(t, "payment_sums", "change_events", W.payment_events, W.payment_sums, W.merge_payment_sums)
+    paid = W.apply_payments(t.invoices, W.permitted_sums(t.invoices, sums))
+    return write_batch_table(spark, "apply_payments", paid, extra={"applied": _last_seq(sums)})
 
 
 def restock(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Add restocked quantities; latest batch and expiry replace the stored ones."""
+    """Add restocked quantities; latest batch and expiry replace the stored ones.
+
+    Restocks are kept summed, as payments are.
+    """
     t = Tables(spark, base_dir)
-    feed = W.feed(t.change_events, "product.restock")
-    stocked = W.restock(t.products, W.counted_restocks(t.products, feed))
-    return write_batch_table(spark, "restock", stocked, extra={"applied": _last_seq(feed)})
+    sums = feed_totals(t, "restock_sums", "change_events", W.restock_events, W.restock_sums, W.merge_restock_sums)
+    return write_batch_table(spark, "restock", W.restock(t.products, sums), extra={"applied": _last_seq(sums)})
 
 
 def sample_returns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class Tables:
         return self._frames[name]
 
 
-def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str | list[str], table: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its declared schema; extra source columns are dropped."""
     reader = spark.read.schema(TABLE_DDL[table]).format(fmt)
     if fmt == "csv":

@@ -12,10 +12,15 @@ from fieldledger.sources.sinks import write_batch
 from fieldledger.sources.workspace import read_progress, state_dir, write_progress
 
 
-def files_state(tables: Tables, names: tuple[str, ...]) -> list[int]:
-    """A digest of the names, sizes and times of the tables' files; no file is opened."""
+def table_files(tables: Tables, names: tuple[str, ...]) -> DataFrame:
+    """Path, size and time of each file of the tables; no file is opened."""
     files = tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([tables.path(n) for n in names])
-    row = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return files.select("path", "length", "modificationTime")
+
+
+def files_state(tables: Tables, names: tuple[str, ...]) -> list[int]:
+    """A digest of the names, sizes and times of the tables' files."""
+    row = table_files(tables, names).agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return [int(v or 0) for v in row]
 
 
