@@ -54,6 +54,9 @@ def kyc_profiles(accounts: DataFrame) -> DataFrame:
         "signed_at")
 
 
+SEARCH_COLUMNS = ("name", "phone", "contact_person")
+
+
 def search_match(q: str | None, columns: tuple[str, ...]) -> Column | None:
     """Case-insensitive substring match of the trimmed term in any column (None: no filter).
 
@@ -69,8 +72,7 @@ def search_match(q: str | None, columns: tuple[str, ...]) -> Column | None:
     return cond
 
 
-def client_search(accounts: DataFrame, q: str,
-                  columns: tuple[str, ...] = ("name", "phone", "contact_person")) -> DataFrame:
+def client_search(accounts: DataFrame, q: str, columns: tuple[str, ...] = SEARCH_COLUMNS) -> DataFrame:
     """Live clients with ``q`` in any of ``columns``; a blank term matches every live client."""
     rows = live(accounts)
     cond = search_match(q, columns)

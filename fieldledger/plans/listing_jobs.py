@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from fieldledger.functions.text import fold_key
 from fieldledger.operators import maintenance as M
 from fieldledger.operators.ordinals import with_position
+from fieldledger.operators import client_index as IX
 from fieldledger.operators import clients as CL
 from fieldledger.operators import inventory as INV
 from fieldledger.operators import registers as RG
 from fieldledger.sources.catalog import Tables
+from fieldledger.sources.derived import stored
 from fieldledger.sources.sinks import write_batch_table
 from fieldledger.sources.workspace import commit, fresh_batch
 
@@ -116,8 +118,18 @@ def kyc_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def client_search(spark: SparkSession, base_dir: str, q: str = SEARCH_TERM) -> DataFrame:
-    """Live clients matching a search term in name, phone or contact person."""
-    return CL.client_search(Tables(spark, base_dir).accounts, q)
+    """Live clients matching a search term in name, phone or contact person.
+
+    Terms with three characters in a row are looked up in a stored index, which is renewed when
+    the accounts change; shorter ones are compared with every client.
+    """
+    t = Tables(spark, base_dir)
+    wanted = IX.term_runs(spark, q)
+    if not wanted:
+        return CL.client_search(t.accounts, q)
+    runs = stored(t, "client_runs", ("accounts",), lambda t: {"runs": IX.client_runs(t.accounts)})["runs"]
+    counts = stored(t, "client_run_counts", ("accounts",), lambda t: {"counts": IX.run_counts(runs)})["counts"]
+    return IX.search_index(runs, counts, wanted, q)
 
 
 def distinct_regions(spark: SparkSession, base_dir: str) -> DataFrame:
