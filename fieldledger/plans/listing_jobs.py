@@ -67,6 +67,27 @@ def feedback_register(spark: SparkSession, base_dir: str) -> DataFrame:
     return RG.feedback_register(t.feedback_tickets, t.accounts, t.staff)
 
 
+# The registers that can be read by the page, with the tables that they list.
+PAGED_REGISTERS = {
+    "sales": (sales_register, ("invoices", "accounts", "staff")),
+    "expenses": (expense_register, ("expense_claims", "staff", "accounts")),
+    "drops": (drop_register, ("sample_drops", "accounts", "staff")),
+    "feedback": (feedback_register, ("feedback_tickets", "accounts", "staff")),
+}
+
+
+def register_page(spark: SparkSession, base_dir: str, register: str = "sales", page: int = 1, size: int = 500) -> DataFrame:
+    """One page of a register, counted from 1; empty beyond the last page.
+
+    The register is stored in its order, once for all pages, and renewed when its tables change. A page
+    reads only the part that holds its positions.
+    """
+    job, sources = PAGED_REGISTERS[register]
+    rows = stored(Tables(spark, base_dir), f"{register}_register", sources,
+                  lambda t: {"rows": job(spark, t.base_dir).orderBy("position")})["rows"]
+    return rows.where(F.col("position").between((page - 1) * size + 1, page * size))
+
+
 def client_recent_sales(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Each client's ten latest invoices."""
     t = Tables(spark, base_dir)
@@ -222,6 +243,8 @@ FROM invoices i JOIN accounts a ON a.id = i.client_id JOIN staff s ON s.id = i.r
 WHERE i.deleted_at IS NULL
 """
 
+REGISTER_PAGE_SQL = f"SELECT * FROM ({SALES_REGISTER_SQL}) WHERE position <= 500"
+
 SALES_REGISTER_TOTALS_SQL = """
 WITH r AS (
     SELECT i.* FROM invoices i JOIN accounts a ON a.id = i.client_id JOIN staff s ON s.id = i.rep_id
@@ -442,6 +465,7 @@ REFERENCE_SQL = {
     "client_map_points": CLIENT_MAP_POINTS_SQL,
     "client_directors": CLIENT_DIRECTORS_SQL,
     "client_search": CLIENT_SEARCH_SQL,
+    "register_page": REGISTER_PAGE_SQL,
     "distinct_regions": DISTINCT_REGIONS_SQL,
     "kyc_summary": KYC_SUMMARY_SQL,
     "client_document_history": CLIENT_DOCUMENT_HISTORY_SQL,
