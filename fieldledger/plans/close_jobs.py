@@ -97,6 +97,9 @@ class Close:
 
     def apply_events(self) -> None:
         t, ev = self.tables, self.events
+        # Archiving depends on owners and earlier archiving only, which no other event changes.
+        archived = write_batch_table(self.spark, "archived", W.archive_restore(
+            W.archive_events(ev, {table: t[table] for table in W.ARCHIVE_TABLES.values()})))
         t["staff"] = _changed(_with_events(t["staff"], W.feed(ev, "user.toggle"), lambda rows: W.toggle_users(rows, ev)),
                               W.last_login(t["staff"], ev))
         t["accounts"] = _with_events(t["accounts"], W.feed(ev, "client.kyc"), lambda rows: W.kyc_review(rows, W.kyc_events(rows, ev)))
@@ -110,8 +113,6 @@ class Close:
                                            lambda rows: W.expense_workflow(rows, W.expense_events(rows, ev)))
         t["commission_ledger"] = _with_events(t["commission_ledger"], W.feed(ev, "commission.status"),
                                               lambda rows: W.set_commission_status(rows, ev)[0])
-        archived = write_batch_table(self.spark, "archived", W.archive_restore(
-            W.archive_events(ev, {table: t[table] for table in W.ARCHIVE_TABLES.values()})))
         for entity, table in W.ARCHIVE_TABLES.items():
             t[table] = _changed(t[table], archived.where(F.col("entity") == entity))
 
@@ -138,7 +139,8 @@ class Close:
         for name in TABLES[:-1]:
             self._store(name, self.tables[name])
         new = Tables(self.spark, self.folder)
-        statement = commission_statement(new.invoices, new.invoice_lines, new.commission_tiers)
+        statement = write_batch_table(self.spark, "statement", commission_statement(
+            new.invoices, new.invoice_lines, new.commission_tiers))
         self._store("commission_ledger", refresh_ledger(self.tables["commission_ledger"], statement,
                                                         dt.datetime.combine(self.as_of, dt.time(23, 59, 59))))
         report = period_datasets(new, dt.date(self.as_of.year, 1, 1), self.as_of)

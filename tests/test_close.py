@@ -93,3 +93,16 @@ def test_a_stopped_close_changes_nothing_for_readers(spark, closed, tmp_path, mo
     monkeypatch.undo()
     close_jobs.day_end_close(spark, base)
     assert rows(Tables(spark, current_folder(spark, base)).products, "*") == rows(closed[1].products, "*")
+
+
+def test_the_ledger_reads_a_stored_statement(spark, tmp_path, monkeypatch):
+    read = []
+
+    def note(ledger, statement, now):
+        read.extend(statement.inputFiles())
+        raise OSError("stopped on purpose")
+
+    monkeypatch.setattr(close_jobs, "refresh_ledger", note)
+    with pytest.raises(OSError, match="on purpose"):
+        close_jobs.Close(spark, copy(tmp_path), None, close_jobs.CLOSE_AS_OF).write()
+    assert read and all("/statement/" in path for path in read)  # not computed again from the lines at each use
